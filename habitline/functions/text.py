@@ -24,14 +24,16 @@ def leading_fields(line: Column, pieces: Column, count: int) -> Column:
     return F.when(out_of_reach, pieces).otherwise(split_fields(line))
 
 
-def strict_long(text: Column) -> Column:
-    """The value of ASCII digits with an optional sign; null for other text or beyond 64 bits.
+def is_integer(text: Column) -> Column:
+    """Whether the text is ASCII digits with an optional sign. A cast would also accept padding."""
+    return text.rlike(r"^[+-]?[0-9]+\z")
 
-    A plain cast would also accept padding.
-    """
-    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
+
+def strict_long(text: Column) -> Column:
+    """The value of an integer that fits 64 bits; null for any other text."""
+    return F.when(is_integer(text), text.try_cast("long"))
 
 
 def in_stable_quarter(text: Column) -> Column:
-    """True for one value in four, the same on every run and in every tool: its MD5 starts 0 to 3."""
+    """True for one value in four, the same on every run: its MD5 starts with 0, 1, 2 or 3."""
     return F.md5(text) < "4"

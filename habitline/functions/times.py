@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from habitline.functions.text import strict_long
+from habitline.functions.text import is_integer
 
 HOUR_S = 3600
 DAY_S = 86400
@@ -19,7 +19,7 @@ _EPOCH_START = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 def valid_epoch(text: Column) -> Column:
     """Seconds since 1970 from the log's time field, or null if the time is not valid."""
     seconds = text.try_cast("long")
-    return F.when(seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), strict_long(text))
+    return F.when(is_integer(text) & seconds.between(MIN_EPOCH_S, MAX_EPOCH_S), seconds)
 
 
 def period_number(epoch_s: Column, length_s: int) -> Column:

@@ -25,6 +25,6 @@ def strict_host(url: Column) -> Column:
 
 
 def tolerant_host(url: Column) -> Column:
-    """The host as a browser reads it: http or https, without login, port or last dot, lower-case."""
+    """The lower-case host of an http or https URL, without login, port or trailing dots."""
     name = F.regexp_extract(url, r"(?i)^https?://(?:[^/?#]*@)?([^/?#:]*[^/?#:.])?", 1)
     return F.nullif(F.translate(name, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))

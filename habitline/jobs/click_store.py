@@ -47,8 +47,9 @@ class ClickStore:
         still_unusable = self.quarantine.read().join(ids, "line_id", "left_anti")
         self.quarantine.replace(still_unusable.unionByName(_unusable(delivery)).hint("rebalance"))
 
-        stale_days = distinct_days(stored.join(ids, "line_id", "left_semi"))
-        kept = self.clicks.read(stale_days).join(ids, "line_id", "left_anti")
+        resent = materialize(stored.select("line_id", "day").join(ids, "line_id", "left_semi"))
+        stale_days = distinct_days(resent)
+        kept = self.clicks.read(stale_days).join(resent, "line_id", "left_anti")
         delivered = _usable(delivery, rules, origin).select(kept.columns)
         self.clicks.replace_days(stale_days, kept.union(delivered))
 
@@ -65,7 +66,8 @@ class ClickStore:
             record.replace(compared.where("old_category IS DISTINCT FROM new_category"))
         changes = record.read()
         days = distinct_days(changes)
-        self.clicks.replace_days(days, rules.with_category(self.clicks.read(days).drop("category")))
+        restated = rules.with_category(self.clicks.read(days).drop("category"))
+        self.clicks.replace_days(days, restated, regroup=False)
         return changes
 
 

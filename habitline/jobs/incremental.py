@@ -32,13 +32,14 @@ class ActivityStore:
         merged = (
             stored.unionByName(day_masks(visits), allowMissingColumns=True)
             .groupBy(*USER_CATEGORY, "block")
-            .agg(F.bit_or("day_mask").alias("day_mask"), F.bit_or("mask_before").alias("mask_before"))
+            .agg(*[F.bit_or(name).alias(name) for name in ("day_mask", "mask_before")])
         )
         self.table.replace(merged.withColumn("delivery", F.lit(delivery)))
 
     def audience(self, min_days: int = MIN_DAYS) -> DataFrame:
         """Each category's members before and after the latest delivery."""
-        days = self.table.read().groupBy(*USER_CATEGORY).agg(
+        masks = self.table.read()
+        days = masks.groupBy(*USER_CATEGORY).agg(
             F.sum(F.bit_count("mask_before")).alias("before"),
             F.sum(F.bit_count("day_mask")).alias("after"),
         )

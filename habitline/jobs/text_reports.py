@@ -130,5 +130,6 @@ def write_members(visits: DataFrame, output: str, num_files: int, min_days: int
 
 def _log_skipped(skipped: dict[str, int]) -> dict[str, int]:
     for reason, lines in sorted(skipped.items()):
-        logger.log(logging.WARNING if lines else logging.INFO, "skipped %d lines: %s", lines, reason)
+        level = logging.WARNING if lines else logging.INFO
+        logger.log(level, "skipped %d lines: %s", lines, reason)
     return skipped

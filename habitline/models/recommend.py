@@ -58,13 +58,14 @@ class HostRecommender:
         return self._best_new(self.visited.select("uid", F.lit(_EVERYTHING).alias("shelf")))
 
     def evaluate(self, recommended: DataFrame, later_visits: DataFrame) -> DataFrame:
-        """One row: the users who later tried a known host new to them, and the hits among them."""
+        """One row: the known users who later tried a known host new to them, and their hits."""
         pair = ["uid", "host"]
         tried = (
             later_visits.select(pair)
             .distinct()
             .join(self.visited, pair, "left_anti")
             .join(self.hosts, "host", "left_semi")
+            .join(self.visited.select("uid").distinct(), "uid", "left_semi")
         )
         users = (
             tried.join(recommended.selectExpr(*pair, "true AS model"), pair, "left")

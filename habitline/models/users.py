@@ -27,12 +27,13 @@ LOG_END_QUANTILE = 0.98
 
 def interest_clusters(visits: DataFrame, categories: Sequence[str], clusters: int = 8) -> DataFrame:
     """``(uid, visits, cluster)`` by k-means on the share of a user's visits in each category."""
+    counts = by_category(F.col("count"), categories)
     shares = F.transform("counts", lambda count: count / F.col("visits"))
     profiles, seen = materialize_measured(
         visits.groupBy(*USER_CATEGORY)
         .count()
         .groupBy("uid")
-        .agg(F.sum("count").alias("visits"), by_category(F.col("count"), categories).alias("counts"))
+        .agg(F.sum("count").alias("visits"), counts.alias("counts"))
         .select("uid", "visits", shares.alias("profile")),
         users=F.count("*"),
     )
@@ -44,7 +45,7 @@ def interest_clusters(visits: DataFrame, categories: Sequence[str], clusters: in
 
 
 def predict_return(visits: DataFrame, later_visits: DataFrame) -> DataFrame:
-    """For each user and category of ``visits``, the ``probability`` of a visit in the next delivery.
+    """For each visitor of a category, the ``probability`` of a visit in the next delivery.
 
     ``later_visits`` gives the outcome, ``returned``, and nothing else. The predictors are how often
     and how lately the user visited this category and any category. The rows marked ``held_out``
@@ -100,16 +101,18 @@ def lookalike_audience(
         .groupBy("uid")
         .agg(days_in_masks())
     )
-    browsing = activity.where(~is_inside).groupBy("uid").agg(
+    outside = activity.where(~is_inside)
+    browsing = outside.groupBy("uid").agg(
         F.sum("clicks").alias("clicks"),
         F.count("category").alias("n_categories"),
         by_category(F.log1p("active_days"), others).alias("interests"),
     )
     volume = F.array(*map(F.log1p, ("clicks", "n_categories", "active_days")))
+    features = F.concat(volume, "interests")
     examples = (
         browsing.join(days_online, "uid")
         .join(memberships.where(is_inside), "uid", "left")
-        .select("uid", is_inside.alias("is_member"), F.concat(volume, "interests").alias("features"))
+        .select("uid", is_inside.alias("is_member"), features.alias("features"))
     )
     return with_probability(examples, "is_member", "score").select(
         "uid", F.lit(largest.category).alias("category"), "is_member", "held_out", "score"

@@ -96,7 +96,7 @@ class RuleBook:
             rules = self.rules
             sized = rules.where("is_wildcard").select(F.octet_length("pattern")).distinct()
             sizes = [row[0] for row in sized.collect()]
-        keys = F.array_prepend(F.array_distinct(F.expr(_fragments_sql("host", sizes))), F.col("host"))
+        keys = F.expr(f"array_prepend(array_distinct({_fragments_sql('host', sizes)}), host)")
         offered = hosts.select("*", F.posexplode(keys).alias("position", "pattern"))
         offered = offered.withColumn("is_wildcard", F.col("position") > 0).drop("position")
         return offered.join(rules, ["pattern", "is_wildcard"])

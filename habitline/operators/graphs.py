@@ -43,10 +43,9 @@ def resolve_roots(forest: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return known.drop("is_settled")
         settled.append(pointers.where("is_settled"))
-        pointers = (
-            unsettled.selectExpr("node AS origin", "root AS node", "depth AS covered")
-            .join(known, "node")
-            .selectExpr("origin AS node", "root", "covered + depth AS depth", "is_settled", *carried)
+        leaps = unsettled.selectExpr("node AS origin", "root AS node", "depth AS covered")
+        pointers = leaps.join(known, "node").selectExpr(
+            "origin AS node", "root", "covered + depth AS depth", "is_settled", *carried
         )
 
 
@@ -112,7 +111,7 @@ def page_rank(
     tolerance: float = 9e-4,
     edges_per_lane: int = EDGES_PER_LANE,
 ) -> DataFrame:
-    """``(node, score)`` for ``(source, target, weight)`` edges; ``tolerance`` is relative, per node.
+    """``(node, score)`` for ``(source, target, weight)`` edges, to a relative ``tolerance``.
 
     The scores are the solution of ``mass = 1 + damping * inflow(mass)``, scaled to sum to 1, which
     also settles nodes without outgoing edges. If no node's residual in that equation exceeds e,
@@ -172,8 +171,9 @@ def _sweep(state: DataFrame, flows: DataFrame) -> tuple[DataFrame, float]:
     """
     residuals = ["residual_0"]
     for step in range(1, STEPS_PER_SWEEP + 1):
-        kept = [f"max(if(is_carrier, {name}, NULL)) {name}" for name in ("lanes", "mass", *residuals)]
-        inflow = f"sum(fraction * {residuals[-1]}) residual_{step}"
+        carried = ["lanes", "mass", *residuals]
+        kept = [f"max(if(is_carrier, {name}, NULL)) AS {name}" for name in carried]
+        inflow = f"sum(fraction * {residuals[-1]}) AS residual_{step}"
         state = (
             state.selectExpr("*", "node AS source", "explode(sequence(0, lanes - 1)) AS lane")
             .join(flows.drop("lanes"), ["source", "lane"])

@@ -58,7 +58,7 @@ def rolling_audience(
 
 
 def audience_growth(visits: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """``new_members`` on each day on which someone reaches the threshold, and ``members`` so far."""
+    """The ``new_members`` who reach the threshold on a day, and all ``members`` up to then."""
     joins = (
         _visit_days(visits)
         .withColumn("nth_day", F.row_number().over(_history()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from habitline.operators.activity import reach
 from habitline.operators.classify import RuleBook, rule_precedence
 from habitline.operators.clicks import filter_classified
+from habitline.operators.rules import parse_rules, with_effective_rule
 
 
 def rule_usage(clicks: DataFrame, rules: RuleBook) -> DataFrame:
@@ -25,6 +26,18 @@ def rule_usage(clicks: DataFrame, rules: RuleBook) -> DataFrame:
     return rules.rules.join(usage, "rule_no", "left").fillna(0, ["hosts", "users", "clicks"])
 
 
+def settled_repeats(clicks: DataFrame, rule_lines: DataFrame) -> DataFrame:
+    """Every well-formed rule with the rule in force for its pattern and the clicks that one wins.
+
+    Where the two differ, these clicks are what an overridden line would have decided.
+    """
+    classified = filter_classified(RuleBook.from_lines(rule_lines).classify(clicks))
+    won = classified.groupBy(F.col("rule_no").alias("effective_rule_no"))
+    written = with_effective_rule(parse_rules(rule_lines).drop("line"))
+    settled = written.join(won.agg(F.count("*").alias("clicks")), "effective_rule_no", "left")
+    return settled.select(*written.columns, "clicks").fillna({"clicks": 0})
+
+
 def rule_conflicts(clicks: DataFrame, rules: RuleBook) -> DataFrame:
     """Hosts that rules of different categories match, with the category that wins."""
     hosts = clicks.groupBy("host").agg(F.count("*").alias("clicks"))

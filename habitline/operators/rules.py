@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WILDCARD_PREFIX = "*."
-RULE_COLUMNS = ("rule_no", "pattern", "is_wildcard", "category")
 
 # Exactly two pieces once the tabs at the end are dropped. Nothing else is trimmed.
 _RULE_LINE = r"^[^\t]*\t[^\t]+\t*\z"
@@ -25,24 +24,22 @@ def parse_rules(rule_lines: DataFrame) -> DataFrame:
     )
 
 
+def with_effective_rule(rules: DataFrame) -> DataFrame:
+    """Add ``effective_rule_no``: for each pattern, its first exact rule or its last wildcard."""
+    repeats = Window.partitionBy("pattern", "is_wildcard")
+    first, last = F.min("rule_no").over(repeats), F.max("rule_no").over(repeats)
+    in_force = F.when(F.col("is_wildcard"), last).otherwise(first)
+    return rules.withColumn("effective_rule_no", in_force)
+
+
 def dedupe_rules(rules: DataFrame) -> DataFrame:
-    """Keep one rule for each pattern and kind: the first exact rule, but the last wildcard."""
-    precedence = F.when(F.col("is_wildcard"), F.bitwise_not("rule_no")).otherwise(F.col("rule_no"))
-    repeats = Window.partitionBy("pattern", "is_wildcard").orderBy(precedence)
-    return rules.withColumn("place", F.row_number().over(repeats)).where("place = 1").drop("place")
+    """Keep the one rule in force for each pattern and kind."""
+    return with_effective_rule(rules).where("rule_no = effective_rule_no").select(rules.columns)
 
 
 def effective_rules(rule_lines: DataFrame) -> DataFrame:
     """The rules in force: ``(rule_no, pattern, is_wildcard, category)``."""
-    return dedupe_rules(parse_rules(rule_lines)).select(*RULE_COLUMNS)
-
-
-def with_effective_rule(rules: DataFrame) -> DataFrame:
-    """Add ``effective_rule_no``, the rule in force for each rule's pattern and kind."""
-    in_force = dedupe_rules(rules).select(
-        "pattern", "is_wildcard", F.col("rule_no").alias("effective_rule_no")
-    )
-    return rules.join(in_force, ["pattern", "is_wildcard"])
+    return dedupe_rules(parse_rules(rule_lines).drop("line"))
 
 
 def rule_problems(rule_lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ RUN_LENGTH = 2**16
 
 
 def click_spans(clicks: DataFrame, *keys: str) -> DataFrame:
-    """Fold dated clicks per user, half-hour ``slot`` and ``keys``. No session ends within a slot."""
+    """Fold dated clicks per user, half-hour ``slot`` and ``keys``. A slot is in one session."""
     slot = period_number(F.col("epoch_s"), MAX_GAP_S).alias("slot")
     return clicks.groupBy("uid", slot, *keys).agg(
         F.min("epoch_s").alias("start_s"),

@@ -78,7 +78,8 @@ def heavy_urls(clicks: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.count("*").alias("clicks"),
         F.expr(f"approx_top_k_accumulate(url, {tracked})").alias("sketch"),
     )
-    whole = groups.agg(
+    # A constant key gives no row for an empty log, where there is no sketch to combine.
+    whole = groups.groupBy(F.lit(True)).agg(
         F.sum("clicks").alias("clicks"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -11,6 +11,8 @@ from habitline.sources.scratch import materialize
 
 HOT_KEYS = 1000
 
+_UNSALTED = -1
+
 
 def left_join_spread(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
@@ -23,15 +25,16 @@ def left_join_spread(
     ``1 / hot_keys`` of the facts and takes the ordinary join.
     """
     values = [name for name in lookup.columns if name not in (*keys, weight)]
-    lookup = materialize(lookup)
+    # The salt is stored with the lookup: as a constant it would be folded out of the join keys.
+    lookup = materialize(lookup.withColumn("_salt", F.lit(_UNSALTED)))
     hot = lookup.orderBy(F.desc(weight), *keys).limit(hot_keys)
     hot = hot.select(*keys, F.struct(values).alias("_hot"))
-    ordinary = lookup.select(*keys, F.lit(-1).alias("_salt"), F.struct(values).alias("_ordinary"))
+    ordinary = lookup.select(*keys, "_salt", F.struct(values).alias("_ordinary"))
 
     is_settled = reduce(or_, [F.col(key).isNull() for key in keys], F.col("_hot").isNotNull())
     joined = (
         facts.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("_salt", F.when(is_settled, F.spark_partition_id()).otherwise(-1))
+        .withColumn("_salt", F.when(is_settled, F.spark_partition_id()).otherwise(_UNSALTED))
         .join(ordinary, [*keys, "_salt"], "left")
     )
     found = F.coalesce("_hot", "_ordinary")

@@ -278,7 +278,8 @@ def user_panel_audience(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a stable panel of one user in four and project the habitual audience from it."""
-    panel = extracts.write_panel(inputs.log(spark, data_dir), output_dir or new_path(spark, "panel"))
+    output = output_dir or new_path(spark, "panel")
+    panel = extracts.write_panel(inputs.log(spark, data_dir), output)
     return extracts.panel_audience(panel, inputs.rules(spark, data_dir))
 
 

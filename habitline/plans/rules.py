@@ -19,13 +19,14 @@ LOAD_RULES_SQL = with_terms("SELECT rule_no, pattern, is_wildcard, category FROM
 
 
 def dedupe_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well-formed rule, with the number of the rule that is in force for its pattern."""
-    written = rules.parse_rules(read_table(spark, data_dir, "host_rule_lines"))
-    return rules.with_effective_rule(written).select(*rules.RULE_COLUMNS, "effective_rule_no")
+    """Which rule is kept where a pattern is repeated, and how many clicks depend on that."""
+    rule_lines = read_table(spark, data_dir, "host_rule_lines")
+    return rule_audit.settled_repeats(inputs.hosted_clicks(spark, data_dir), rule_lines)
 
 
 DEDUPE_RULES_SQL = with_terms("""
-    SELECT rule_no, pattern, is_wildcard, category, effective_rule_no
+    SELECT rule_no, pattern, is_wildcard, category, effective_rule_no,
+        (SELECT count(*) FROM clicks c WHERE c.rule_no = effective_rule_no) AS clicks
     FROM ranked_rules WHERE edition = 'current'
 """)
 
@@ -50,7 +51,8 @@ def classify_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASSIFY_HOSTS_SQL = with_terms("""
     SELECT line_id, host, category,
-        CASE is_wildcard WHEN true THEN 'wildcard' WHEN false THEN 'exact' END AS match_kind, rule_no
+        CASE is_wildcard WHEN true THEN 'wildcard' WHEN false THEN 'exact' END AS match_kind,
+        rule_no
     FROM clicks
 """)
 

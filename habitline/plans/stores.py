@@ -27,7 +27,7 @@ INGEST_CLICK_TABLE_SQL = with_terms(
 def upsert_click_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the click table, then merge the increment with its repeated, late and corrected lines."""
+    """Load the click table, then merge the increment's new, repeated and corrected lines."""
     rules = inputs.rules(spark, data_dir)
     store = ClickStore(spark, output_dir or new_path(spark, "clicks"))
     if not store.clicks.exists():

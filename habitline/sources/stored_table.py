@@ -3,7 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -58,41 +58,52 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._latest(), [], rows, batch_id)
+        self._publish(rows, batch_id, keeps=lambda folder: False)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        version = self._latest()
-        self._publish(version, version.folders, rows, batch_id)
+        self._publish(rows, batch_id, keeps=lambda folder: True)
 
     def replace_days(
-        self, days: Collection[date], rows: DataFrame, batch_id: int | None = None
+        self,
+        days: Collection[date],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        regroup: bool = True,
     ) -> None:
-        """Drop the stored rows of ``days`` and add ``rows``, which may be of any day."""
-        version = self._latest()
-        kept = [folder for folder in version.folders if _day_of(folder) not in days]
-        self._publish(version, kept, rows, batch_id)
+        """Drop the stored rows of ``days`` and add ``rows``, which may be of any day.
+
+        Rows that come straight from the table need no shuffle to ``regroup`` them by day.
+        """
+        self._publish(rows, batch_id, lambda folder: _day_of(folder) not in days, regroup)
 
     def _publish(
-        self, current: _Version, kept: list[str], rows: DataFrame, batch_id: int | None
+        self,
+        rows: DataFrame,
+        batch_id: int | None,
+        keeps: Callable[[str], bool],
+        regroup: bool = True,
     ) -> None:
+        current = self._latest()
         if batch_id is None:
             batch_id = current.batch_id
         elif batch_id <= current.batch_id:
             return
-        version = _Version(current.number + 1, batch_id, kept + self._write(rows))
-        note = json.dumps(asdict(version), indent=0)
-        files.publish_note(self.spark, self._version_path(version.number), note)
+        folders = [*filter(keeps, current.folders), *self._write(rows, regroup)]
+        note = json.dumps(asdict(_Version(current.number + 1, batch_id, folders)), indent=0)
+        files.publish_note(self.spark, self._version_path(current.number + 1), note)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, regroup: bool) -> list[str]:
         change = f"change=c{uuid.uuid4().hex}"
         target = f"{self.path}/data/{change}"
-        rows = rows.to(self.schema)
+        rows = rows.select(self.schema.names).to(self.schema)
         if self.day_column is None:
             rows.write.parquet(target)
             return [change]
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column).parquet(target)
+        if regroup:
+            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+            rows = rows.hint("rebalance", self.day_column)
+        rows.write.partitionBy(self.day_column).parquet(target)
         names = files.list_names(self.spark, target)
         return [f"{change}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 

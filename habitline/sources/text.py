@@ -26,27 +26,19 @@ def scan_logs(
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("at least one input path is needed")
-    options = {
-        "recursiveFileLookup": True,
-        "ignoreCorruptFiles": False,
-        "ignoreMissingFiles": False,
-    }
-    if name_contains:
-        options["pathGlobFilter"] = "*" + re.sub(r"([\\*?\[\]{}^])", r"\\\1", name_contains) + "*"
+    wanted = name_contains or ""
     name = F.col("_metadata.file_name")
     # Spark hides most such names itself, but not those that look like a partition, as in "_a=b".
     is_visible = ~name.startswith("_")
 
-    contents = spark.read.options(**options).format("binaryFile").load(paths)
-    _require_whole_bzip2(contents.where(is_visible & name.endswith(".bz2")))
-    return (
-        spark.read.options(**options)
-        .text(paths)
-        .where(is_visible)
-        .select(
-            _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
-            F.make_valid_utf8("value").alias("line"),
-        )
+    archives = _load(spark, paths, "binaryFile", "*.bz2")
+    _require_whole_bzip2(archives.where(is_visible & _decode_uri(name).contains(wanted)))
+
+    literal = re.sub(r"[\\*?\[\]{}^]", r"\\\g<0>", wanted)
+    lines = _load(spark, paths, "text", f"*{literal}*").where(is_visible)
+    return lines.select(
+        _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
+        F.make_valid_utf8("value").alias("line"),
     )
 
 
@@ -58,8 +50,19 @@ def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     lines = F.regexp_extract_all(
         F.make_valid_utf8("value"), F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1
     )
-    return whole.select(F.posexplode(lines).alias("position", "line")).select(
-        (F.col("position").cast("long") + 1).alias("rule_no"), "line"
+    # One file is one partition anyway. Saying so spares the steps that follow their shuffles.
+    numbered = whole.select(F.posexplode(lines).alias("position", "line")).coalesce(1)
+    return numbered.selectExpr("position + 1L AS rule_no", "line")
+
+
+def _load(spark: SparkSession, paths: list[str], file_format: str, name_pattern: str) -> DataFrame:
+    return spark.read.load(
+        paths,
+        file_format,
+        pathGlobFilter=name_pattern,
+        recursiveFileLookup=True,
+        ignoreCorruptFiles=False,
+        ignoreMissingFiles=False,
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from habitline.sources.scratch import cached
 from habitline.sources.tables import LOG_SCHEMA
 
+POLL_S = 10
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet files with the columns of the log, as a stream, oldest file first."""
@@ -48,13 +50,13 @@ class StreamJob(ABC):
     def run(self, feed: DataFrame, interval: str | None = None) -> None:
         """Process what has arrived and return or, given an ``interval``, go on for ever.
 
-        If one query fails, the others are stopped and its error is raised.
+        If a query fails, or a watermark drops rows, all queries stop and an error is raised.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = self.start(feed, **trigger)
         try:
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                running = [query for query in running if not _has_ended(query)]
         finally:
             for query in running:
                 query.stop()
@@ -99,3 +101,12 @@ def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass each key on once, however far apart its copies arrive. Keys never leave the state."""
     return thin_out(rows, keys).dropDuplicates(list(keys))
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Wait a while for a query to end, and make sure that it has lost nothing."""
+    ended = query.awaitTermination(POLL_S)
+    for batch in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise RuntimeError(f"batch {batch.batchId} lost rows: the feed is not in arrival order")
+    return ended

@@ -20,7 +20,7 @@ CLICK_SCHEMA = (
 
 
 class ClickIngest(StreamJob):
-    """Write each ``line_id`` once: visits to a table, and other lines, unchanged, to a quarantine."""
+    """Write each ``line_id`` once: visits to a table, other lines unchanged to a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleBook):
         super().__init__(spark, path)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from habitline.functions.times import DAY_S, HOUR_S, calendar_day, epoch_micros, period_number
+from habitline.functions.times import (
+    DAY_S,
+    HOUR_S,
+    MIN_EPOCH_S,
+    calendar_day,
+    epoch_micros,
+    period_number,
+)
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import to_dated_clicks, to_visits
 from habitline.operators.sequences import MAX_GAP_S, click_spans, with_session_start
@@ -16,6 +23,9 @@ from habitline.streaming.base import StreamJob, batch_sink, file_sink, thin_out
 
 MAX_DELAY_S = 3 * DAY_S
 
+# Spark's first watermark lies in 1970. Event times are moved so that every valid one is later.
+_SHIFT_S = DAY_S - MIN_EPOCH_S
+
 HOURLY_SCHEMA = "category STRING, hour_start_s BIGINT, clicks BIGINT, users BIGINT, day DATE"
 SESSION_SCHEMA = "uid STRING, start_s BIGINT, end_s BIGINT, clicks BIGINT, end_day DATE"
 
@@ -50,7 +60,7 @@ class HourlyTraffic(_OnTimeJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         visits = to_visits(feed, self.rules)
-        hour = F.timestamp_seconds(period_number(F.col("epoch_s"), HOUR_S) * HOUR_S)
+        hour = F.timestamp_seconds(period_number(F.col("epoch_s"), HOUR_S) * HOUR_S + _SHIFT_S)
         counted = visits.where(is_on_time()).select("category", hour.alias("hour"), "uid")
         # One more hour, because Spark already drops a row that lies exactly on the watermark.
         delay = f"{MAX_DELAY_S + HOUR_S} seconds"
@@ -62,8 +72,9 @@ class HourlyTraffic(_OnTimeJob):
             .union(users.selectExpr("category", "hour", "0", "1"))
             .groupBy("category", "hour")
             .agg(F.sum("clicks").alias("clicks"), F.sum("users").alias("users"))
-            .select("category", F.unix_seconds("hour").alias("hour_start_s"), "clicks", "users")
+            .withColumn("hour_start_s", F.unix_seconds("hour") - _SHIFT_S)
             .withColumn("day", calendar_day(F.col("hour_start_s")))
+            .drop("hour")
         )
         return {
             "hours": batch_sink(figures, self._upsert, "update"),
