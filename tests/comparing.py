@@ -1,6 +1,8 @@
 """Compare DataFrames with DuckDB and with expected rows."""
 
 from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,7 @@ from habitline.sources.tables import SCHEMAS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
@@ -30,6 +32,17 @@ def rows(frame: DataFrame) -> list[tuple]:
     return _in_order(map(tuple, frame.collect()))
 
 
+def report_files(folder: Path | str) -> list[list[str]]:
+    """The lines of each file of a report folder."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [[line.decode() for line in part.read_bytes().splitlines()] for part in parts]
+
+
+def report_lines(folder: Path | str) -> list[str]:
+    """All lines of a report folder, sorted."""
+    return sorted(line for part in report_files(folder) for line in part)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as bags, with a tolerance for floating-point values only."""
     actual, expected = Counter(actual), Counter(expected)
@@ -49,5 +62,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         assert_same_rows(rows(frame), expected.fetchall())
 
 
+def check_each(subtests, check: Callable[[str], None], names: Iterable[str]) -> None:
+    """One subtest per name. They run side by side, as small queries spend their time planning."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for name, outcome in [(name, pool.submit(check, name)) for name in names]:
+            with subtests.test(name):
+                outcome.result()
+
+
 def _in_order(tuples) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
