@@ -6,7 +6,7 @@ user, and the exact best ones are found near the top of a few ranked shelves, wi
 host for every user.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitline.functions.shares import value_in_row
@@ -33,11 +33,13 @@ class HostRecommender:
         self.hosts = materialize(
             self.visited.groupBy("host", "category").agg(F.count("*").alias("users"))
         )
+        by_shelf = _on_shelves(self.visited, "uid").groupBy("uid", "shelf")
+        self.seen = materialize(by_shelf.agg(F.count("*").alias("seen")))
         shelved = _on_shelves(self.hosts, "host", "users")
         totals = (
             shelved.groupBy("shelf")
             .agg(F.sum("users").alias("on_shelf"))
-            .withColumn("overall", value_in_row("on_shelf", F.col("shelf") == _EVERYTHING))
+            .withColumn("overall", value_in_row("on_shelf", _is_everything()))
         )
         ranked = with_rank_spread(shelved, "shelf", [F.desc("users"), F.asc("host")], "rank")
         self.shelves = ranked.join(totals, "shelf").selectExpr(
@@ -51,25 +53,26 @@ class HostRecommender:
 
     def recommend(self) -> DataFrame:
         """``(uid, place, host)`` for every user; fewer rows if fewer hosts are left for them."""
-        return self._best_new(_on_shelves(self.visited, "uid"))
+        return self._best_new(self.seen)
 
-    def most_popular(self) -> DataFrame:
-        """The baseline: each user's new hosts with the most users, the smallest name on ties."""
-        return self._best_new(self.visited.select("uid", F.lit(_EVERYTHING).alias("shelf")))
+    def most_popular(self, users: DataFrame) -> DataFrame:
+        """The baseline for some uids: their new hosts with the most users, the smallest on ties."""
+        return self._best_new(self.seen.where(_is_everything()).join(users, "uid", "left_semi"))
 
     def evaluate(self, recommended: DataFrame, later_visits: DataFrame) -> DataFrame:
         """One row: the known users who later tried a known host new to them, and their hits."""
         pair = ["uid", "host"]
-        tried = (
+        tried = materialize(
             later_visits.select(pair)
             .distinct()
             .join(self.visited, pair, "left_anti")
             .join(self.hosts, "host", "left_semi")
-            .join(self.visited.select("uid").distinct(), "uid", "left_semi")
+            .join(self.seen.where(_is_everything()), "uid", "left_semi")
         )
+        baseline = self.most_popular(tried.select("uid").distinct())
         users = (
             tried.join(recommended.selectExpr(*pair, "true AS model"), pair, "left")
-            .join(self.most_popular().selectExpr(*pair, "true AS baseline"), pair, "left")
+            .join(baseline.selectExpr(*pair, "true AS baseline"), pair, "left")
             .groupBy("uid")
             .agg(F.bool_or("model").alias("model"), F.bool_or("baseline").alias("baseline"))
         )
@@ -79,20 +82,19 @@ class HostRecommender:
             F.count_if("baseline").alias("baseline_hits"),
         )
 
-    def _best_new(self, shelved_visits: DataFrame) -> DataFrame:
+    def _best_new(self, seen: DataFrame) -> DataFrame:
         # Reading as far down a shelf as the user has seen, plus the places to fill, is enough. It
         # is done by pages because a shared id may have seen nearly every host.
         page, depth = F.col("page"), F.col("seen") + self.places
+        pages = F.sequence(F.lit(0), depth - 1, F.lit(_RANKS_PER_PAGE))
         requests = (
-            shelved_visits.groupBy("uid", "shelf")
-            .agg(F.count("*").alias("seen"))
-            .withColumn("page", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_RANKS_PER_PAGE))))
+            seen.withColumn("page", F.explode(pages))
             .repartition("uid", "page")
             .withColumn(
                 "rank", F.explode(F.sequence(page + 1, F.least(page + _RANKS_PER_PAGE, depth)))
             )
         )
-        own_taste = F.when(F.col("shelf") != _EVERYTHING, F.col("seen")).otherwise(0)
+        own_taste = F.when(~_is_everything(), F.col("seen")).otherwise(0)
         score = own_taste * F.col("shelf_share") + SMOOTHING * F.col("overall_share")
         best_first = Window.partitionBy("uid").orderBy(F.desc("score"), "host")
         return (
@@ -106,6 +108,10 @@ class HostRecommender:
         )
 
 
+def _is_everything() -> Column:
+    return F.col("shelf") == _EVERYTHING
+
+
 def _on_shelves(rows: DataFrame, *keep: str) -> DataFrame:
     """Every row once on the shelf of its category and once on the shelf of all hosts."""
     return fan_out(rows, keep, [{"shelf": F.col("category")}, {"shelf": F.lit(_EVERYTHING)}])

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitline.operators.skew import with_group_size
 from habitline.sources.scratch import materialize, materialize_measured
 
 # MinHash layout: each band looks at a few places of one shared signature. For a Jaccard index of
@@ -92,11 +93,12 @@ def candidate_pairs(audience: DataFrame) -> DataFrame:
     minima = ", ".join(
         f"min_by(user_hash, xxhash64({seed}, user_hash))" for seed in range(SIGNATURE_LENGTH)
     )
+    # Sizing the audiences brings a host's rows together, so few partial signatures are shuffled.
     hosts = materialize(
-        audience.select("host", F.xxhash64("uid").alias("user_hash"))
-        .groupBy("host")
-        .agg(F.count("*").alias("users"), F.expr(f"array({minima})").alias("signature"))
+        with_group_size(audience.selectExpr("host", "xxhash64(uid) AS user_hash"), "host", "users")
         .where(F.col("users") >= MIN_AUDIENCE)
+        .groupBy("host", "users")
+        .agg(F.expr(f"array({minima})").alias("signature"))
     )
     buckets = (
         hosts.selectExpr("*", f"explode({_band_places_sql()}) AS places")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import with_host
 from habitline.operators.graphs import connected_components, page_rank, spread_labels
-from habitline.operators.skew import left_join_spread
+from habitline.operators.skew import with_group_size
 from habitline.sources.scratch import materialize
 
 _UNDIRECTED = ("least(source, target) AS source", "greatest(source, target) AS target")
@@ -48,8 +48,7 @@ def link_groups(clicks: DataFrame) -> DataFrame:
         .where("is_mutual")
     )
     members = materialize(connected_components(mutual).toDF("host", "group_host"))
-    sizes = members.groupBy("group_host").count().withColumn("group_size", F.col("count"))
-    return left_join_spread(members, sizes, ["group_host"], "count")
+    return with_group_size(members, "group_host", "group_size")
 
 
 def _weigh_by_users(moves: DataFrame) -> DataFrame:

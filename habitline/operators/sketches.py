@@ -48,8 +48,10 @@ def estimate_reach_overlap(visits: DataFrame) -> DataFrame:
     paired only when there is one per category, so the rule file limits the pairs.
     """
     sketches = materialize(
-        visits.groupBy("category")
+        visits.groupBy("category", _merge_group())
         .agg(F.theta_sketch_agg("uid", REACH_SKETCH_BITS).alias("sketch"))
+        .groupBy("category")
+        .agg(F.theta_union_agg("sketch", REACH_SKETCH_BITS).alias("sketch"))
         .withColumn("place", F.row_number().over(Window.orderBy("category")))
     )
     firsts = sketches.toDF("category_a", "sketch_a", "place")

@@ -41,6 +41,15 @@ def left_join_spread(
     return joined.select(*facts.columns, *[found[name].alias(name) for name in values])
 
 
+def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of rows with the same key, which a window would gather in one task.
+
+    ``rows`` is read twice, so it should be a stored table.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias(name), F.count("*").alias("_weight"))
+    return left_join_spread(rows, sizes, [key], "_weight")
+
+
 def with_rank_spread(rows: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     """Number the rows of each of a few large groups from 1, without a task per group.
 

@@ -68,12 +68,14 @@ WRITE_REPORT_SQL = MERGED_SUMMARY_SQL
 
 
 def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The membership lines of earlier runs regrouped for export: one partition per user, sorted."""
-    members = summary.member_lines(_lines(spark, data_dir))
+    """The distinct memberships of earlier runs, partitioned and sorted by user for export."""
+    members = summary.member_lines(_lines(spark, data_dir)).distinct()
     return reports.partition_report(members, "uid", spark.sparkContext.defaultParallelism)
 
 
-PARTITION_REPORT_SQL = with_terms("SELECT category, uid FROM summary WHERE category IS NOT NULL")
+PARTITION_REPORT_SQL = with_terms(
+    "SELECT DISTINCT category, uid FROM summary WHERE category IS NOT NULL"
+)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

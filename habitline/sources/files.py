@@ -29,6 +29,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The last name in a folder, found without fetching them all; None if there is none."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    if len(statuses) == 0:
+        return None
+    spark.sparkContext._jvm.java.util.Arrays.sort(statuses)
+    return statuses[-1].getPath().getName()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path."""
     file_system, location = _locate(spark, path)
@@ -48,7 +58,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 def publish_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small bookkeeping file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -38,7 +37,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._has_version(1)
+        return self._latest().number > 0
 
     def days(self) -> set[date]:
         """The days that have rows, in a table stored by day."""
@@ -90,8 +89,9 @@ class StoredTable:
         elif batch_id <= current.batch_id:
             return
         folders = [*filter(keeps, current.folders), *self._write(rows, regroup)]
-        note = json.dumps(asdict(_Version(current.number + 1, batch_id, folders)), indent=0)
-        files.publish_note(self.spark, self._version_path(current.number + 1), note)
+        version = _Version(current.number + 1, batch_id, folders)
+        note = json.dumps(asdict(version), indent=0)
+        files.publish_note(self.spark, f"{self.path}/versions/{version.number:010d}.json", note)
 
     def _write(self, rows: DataFrame, regroup: bool) -> list[str]:
         change = f"change=c{uuid.uuid4().hex}"
@@ -108,20 +108,10 @@ class StoredTable:
         return [f"{change}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
     def _latest(self) -> _Version:
-        # Versions are numbered without gaps, so the last is found without listing them all.
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
-        if number == 0:
+        name = files.last_name(self.spark, f"{self.path}/versions")
+        if name is None or name.startswith("."):
             return _Version()
-        return _Version(**json.loads(files.read_note(self.spark, self._version_path(number))))
-
-    def _has_version(self, number: int) -> bool:
-        return files.exists(self.spark, self._version_path(number))
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+        return _Version(**json.loads(files.read_note(self.spark, f"{self.path}/versions/{name}")))
 
 
 def distinct_days(rows: DataFrame, column: str = "day") -> set[date]:

@@ -136,7 +136,8 @@ def test_recommendations_equal_scoring_every_host_for_every_user(spark):
     frame = spark.createDataFrame(visits * 2, "uid STRING, host STRING, category STRING")
     model = recommend.HostRecommender(frame)
     assert rows(model.recommend()) == [row for uid in sorted(seen) for row in best(uid, True)]
-    assert rows(model.most_popular()) == [row for uid in sorted(seen) for row in best(uid, False)]
+    baseline = model.most_popular(frame.select("uid"))
+    assert rows(baseline) == [row for uid in sorted(seen) for row in best(uid, False)]
 
 
 def test_recommendations_beat_the_most_popular_hosts(spark, medium_dir, tmp_path):
@@ -201,7 +202,7 @@ def test_planted_robots_and_a_shared_id_are_flagged(spark):
         (learning.user_interest_clusters, "cluster"),
         (learning.predict_category_return, "probability"),
         (learning.lookalike_audience, "score"),
-        (learning.discover_new_categories, "cohesion"),
+        (learning.discover_new_categories, "similarity"),
         (learning.detect_automated_users, "anomaly_score"),
     ],
 )
