@@ -1,8 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each runs until it has converged, and writes its state to the shared folder on the way, so a lost
-executor costs one step at most. Joins are between stored tables, which lets adaptive execution
-broadcast a small side and split the partition of a hub.
+executor costs little. The edges of a hub never meet in one task.
 """
 
 from functools import reduce
@@ -14,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitline.operators.shaping import fan_out
-from habitline.operators.skew import left_join_spread
+from habitline.operators.skew import find_hot_keys, join_split, left_join_spread
 from habitline.sources.scratch import materialize, materialize_measured
 
-EDGES_PER_LANE = 100_000
+EDGES_PER_LANE = 20_000
 STEPS_PER_SWEEP = 8
 
 
@@ -44,7 +43,7 @@ def resolve_roots(forest: DataFrame) -> DataFrame:
             return known.drop("is_settled")
         settled.append(pointers.where("is_settled"))
         leaps = unsettled.selectExpr("node AS origin", "root AS node", "depth AS covered")
-        pointers = leaps.join(known, "node").selectExpr(
+        pointers = join_split(leaps, known, "node").selectExpr(
             "origin AS node", "root", "covered + depth AS depth", "is_settled", *carried
         )
 
@@ -59,12 +58,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels = []
     while True:
         smaller = F.when(F.col("target") < F.col("source"), F.col("target"))
-        hooks = both_directions(links).groupBy(F.col("source").alias("node"))
+        edges = both_directions(links)
+        hooks = edges.groupBy(F.col("source").alias("node"))
         roots = resolve_roots(hooks.agg(F.min(smaller).alias("parent"))).select("node", "root")
         levels.append(roots)
+        hubs = find_hot_keys(edges, "source")
+        from_trees = join_split(links, roots.toDF("source", "a"), "source", hubs)
         between_trees = (
-            links.join(roots.toDF("source", "a"), "source")
-            .join(roots.toDF("target", "b"), "target")
+            join_split(from_trees, roots.toDF("target", "b"), "target", hubs)
             .where("a != b")
             .selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
         )
@@ -73,7 +74,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     components = levels.pop()
     for roots in reversed(levels):
-        merged = roots.join(components.toDF("root", "final_root"), "root", "left")
+        merged = join_split(roots, components.toDF("root", "final_root"), "root", how="left")
         components = merged.select("node", F.coalesce("final_root", "root").alias("root"))
     return components
 
@@ -85,10 +86,11 @@ def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     smallest on ties. Returns ``(node, label, hops)`` for the nodes reached.
     """
     edges = both_directions(links, "weight")
+    hubs = find_hot_keys(edges, "source")
     fronts = [seeds]
     for hops in count(1):
         votes = (
-            edges.join(fronts[-1].selectExpr("node AS source", "label"), "source")
+            join_split(edges, fronts[-1].selectExpr("node AS source", "label"), "source", hubs)
             .groupBy(F.col("target").alias("node"), "label")
             .agg(F.sum("weight").alias("weight"))
         )

@@ -20,7 +20,7 @@ from habitline.sources.scratch import materialize
 MAX_GAP_S = 1800
 
 # Clicks of the same second are ordered in runs of this many line ids.
-RUN_LENGTH = 2**16
+RUN_LENGTH = 2**14
 
 
 def click_spans(clicks: DataFrame, *keys: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join and a ranking that stay balanced when a few keys hold much of the data."""
+"""Joins and rankings that stay balanced when a few keys hold much of the data."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,25 +9,51 @@ from pyspark.sql import functions as F
 
 from habitline.sources.scratch import materialize
 
+# The most keys whose lookup rows are broadcast, and the rows from which a key is worth it.
 HOT_KEYS = 1000
+MIN_HOT_ROWS = 20_000
 
 _UNSALTED = -1
 
 
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of a column, if they are frequent enough to unbalance a shuffle."""
+    crowded = rows.groupBy(key).count().where(F.col("count") >= MIN_HOT_ROWS)
+    return [row[0] for row in crowded.orderBy(F.desc("count")).take(HOT_KEYS)]
+
+
+def join_split(
+    facts: DataFrame, lookup: DataFrame, key: str, hot_keys: list | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join ``facts`` with non-null keys to a ``lookup`` that has at most one row per key.
+
+    The facts of the hot keys stay where they are and meet a broadcast of just those lookup rows.
+    Both inputs are read more than once, so they should be stored tables; for facts that are costly
+    to compute there is :func:`left_join_spread`.
+    """
+    if hot_keys is None:
+        hot_keys = find_hot_keys(facts, key)
+    if not hot_keys:
+        return facts.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot_keys)
+    hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return hot.union(facts.where(~is_hot).join(lookup, key, how))
+
+
 def left_join_spread(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str
 ) -> DataFrame:
     """Left-join ``facts`` to a ``lookup`` of any size that has one row for each of their keys.
 
-    The lookup's ``weight`` column grows with the number of facts of that key. The ``hot_keys``
+    The lookup's ``weight`` column grows with the number of facts of that key. The ``HOT_KEYS``
     heaviest keys are answered from a broadcast. Their facts, and those with a null key, then cross
     the shuffle under a salt instead of meeting in one task. Every other key holds less than
-    ``1 / hot_keys`` of the facts and takes the ordinary join.
+    ``1 / HOT_KEYS`` of the facts and takes the ordinary join.
     """
     values = [name for name in lookup.columns if name not in (*keys, weight)]
     # The salt is stored with the lookup: as a constant it would be folded out of the join keys.
     lookup = materialize(lookup.withColumn("_salt", F.lit(_UNSALTED)))
-    hot = lookup.orderBy(F.desc(weight), *keys).limit(hot_keys)
+    hot = lookup.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
     hot = hot.select(*keys, F.struct(values).alias("_hot"))
     ordinary = lookup.select(*keys, "_salt", F.struct(values).alias("_ordinary"))
 

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,14 +30,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The last name in a folder, found without fetching them all; None if there is none."""
-    file_system, location = _locate(spark, folder)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    if len(statuses) == 0:
-        return None
-    spark.sparkContext._jvm.java.util.Arrays.sort(statuses)
-    return statuses[-1].getPath().getName()
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name in a folder that matches a pattern, found without fetching them all."""
+    file_system, location = _locate(spark, f"{escape_pattern(folder)}/{pattern}")
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
+def escape_pattern(text: str) -> str:
+    """A name pattern that matches just this text."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

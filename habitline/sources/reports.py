@@ -30,8 +30,8 @@ def write_report(rows: DataFrame, path: str, num_files: int = 1, key: str | None
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report folder back into the columns of ``schema``, given in DDL."""
     columns = StructType.fromDDL(schema)
-    lines = spark.read.text(path).select(F.split("value", "\t").alias("fields"))
-    return lines.select(
+    lines = spark.read.text(files.escape_pattern(path))
+    return lines.select(F.split("value", "\t").alias("fields")).select(
         [
             F.get("fields", position).cast(column.dataType).alias(column.name)
             for position, column in enumerate(columns)

@@ -52,7 +52,7 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", f"{self.path}/data")
-        paths = [f"{self.path}/data/{name}" for name in folders]
+        paths = [files.escape_pattern(f"{self.path}/data/{name}") for name in folders]
         return reader.parquet(*paths).select(self.schema.names)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -108,8 +108,8 @@ class StoredTable:
         return [f"{change}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
     def _latest(self) -> _Version:
-        name = files.last_name(self.spark, f"{self.path}/versions")
-        if name is None or name.startswith("."):
+        name = files.last_name(self.spark, f"{self.path}/versions", "*.json")
+        if name is None:
             return _Version()
         return _Version(**json.loads(files.read_note(self.spark, f"{self.path}/versions/{name}")))
 

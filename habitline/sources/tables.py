@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from habitline.sources.files import escape_pattern
+
 LOG_SCHEMA = "line_id BIGINT, file_path STRING, arrived_at TIMESTAMP_NTZ, line STRING"
 RULE_LINES_SCHEMA = "rule_no BIGINT, line STRING"
 
@@ -24,4 +26,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_and_reload(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_pattern(path))

@@ -1,6 +1,5 @@
 """Log, summary and rule files as tables of lines."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -8,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitline.sources.files import escape_pattern
+
 # The bzip2 format: "BZh", a block size, then a block marker or the end-of-stream marker, in hex.
 _BZIP2_START = "^425A683[1-9](314159265359|177245385090)$"
 _BZIP2_END_MARKER = 0x177245385090
@@ -34,8 +35,7 @@ def scan_logs(
     archives = _load(spark, paths, "binaryFile", "*.bz2")
     _require_whole_bzip2(archives.where(is_visible & _decode_uri(name).contains(wanted)))
 
-    literal = re.sub(r"[\\*?\[\]{}^]", r"\\\g<0>", wanted)
-    lines = _load(spark, paths, "text", f"*{literal}*").where(is_visible)
+    lines = _load(spark, paths, "text", f"*{escape_pattern(wanted)}*").where(is_visible)
     return lines.select(
         _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
         F.make_valid_utf8("value").alias("line"),

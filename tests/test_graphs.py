@@ -7,7 +7,7 @@ from itertools import count, pairwise
 import numpy as np
 import pytest
 
-from habitline.operators import graphs
+from habitline.operators import graphs, skew
 from habitline.plans import hosts
 from habitline.plans.terms import with_terms
 from tests.comparing import query, rows
@@ -64,11 +64,12 @@ def test_host_rank_of_a_log(spark, small_dir):
     assert dict(rows(hosts.host_rank(spark, small_dir))) == pytest.approx(expected, rel=1e-3)
 
 
-def test_components_of_a_long_shuffled_path_and_a_star(spark):
+def test_components_of_a_long_shuffled_path_and_two_hubs(spark):
     path = random.Random(0).sample(range(100), 100)
-    links = [*pairwise(path), *[(999, leaf) for leaf in range(500, 540)]]
+    hubs, leaves = (500, 999_999), range(1000, 1000 + 2 * skew.MIN_HOT_ROWS)
+    links = [*pairwise(path), (400, 500), hubs, *[(hubs[leaf % 2], leaf) for leaf in leaves]]
     components = graphs.connected_components(spark.createDataFrame(links, "source INT, target INT"))
-    expected = dict.fromkeys(path, 0) | dict.fromkeys([*range(500, 540), 999], 500)
+    expected = dict.fromkeys(path, 0) | dict.fromkeys([400, *hubs, *leaves], 400)
     assert rows(components) == sorted(expected.items())
 
 

@@ -1,13 +1,14 @@
 """Properties of the physical plans, and the helpers that keep hot keys apart."""
 
 import random
+from functools import partial
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from habitline.operators.clicks import to_visits
-from habitline.operators.skew import left_join_spread, with_rank_spread
+from habitline.operators.skew import join_split, left_join_spread, with_rank_spread
 from habitline.plans import audience, estimates, inputs, journeys, loyalty, parsing, rules, traffic
 from tests.comparing import rows
 
@@ -58,17 +59,24 @@ def test_classifying_needs_no_shuffle(spark, small_dir, plan_of, edition):
     assert "Exchange hashpartitioning" not in plan
 
 
-def test_hot_and_null_keys_do_not_meet_in_one_task(spark, configure):
+@pytest.mark.parametrize(
+    ("join", "third_key"),
+    [
+        (partial(left_join_spread, keys=["key"], weight="count"), "NULL"),
+        (partial(join_split, key="key"), "-2"),
+    ],
+    ids=["spread", "split"],
+)
+def test_hot_keys_do_not_meet_in_one_task(spark, configure, join, third_key):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 16)
-    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END"
-    facts = spark.range(0, 30_000, 1, 64).selectExpr("id", f"{key} AS key")
+    key = f"CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 ELSE {third_key} END"
+    facts = spark.range(0, 90_000, 1, 64).selectExpr("id", f"{key} AS key")
     counts = facts.where("key IS NOT NULL").groupBy("key").count()
-    lookup = counts.selectExpr("*", "2 * key AS twice")
-    joined = left_join_spread(facts, lookup, ["key"], "count", hot_keys=3)
+    joined = join(facts, counts.selectExpr("*", "2 * key AS twice"))
     results = joined.select("key", "twice", F.spark_partition_id().alias("task")).toPandas()
-    assert len(results) == 30_000 and results.twice.equals(2 * results.key)
+    assert len(results) == 90_000 and results.twice.equals(2 * results.key)
     assert results.task.value_counts(normalize=True).max() < 0.15
 
 

@@ -33,7 +33,7 @@ def store(spark, rules, tmp_path):
 
 
 def test_a_replayed_batch_is_ignored_and_readers_keep_their_version(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id BIGINT")
+    table = StoredTable(spark, str(tmp_path / "odd [name] *"), "id BIGINT")
     assert rows(table.read(missing_ok=True)) == []
     with pytest.raises(FileNotFoundError):
         table.read()
