@@ -1,10 +1,9 @@
 """The command line: ``python -m habitline <command> ...``. Any failure gives a non-zero status."""
 
-import argparse
 import inspect
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -16,14 +15,15 @@ from habitline.jobs import text_reports
 from habitline.jobs.chain import run_chain
 from habitline.jobs.click_store import ClickStore
 from habitline.jobs.incremental import ActivityStore, UserRegistry
+from habitline.jobs.tabulate import write_data_folder
 from habitline.jobs.text_reports import load_rule_file
 from habitline.operators.activity import MIN_DAYS
 from habitline.operators.clicks import to_clicks, to_visits
 from habitline.sources import files
 from habitline.sources.tables import LOG_SCHEMA
-from habitline.sources.text import scan_logs
+from habitline.sources.text import read_rule_file, scan_logs
 from habitline.streaming.audience import LiveAudience, LiveUserTotal, MemberFeed
-from habitline.streaming.base import read_feed
+from habitline.streaming.base import read_feed, read_text_feed
 from habitline.streaming.ingest import ClickDedupe, ClickIngest
 from habitline.streaming.traffic import HourlyTraffic, LiveSessions
 
@@ -84,11 +84,13 @@ def build_parser() -> ArgumentParser:
     command("merged-summary", _merged_summary, _text_inputs, _report)
     command("habitual-users", _habitual_users, _text_inputs, _report, _rules, _membership)
     command("chain", _chain, _text_inputs, _report, _rules, _membership)
-    command("ingest", _ingest, _table_inputs, _store, _rules)
-    command("upsert", _upsert, _table_inputs, _store, _rules)
-    command("backfill", _backfill, _store, _rules)
-    command("merge-activity", _merge_activity, _text_inputs, _store, _rules, _membership)
-    command("merge-users", _merge_users, _text_inputs, _store)
+    command("tabulate", _tabulate, _text_inputs, _output, _rules)
+    command("ingest", _ingest, _table_inputs, _store, _name, _rules)
+    command("upsert", _upsert, _table_inputs, _store, _name, _rules)
+    command("backfill", _backfill, _store, _name, _rules)
+    command("compact", _compact, _store)
+    command("merge-activity", _merge_activity, _text_inputs, _store, _name, _rules, _membership)
+    command("merge-users", _merge_users, _text_inputs, _store, _name)
     command("stream", _stream, _stream_jobs)
     command("query", _query, _query_names)
     return parser
@@ -122,6 +124,12 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
     print(folders.summary)
 
 
+def _tabulate(spark: SparkSession, args: Namespace) -> None:
+    """Turn text logs and a rule file into a folder of tables for queries."""
+    lines = scan_logs(spark, args.inputs, args.name_contains)
+    write_data_folder(lines, read_rule_file(spark, args.rules), args.output)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a whole log into a click store."""
     lines = spark.read.schema(LOG_SCHEMA).parquet(*args.inputs)
@@ -140,6 +148,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"{changes.count()} clicks changed category")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that deliveries have added to the days of a click store."""
+    ClickStore(spark, args.store).clicks.compact_days()
+
+
 def _merge_activity(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery into the stored activity, and show the audience before and after."""
     lines = scan_logs(spark, args.inputs, args.name_contains)
@@ -156,13 +169,14 @@ def _merge_users(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run or resume a streaming job on a folder that receives Parquet log files."""
+    """Run or resume a streaming job on a folder that receives log files."""
     spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STORE))
     if args.job in STREAMS_WITH_RULES:
         job = STREAMS_WITH_RULES[args.job](spark, args.output, load_rule_file(spark, args.rules))
     else:
         job = STREAMS_WITHOUT_RULES[args.job](spark, args.output)
-    job.run(read_feed(spark, args.feed, args.files_per_batch), args.interval)
+    read = read_text_feed if args.text else read_feed
+    job.run(read(spark, args.feed, args.files_per_batch), args.interval)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -188,13 +202,20 @@ def _table_inputs(parser: ArgumentParser) -> None:
     parser.add_argument("inputs", nargs="+", help="Parquet files with line_id, file_path and line")
 
 
-def _report(parser: ArgumentParser) -> None:
+def _output(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="the folder to create")
+
+
+def _report(parser: ArgumentParser) -> None:
+    _output(parser)
     parser.add_argument("num_files", type=_positive, help="the most files to write")
 
 
 def _store(parser: ArgumentParser) -> None:
     parser.add_argument("store", help="the folder of the stored table")
+
+
+def _name(parser: ArgumentParser) -> None:
     parser.add_argument("--name", required=True, help="the name of this delivery or rule edition")
 
 
@@ -215,6 +236,10 @@ def _stream_jobs(parser: ArgumentParser) -> None:
         subparser.add_argument("output", help="the folder for results and checkpoints")
         subparser.add_argument("--files-per-batch", type=_positive)
         subparser.add_argument("--interval", help='such as "5 minutes"; default: catch up and stop')
+        subparser.set_defaults(text=False)
+        # Ingest tells lines apart by their ids, which text files do not have.
+        if job is not ClickIngest:
+            subparser.add_argument("--text", action="store_true", help="read text, not Parquet")
         if name in STREAMS_WITH_RULES:
             _rules(subparser)
 
@@ -225,10 +250,10 @@ def _query_names(parser: ArgumentParser) -> None:
         subparser = names.add_parser(name, help=query.__doc__)
         subparser.set_defaults(query=query)
         subparser.add_argument("data_dir", help="the folder of Parquet tables")
-        subparser.add_argument("output", help="the folder to create")
+        _output(subparser)
 
 
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number")
+        raise ArgumentTypeError(f"{text!r} is not a positive number")
     return int(text)

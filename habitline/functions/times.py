@@ -40,6 +40,11 @@ def week_start(day: Column) -> Column:
     return F.trunc(day, "week")
 
 
+def utc_clock_of(instant: Column) -> Column:
+    """A timestamp as the zone-less time that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_START))
+
+
 def epoch_micros(utc_clock: Column) -> Column:
     """Microseconds since 1970 of a zone-less timestamp that is known to be in UTC."""
     days = F.unix_date(utc_clock.cast("date")).cast("long")

@@ -1,10 +1,17 @@
 """The parsed and classified click history, stored by day, with a quarantine beside it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitline.operators.classify import RuleBook
-from habitline.operators.clicks import parse_lines, to_categorized_clicks, with_epoch
+from habitline.operators.clicks import (
+    filter_classified,
+    parse_lines,
+    to_categorized_clicks,
+    with_epoch,
+)
 from habitline.sources.scratch import materialize
 from habitline.sources.stored_table import StoredTable, distinct_days
 
@@ -29,6 +36,11 @@ class ClickStore:
         self.clicks = StoredTable(spark, f"{path}/clicks", CLICK_SCHEMA, day_column="day")
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
+    def visits(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The stored visits of a span of UTC days, ready for any operator without more parsing."""
+        days = {day for day in self.clicks.days() if first_day <= day <= last_day}
+        return filter_classified(self.clicks.read(days))
+
     def ingest(self, lines: DataFrame, rules: RuleBook, origin: str) -> None:
         """Make a whole log, ``(line_id, file_path, line)``, the content of the store."""
         self.quarantine.replace(_unusable(lines).hint("rebalance"))

@@ -8,16 +8,17 @@ many rules match, a row is never repeated.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitline.operators.rules import effective_rules
+from habitline.operators.rules import WILDCARD_PREFIX, effective_rules
 from habitline.operators.skew import left_join_spread
 from habitline.sources.scratch import materialize
 
-# Rules are broadcast only within both limits, which come to about 50 MB.
+# A rule file is broadcast only if it is within both limits.
 MAX_BROADCAST_RULES = 100_000
-MAX_BROADCAST_RULE_BYTES = 512
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 # Up to this many wildcards are tried one by one. Beyond it, looking up the host's fragments in a
 # hash set is faster, and the generated code stays small enough for the JIT compiler.
@@ -30,35 +31,36 @@ _VERDICT_COLUMNS = ("category", "match_kind", "rule_no", "pattern")
 class RuleBook:
     """The rules in force, ready to classify hosts.
 
-    A book that is small enough to broadcast classifies rows where they lie, without a shuffle, and
-    holds its ``wildcards`` in order of precedence. A larger one has ``wildcards = None`` and works
-    by joins on the distinct hosts.
+    A book that passed the size check, ``is_broadcast``, classifies rows where they lie, without a
+    shuffle. A larger one works by joins on the distinct hosts. ``wildcards`` holds their patterns
+    in order of precedence, or is None if even they alone are too large.
     """
 
     rules: DataFrame
+    is_broadcast: bool
     wildcards: tuple[str, ...] | None
 
     @classmethod
     def from_lines(
-        cls, rule_lines: DataFrame, max_broadcast_rules: int = MAX_BROADCAST_RULES
+        cls,
+        rule_lines: DataFrame,
+        max_rules: int = MAX_BROADCAST_RULES,
+        max_bytes: int = MAX_BROADCAST_BYTES,
     ) -> "RuleBook":
         """Build the book of a rule file given as ``(rule_no, line)``."""
-        rules = effective_rules(rule_lines)
-        fits = F.octet_length("pattern") + F.octet_length("category") <= MAX_BROADCAST_RULE_BYTES
-        probe = rules.select(F.when(fits, F.struct("*")).alias("rule"))
-        fetched = probe.limit(max_broadcast_rules + 1).toArrow()
-        if fetched.num_rows > max_broadcast_rules or fetched["rule"].null_count:
-            return cls(materialize(rules), None)
-
-        table = fetched.flatten().rename_columns(rules.columns)
-        patterns = table.filter(table["is_wildcard"])["pattern"].to_pylist()
-        patterns.sort(key=lambda pattern: (-len(pattern), pattern))
-        return cls(rules.sparkSession.createDataFrame(table, rules.schema), tuple(patterns))
-
-    @property
-    def is_broadcast(self) -> bool:
-        """Whether the rules passed the size check for a broadcast."""
-        return self.wildcards is not None
+
+        def fetch_if_small(lines: DataFrame) -> pa.Table | None:
+            count, size = lines.agg(F.count("line"), F.sum(F.octet_length("line"))).first()
+            if count > max_rules or (size or 0) > max_bytes:
+                return None
+            return effective_rules(lines.coalesce(1)).toArrow()
+
+        table = fetch_if_small(rule_lines)
+        if table is not None:
+            return cls(rule_lines.sparkSession.createDataFrame(table), True, _wildcards(table))
+        table = fetch_if_small(rule_lines.where(F.col("line").startswith(WILDCARD_PREFIX)))
+        wildcards = None if table is None else _wildcards(table)
+        return cls(materialize(effective_rules(rule_lines)), False, wildcards)
 
     def categories(self) -> list[str]:
         """The names of the categories, in order."""
@@ -66,7 +68,7 @@ class RuleBook:
 
     def exact_only(self) -> "RuleBook":
         """The book without its wildcards."""
-        return RuleBook(self.rules.where("NOT is_wildcard"), () if self.is_broadcast else None)
+        return replace(self, rules=self.rules.where("NOT is_wildcard"), wildcards=())
 
     def wildcards_only(self) -> "RuleBook":
         """The book without its exact rules."""
@@ -90,29 +92,28 @@ class RuleBook:
 
         A host offers itself and its fragments as keys, which makes the search an equi-join.
         """
-        if self.is_broadcast:
-            rules, sizes = F.broadcast(self.rules), _byte_sizes(self.wildcards)
-        else:
-            rules = self.rules
-            sized = rules.where("is_wildcard").select(F.octet_length("pattern")).distinct()
+        if self.wildcards is None:
+            sized = self.rules.where("is_wildcard").select(F.octet_length("pattern")).distinct()
             sizes = [row[0] for row in sized.collect()]
+        else:
+            sizes = _byte_sizes(self.wildcards)
         keys = F.expr(f"array_prepend(array_distinct({_fragments_sql('host', sizes)}), host)")
         offered = hosts.select("*", F.posexplode(keys).alias("position", "pattern"))
         offered = offered.withColumn("is_wildcard", F.col("position") > 0).drop("position")
-        return offered.join(rules, ["pattern", "is_wildcard"])
+        return offered.join(self._hinted(self.rules), ["pattern", "is_wildcard"])
 
     def _attach(self, rows: DataFrame, host: str, names: Mapping[str, str]) -> DataFrame:
-        if self.is_broadcast:
-            return self._attach_in_place(rows, host, names)
-        if rows.isStreaming:
-            raise ValueError("rules too large to broadcast must be applied to a stream's batches")
-        return self._attach_by_joins(rows, host, names)
+        if not self.is_broadcast and not rows.isStreaming:
+            return self._attach_per_host(rows, host, names)
+        if self.wildcards is None:
+            raise ValueError("so many wildcards must be applied to a stream batch by batch")
+        return self._attach_per_row(rows, host, names)
 
-    def _attach_in_place(self, rows: DataFrame, host: str, names: Mapping[str, str]) -> DataFrame:
+    def _attach_per_row(self, rows: DataFrame, host: str, names: Mapping[str, str]) -> DataFrame:
         def side(condition: str, prefix: str) -> DataFrame:
             verdicts = _with_match_kind(self.rules.where(condition))
             renamed = [f"{name} AS {prefix}{name}" for name in _VERDICT_COLUMNS]
-            return F.broadcast(verdicts.selectExpr(*renamed))
+            return self._hinted(verdicts.selectExpr(*renamed))
 
         on_miss = F.when(F.col("_exact_pattern").isNull(), self._winning_wildcard(host))
         joined = rows.join(
@@ -124,7 +125,7 @@ class RuleBook:
         ]
         return joined.select(*rows.columns, *verdict)
 
-    def _attach_by_joins(self, rows: DataFrame, host: str, names: Mapping[str, str]) -> DataFrame:
+    def _attach_per_host(self, rows: DataFrame, host: str, names: Mapping[str, str]) -> DataFrame:
         counted = rows.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("_rows"))
         hosts = materialize(counted.where("host IS NOT NULL"))
         winners = (
@@ -139,6 +140,9 @@ class RuleBook:
         )
         return left_join_spread(rows, verdicts, [host], "_rows")
 
+    def _hinted(self, rules: DataFrame) -> DataFrame:
+        return F.broadcast(rules) if self.is_broadcast else rules
+
     def _winning_wildcard(self, host: str) -> Column:
         """The pattern of the best wildcard in the host.
 
@@ -161,6 +165,11 @@ def rule_precedence() -> Column:
     return F.struct("is_wildcard", -F.length("pattern"), "pattern")
 
 
+def _wildcards(rules: pa.Table) -> tuple[str, ...]:
+    patterns = rules.filter(rules["is_wildcard"])["pattern"].to_pylist()
+    return tuple(sorted(patterns, key=lambda pattern: (-len(pattern), pattern)))
+
+
 def _with_match_kind(rules: DataFrame) -> DataFrame:
     return rules.withColumn("match_kind", F.expr("if(is_wildcard, 'wildcard', 'exact')"))
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -76,6 +77,12 @@ class StoredTable:
         """
         self._publish(rows, batch_id, lambda folder: _day_of(folder) not in days, regroup)
 
+    def compact_days(self) -> None:
+        """Rewrite the days whose rows several changes have scattered over small files."""
+        changes_per_day = Counter(map(_day_of, self._latest().folders))
+        days = {day for day, changes in changes_per_day.items() if changes > 1}
+        self.replace_days(days, self.read(days))
+
     def _publish(
         self,
         rows: DataFrame,

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitline.functions.times import utc_clock_of
 from habitline.sources.files import escape_pattern
 
 # The bzip2 format: "BZh", a block size, then a block marker or the end-of-stream marker, in hex.
@@ -18,7 +19,7 @@ _MAX_INSPECTED_BYTES = 256 * 2**20
 def scan_logs(
     spark: SparkSession, paths: str | Sequence[str], name_contains: str | None = None
 ) -> DataFrame:
-    """Read files, folders and name patterns as ``(file_path, line)``.
+    """Read files, folders and name patterns as ``(file_path, arrived_at, line)``.
 
     Folders are read at any depth. Names that start with ``_`` or ``.`` are skipped, and so are
     names without ``name_contains`` if it is given. Archives are unpacked by their extension, and
@@ -28,16 +29,16 @@ def scan_logs(
     if not paths:
         raise ValueError("at least one input path is needed")
     wanted = name_contains or ""
-    name = F.col("_metadata.file_name")
-    # Spark hides most such names itself, but not those that look like a partition, as in "_a=b".
-    is_visible = ~name.startswith("_")
+    archives = _visible(_load(spark, paths, "binaryFile", "*.bz2"))
+    _require_whole_bzip2(archives.where(_decode_uri(F.col("_metadata.file_name")).contains(wanted)))
+    return as_log_rows(_load(spark, paths, "text", f"*{escape_pattern(wanted)}*"))
 
-    archives = _load(spark, paths, "binaryFile", "*.bz2")
-    _require_whole_bzip2(archives.where(is_visible & _decode_uri(name).contains(wanted)))
 
-    lines = _load(spark, paths, "text", f"*{escape_pattern(wanted)}*").where(is_visible)
-    return lines.select(
+def as_log_rows(text_files: DataFrame) -> DataFrame:
+    """``(file_path, arrived_at, line)`` from Spark's text source, as a batch or as a stream."""
+    return _visible(text_files).select(
         _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
+        utc_clock_of(F.col("_metadata.file_modification_time")).alias("arrived_at"),
         F.make_valid_utf8("value").alias("line"),
     )
 
@@ -66,6 +67,11 @@ def _load(spark: SparkSession, paths: list[str], file_format: str, name_pattern:
     )
 
 
+def _visible(files: DataFrame) -> DataFrame:
+    # Spark hides most such names itself, but not those that look like a partition, as in "_a=b".
+    return files.where(~F.col("_metadata.file_name").startswith("_"))
+
+
 def _decode_uri(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 

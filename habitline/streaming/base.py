@@ -2,24 +2,30 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from habitline.sources.scratch import cached
 from habitline.sources.tables import LOG_SCHEMA
+from habitline.sources.text import as_log_rows
 
 POLL_S = 10
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet files with the columns of the log, as a stream, oldest file first."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _reader(spark, files_per_batch).schema(LOG_SCHEMA).parquet(path)
+
+
+def read_text_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A folder of text logs as a stream. Files arrive when last modified; lines have no ids."""
+    lines = as_log_rows(_reader(spark, files_per_batch).text(path, recursiveFileLookup=True))
+    return lines.select(F.lit(None).cast("long").alias("line_id"), "*")
 
 
 class StreamJob(ABC):
@@ -40,26 +46,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the queries with a trigger, such as ``processingTime="5 minutes"``."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
-            for name, writer in self.writers(feed).items()
-        ]
-
     def run(self, feed: DataFrame, interval: str | None = None) -> None:
         """Process what has arrived and return or, given an ``interval``, go on for ever.
 
         If a query fails, or a watermark drops rows, all queries stop and an error is raised.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        running = self.start(feed, **trigger)
-        try:
+        with ExitStack() as cleanup:
+            running = []
+            for name, writer in self.writers(feed).items():
+                checkpoint = f"{self.path}/checkpoints/{name}"
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                cleanup.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not _has_ended(query)]
-        finally:
-            for query in running:
-                query.stop()
 
 
 def file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -103,6 +103,11 @@ def first_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thin_out(rows, keys).dropDuplicates(list(keys))
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _has_ended(query: StreamingQuery) -> bool:
     """Wait a while for a query to end, and make sure that it has lost nothing."""
     ended = query.awaitTermination(POLL_S)

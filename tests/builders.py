@@ -162,7 +162,9 @@ def awkward_tables(seed: int = 1, lines: int = 3000) -> dict[str, list[tuple]]:
         )
         for _ in range(300)
     ]
+    file_names = ["_a/b c+%41:1", "../x/y.GZ", "日志/z.zst", "top~", "d=1/_e=2", "d=1/.hidden"]
     return {
+        "log_files": [(name, b"a\tb\tc\td\r\n\r\xff") for name in file_names],
         "click_log_lines": log_part,
         "click_log_increment": increment + increment[::9],
         "host_rule_lines": list(enumerate(current, 1))[::-1],

@@ -56,7 +56,7 @@ def test_the_name_filter_is_literal_and_ignores_folders(spark, tmp_path):
     name = "old [1]*+%20.txt"
     contents = {name: b"kept", "old 1.txt": b"no", "[1]*/other": b"no", "broken.bz2": b"no"}
     scanned = scan_logs(spark, write_files(tmp_path, contents), name_contains="[1]*")
-    assert rows(scanned) == [(f"file:{tmp_path}/{name}", "kept")]
+    assert rows(scanned.select("file_path", "line")) == [(f"file:{tmp_path}/{name}", "kept")]
 
 
 @pytest.mark.parametrize("missing", ["nothing", "nothing-*"])

@@ -143,8 +143,12 @@ def test_commands_for_the_click_store(spark, tmp_path, write_text, rule_file, ou
     stored = ClickStore(spark, output).clicks.read().select("line_id", "uid", "category")
     assert rows(stored) == [(0, "u", "press"), (1, "v", "press"), (2, "v", "press")]
 
-    main(["query", "count_users", data_dir, f"{output}2"])
-    assert rows(spark.read.parquet(f"{output}2")) == [(1,)]
+
+def test_text_logs_become_tables_for_the_ready_made_queries(spark, logs, rule_file, output):
+    main(["tabulate", *logs, output, "--rules", rule_file])
+    assert inputs.log(spark, output).select("line_id").distinct().count() == len(SMALL_LOG)
+    main(["query", "habitual_audience", output, f"{output}2"])
+    assert rows(spark.read.parquet(f"{output}2")) == [("news", 1), ("social", 1)]
 
 
 def test_the_panel_keeps_whole_histories_unchanged(spark, awkward_dir, output):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from habitline.operators.classify import MAX_BROADCAST_RULE_BYTES, MAX_SCANNED_WILDCARDS
+from habitline.operators.classify import MAX_SCANNED_WILDCARDS
 from habitline.operators.clicks import to_hosted_clicks
 from habitline.operators.rule_audit import top_unclassified_hosts, wildcard_overreach
 from habitline.operators.rules import effective_rules, rule_problems
@@ -70,7 +70,7 @@ def test_every_strategy_agrees_with_trying_all_rules(spark, wildcards, broadcast
     written = [(False, text) for text in texts(30, 0, 3)]
     written += [(True, text) for text in texts(wildcards, 2, 4)]
     lines = [f"{'*.' * wild}{text}\tc{number}" for number, (wild, text) in enumerate(written)]
-    book = rule_book(spark, lines, max_broadcast_rules=1000 if broadcast else 10)
+    book = rule_book(spark, lines, max_rules=1000 if broadcast else 10)
     assert book.is_broadcast == broadcast
 
     hosts = texts(1500, 0, 9)
@@ -94,8 +94,8 @@ def test_every_strategy_agrees_with_trying_all_rules(spark, wildcards, broadcast
 
 
 def test_an_oversized_rule_is_applied_without_a_broadcast(spark):
-    pattern = "x" * MAX_BROADCAST_RULE_BYTES
-    book = rule_book(spark, [f"*.{pattern}\tlong"])
+    pattern = "x" * 1000
+    book = rule_book(spark, [f"*.{pattern}\tlong"], max_bytes=1000)
     assert not book.is_broadcast
     assert categories(spark, book, [f"a{pattern}b", "x"]) == {f"a{pattern}b": "long", "x": None}
 

@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
+from habitline.cli import main
 from habitline.jobs.click_store import ClickStore
 from habitline.jobs.incremental import ActivityStore, UserRegistry
 from habitline.operators.clicks import to_clicks, to_visits
 from habitline.sources.stored_table import StoredTable
-from tests.builders import NEWS, VIDEO, click, log, on_days, rule_book
+from tests.builders import DAY, NEWS, NOON, VIDEO, click, log, on_days, rule_book
 from tests.comparing import rows
 
 FIRST_LOG = [
@@ -63,6 +64,17 @@ def test_one_day_is_read_alone(store):
     assert ["day=2024-01-02" in name for name in day.inputFiles()] == [True]
 
 
+def test_compacting_gathers_scattered_days_and_keeps_their_rows(spark, rules, store):
+    late = [*on_days("late", NEWS, 1), click("late", "x.test", NOON + DAY)]
+    store.upsert(log(spark, late, first_id=9), rules, "second")
+    scattered = store.visits(january(2), january(3))
+    main(["compact", store.path])
+    compacted = store.visits(first_day=january(2))
+    assert rows(compacted) == rows(scattered)
+    assert rows(compacted.select("uid")) == [("deleted",), ("late",), ("moved",)]
+    assert (len(scattered.inputFiles()), len(compacted.inputFiles())) == (3, 2)
+
+
 @pytest.mark.parametrize("stop_at", ["/quarantine/", "/clicks/"])
 def test_an_upsert_survives_stops_and_repeats(spark, rules, store, stop_before_publishing, stop_at):
     delivery = log(spark, DELIVERY, first_id=2)

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, stops and replays."""
 
+import gzip
 import os
 from datetime import date, datetime
 
@@ -22,11 +23,14 @@ from tests.builders import (
     MIDNIGHT,
     NEWS,
     NOON,
+    RULES,
+    SMALL_LOG,
     awkward_tables,
     click,
     clock,
     log_rows,
     on_days,
+    rule_book,
     table,
 )
 from tests.comparing import assert_matches_sql, query, rows
@@ -194,11 +198,22 @@ def test_copies_are_thinned_out_before_the_shuffle(spark):
     assert rows(thin_out(copies, ["uid"])) == [(None, 1), (None, 3001), ("hot", 0), ("hot", 3000)]
 
 
-def test_the_stream_command_keeps_its_state_in_rocksdb(spark, feed, path, tmp_path):
-    feed.deliver(log_rows([click(uid, NEWS) for uid in "aab"]))
+def test_a_stream_takes_more_exact_rules_than_can_be_broadcast(spark, feed, path):
+    large = rule_book(spark, RULES, max_rules=4)
+    assert not large.is_broadcast
+    live = feed.run(LiveAudience(spark, path, large), log_rows(SMALL_LOG))
+    assert rows(live) == [("news", 1), ("social", 1)]
+
+
+def test_the_command_streams_text_with_its_state_in_rocksdb(spark, rules, feed, path, tmp_path):
+    (tmp_path / "rules").write_text(f"{NEWS}\tnews\n")
+    lines = [click("a", NEWS), click("a", NEWS), click("b", NEWS), click("early", NEWS, NOON + 1)]
+    (feed.folder / "log.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    os.utime(feed.folder / "log.gz", (NOON, NOON))
+    options = ["--text", "--rules", str(tmp_path / "rules")]
     try:
-        main(["stream", "total-users", str(feed.folder), path])
+        main(["stream", "hourly-traffic", str(feed.folder), path, *options])
     finally:
         spark.conf.unset(STATE_STORE_SETTING)
-    assert rows(LiveUserTotal(spark, path).read()) == [(2,)]
-    assert "RocksDB" in (tmp_path / "job/checkpoints/total/offsets/0").read_text()
+    assert rows(HourlyTraffic(spark, path, rules).read()) == [("news", NOON, 3, 2)]
+    assert "RocksDB" in (tmp_path / "job/checkpoints/hours/offsets/0").read_text()
