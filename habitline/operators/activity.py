@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The distinct days with a visit that make a user a member of a category.
 MIN_DAYS = 3
+
 USER_CATEGORY = ("uid", "category")
 
 

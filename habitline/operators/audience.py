@@ -21,6 +21,7 @@ from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import check_lines, with_host
 from habitline.operators.shaping import fan_out, with_computed
 
+# The report key of the users who visited any category.
 ALL_CATEGORIES = "ALL"
 
 

@@ -141,7 +141,8 @@ class RuleBook:
         return left_join_spread(rows, verdicts, [host], "_rows")
 
     def _hinted(self, rules: DataFrame) -> DataFrame:
-        return F.broadcast(rules) if self.is_broadcast else rules
+        # Without a hint Spark might broadcast the other side, whose fragments it cannot estimate.
+        return rules.hint("broadcast" if self.is_broadcast else "merge")
 
     def _winning_wildcard(self, host: str) -> Column:
         """The pattern of the best wildcard in the host.
