@@ -46,8 +46,8 @@ def as_log_rows(text_files: DataFrame) -> DataFrame:
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """Read one rule file as ``(rule_no, line)``, numbered from 1 because order settles repeats."""
     whole = spark.read.text(path, wholetext=True)
-    if len(whole.inputFiles()) > 1:
-        raise ValueError(f"the rules must be in one file, but {path} holds several")
+    if len(whole.inputFiles()) != 1:
+        raise ValueError(f"{path} must be one file, with a name that starts with neither _ nor .")
     lines = F.regexp_extract_all(
         F.make_valid_utf8("value"), F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1
     )

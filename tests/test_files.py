@@ -81,8 +81,13 @@ def test_rule_lines_are_numbered_as_an_editor_would(spark, tmp_path):
     assert rows(ended) == [(1, "a"), (2, ""), (3, "b"), (4, "c\t")]
     assert rows(read_rule_file(spark, f"{folder}/open")) == [(1, ""), (2, "a")]
     assert rows(read_rule_file(spark, f"{folder}/empty")) == []
+
+
+@pytest.mark.parametrize("name", ["*", "_hidden"])
+def test_rules_must_come_from_one_visible_file(spark, tmp_path, name):
+    folder = write_files(tmp_path, dict.fromkeys(["a", "b", "_hidden"], b"host\tcategory"))
     with pytest.raises(ValueError, match="one file"):
-        read_rule_file(spark, folder)
+        read_rule_file(spark, f"{folder}/{name}")
 
 
 def test_a_report_is_unquoted_and_in_byte_order(spark, tmp_path):
