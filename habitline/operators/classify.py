@@ -179,14 +179,15 @@ def _byte_sizes(patterns: Iterable[str]) -> list[int]:
     return sorted({len(pattern.encode()) for pattern in patterns})
 
 
-def _fragments_sql(host: str, sizes: Iterable[int]) -> str:
+def _fragments_sql(host: str, sizes: list[int]) -> str:
     """SQL for every stretch of the host that has one of the given sizes.
 
     Cutting bytes takes the same time anywhere in a long host, and in UTF-8 it finds the same
     patterns as cutting characters.
     """
-    return f"""flatten(transform(
+    return f"""flatten(zip_with(
         CAST(array({", ".join(map(str, sizes))}) AS ARRAY<INT>),
-        width -> transform(
-            sequence(1, greatest(octet_length(`{host}`) - width + 1, 1)),
-            start -> string(substring(binary(`{host}`), start, width)))))"""
+        array_repeat(binary(`{host}`), {len(sizes)}),
+        (width, bytes) -> transform(
+            sequence(1, greatest(length(bytes) - width + 1, 1)),
+            start -> string(substring(bytes, start, width)))))"""
