@@ -18,6 +18,7 @@ from habitline.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_LANE = 20_000
 STEPS_PER_SWEEP = 8
+STEPS_PER_PRUNING = 3
 
 
 def resolve_roots(forest: DataFrame) -> DataFrame:
@@ -34,15 +35,22 @@ def resolve_roots(forest: DataFrame) -> DataFrame:
         "parent IS NULL AS is_settled",
         *carried,
     )
-    settled = []
+    results, landings = [], []
     while True:
         pointers = materialize(pointers)
-        known = reduce(DataFrame.union, settled, pointers)
-        unsettled = pointers.where("NOT is_settled")
-        if unsettled.isEmpty():
-            return known.drop("is_settled")
-        settled.append(pointers.where("is_settled"))
-        leaps = unsettled.selectExpr("node AS origin", "root AS node", "depth AS covered")
+        results.append(pointers.where("is_settled"))
+        leaps = pointers.where("NOT is_settled").selectExpr(
+            "node AS origin", "root AS node", "depth AS covered"
+        )
+        if leaps.isEmpty():
+            return reduce(DataFrame.union, results).drop("is_settled")
+        if len(landings) == STEPS_PER_PRUNING:
+            # No later leap lands on a settled node that nothing points at now. Dropping those
+            # lets a few deep chains finish without the whole forest being shuffled at every step.
+            earlier, targets = reduce(DataFrame.union, landings), leaps.select("node").distinct()
+            landings = [materialize(earlier.join(targets, "node", "left_semi"))]
+        known = reduce(DataFrame.union, landings, pointers)
+        landings.append(results[-1])
         pointers = join_split(leaps, known, "node").selectExpr(
             "origin AS node", "root", "covered + depth AS depth", "is_settled", *carried
         )

@@ -99,3 +99,16 @@ def test_category_propagation_of_a_log(spark, request, folder):
     assert rows(hosts.host_category_propagation(spark, data_dir)) == [
         (host, *reached.get(host, (None, None))) for host in unclassified
     ]
+
+
+def test_roots_of_a_forest_with_shallow_and_deep_trees(spark):
+    chance = random.Random(8)
+    parents, expected = {}, {}
+    for node in range(3000):
+        is_root = node == 0 or chance.random() < (0.4 if node < 1500 else 0.002)
+        parents[node] = None if is_root else max(0, node - chance.randint(1, 4))
+        root, depth = expected.get(parents[node], (node, -1))
+        expected[node] = (root, depth + 1)
+    assert max(depth for _, depth in expected.values()) > 2 ** (2 * graphs.STEPS_PER_PRUNING)
+    forest = spark.createDataFrame(list(parents.items()), "node INT, parent INT")
+    assert rows(graphs.resolve_roots(forest)) == [(node, *expected[node]) for node in parents]
