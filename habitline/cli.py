@@ -27,15 +27,13 @@ from habitline.streaming.base import read_feed, read_text_feed
 from habitline.streaming.ingest import ClickDedupe, ClickIngest
 from habitline.streaming.traffic import HourlyTraffic, LiveSessions
 
-STREAMS_WITH_RULES = {
+STREAMS = {
     "ingest": ClickIngest,
+    "dedupe": ClickDedupe,
     "audience": LiveAudience,
+    "total-users": LiveUserTotal,
     "new-members": MemberFeed,
     "hourly-traffic": HourlyTraffic,
-}
-STREAMS_WITHOUT_RULES = {
-    "dedupe": ClickDedupe,
-    "total-users": LiveUserTotal,
     "sessions": LiveSessions,
 }
 
@@ -171,10 +169,10 @@ def _merge_users(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job on a folder that receives log files."""
     spark.conf.set(STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STORE))
-    if args.job in STREAMS_WITH_RULES:
-        job = STREAMS_WITH_RULES[args.job](spark, args.output, load_rule_file(spark, args.rules))
-    else:
-        job = STREAMS_WITHOUT_RULES[args.job](spark, args.output)
+    options = {name: vars(args)[name] for name in ("min_days", "time_zone") if name in args}
+    if "rules" in args:
+        options["rules"] = load_rule_file(spark, args.rules)
+    job = STREAMS[args.job](spark, args.output, **options)
     read = read_text_feed if args.text else read_feed
     job.run(read(spark, args.feed, args.files_per_batch), args.interval)
 
@@ -230,7 +228,7 @@ def _membership(parser: ArgumentParser) -> None:
 
 def _stream_jobs(parser: ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in (STREAMS_WITH_RULES | STREAMS_WITHOUT_RULES).items():
+    for name, job in STREAMS.items():
         subparser = jobs.add_parser(name, help=job.__doc__.splitlines()[0])
         subparser.add_argument("feed", help="the folder to watch")
         subparser.add_argument("output", help="the folder for results and checkpoints")
@@ -240,8 +238,11 @@ def _stream_jobs(parser: ArgumentParser) -> None:
         # Ingest tells lines apart by their ids, which text files do not have.
         if job is not ClickIngest:
             subparser.add_argument("--text", action="store_true", help="read text, not Parquet")
-        if name in STREAMS_WITH_RULES:
+        parameters = inspect.signature(job).parameters
+        if "rules" in parameters:
             _rules(subparser)
+        if "min_days" in parameters:
+            _membership(subparser)
 
 
 def _query_names(parser: ArgumentParser) -> None:

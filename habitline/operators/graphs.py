@@ -5,19 +5,15 @@ executor costs little. The edges of a hub never meet in one task.
 """
 
 from functools import reduce
-from itertools import combinations_with_replacement, count
-from operator import add
+from itertools import count
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitline.operators.shaping import fan_out
-from habitline.operators.skew import find_hot_keys, join_split, left_join_spread
-from habitline.sources.scratch import materialize, materialize_measured
+from habitline.operators.skew import find_hot_keys, join_split
+from habitline.sources.scratch import materialize
 
-EDGES_PER_LANE = 20_000
-STEPS_PER_SWEEP = 8
 STEPS_PER_PRUNING = 3
 
 
@@ -66,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels = []
     while True:
         smaller = F.when(F.col("target") < F.col("source"), F.col("target"))
-        edges = both_directions(links)
+        edges = _both_directions(links)
         hooks = edges.groupBy(F.col("source").alias("node"))
         roots = resolve_roots(hooks.agg(F.min(smaller).alias("parent"))).select("node", "root")
         levels.append(roots)
@@ -93,7 +89,7 @@ def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     Hop by hop, each node next to a labelled one takes the label with the greatest weight, the
     smallest on ties. Returns ``(node, label, hops)`` for the nodes reached.
     """
-    edges = both_directions(links, "weight")
+    edges = _both_directions(links, "weight")
     hubs = find_hot_keys(edges, "source")
     fronts = [seeds]
     for hops in count(1):
@@ -115,102 +111,8 @@ def spread_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, fronts[1:])
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 9e-4,
-    edges_per_lane: int = EDGES_PER_LANE,
-) -> DataFrame:
-    """``(node, score)`` for ``(source, target, weight)`` edges, to a relative ``tolerance``.
-
-    The scores are the solution of ``mass = 1 + damping * inflow(mass)``, scaled to sum to 1, which
-    also settles nodes without outgoing edges. If no node's residual in that equation exceeds e,
-    every mass is within a factor of 1 +- e of its limit, so the test to stop is a guarantee.
-    """
-    flows = materialize(_flows(edges, damping, edges_per_lane))
-    state = flows.where("is_carrier").selectExpr(
-        "source AS node", "lanes", "0D AS mass", "1D AS residual_0"
-    )
-    while True:
-        state, largest_residual = _sweep(state, flows)
-        if largest_residual <= tolerance / (2 + tolerance):
-            total = state.agg(F.sum("mass")).scalar()
-            return state.select("node", (F.col("mass") / total).alias("score"))
-
-
-def both_directions(links: DataFrame, *keep: str) -> DataFrame:
+def _both_directions(links: DataFrame, *keep: str) -> DataFrame:
     """Every ``(source, target)`` link as it is and reversed."""
     source, target = F.col("source"), F.col("target")
     directions = [{"source": source, "target": target}, {"source": target, "target": source}]
     return fan_out(links, keep, directions)
-
-
-def _flows(edges: DataFrame, damping: float, edges_per_lane: int) -> DataFrame:
-    """The ``fraction`` of its source's mass that each edge passes on.
-
-    A hub's edges are dealt into several lanes, which join independently. Each node also gets an
-    edge to itself that passes nothing on and only carries its state into the next step.
-    """
-    edges = materialize(edges)
-    ends = [
-        {"source": F.col("source"), "weight": F.col("weight")},
-        {"source": F.col("target"), "weight": F.lit(None)},
-    ]
-    nodes = (
-        fan_out(edges, [], ends)
-        .groupBy("source")
-        .agg(F.count("weight").alias("degree"), F.sum("weight").alias("out_weight"))
-        .withColumn("lanes", F.expr(f"int(degree DIV {edges_per_lane:d}) + 1"))
-    )
-    passing = left_join_spread(edges, nodes, ["source"], "degree").select(
-        "source",
-        F.pmod(F.hash("target"), "lanes").alias("lane"),
-        "target",
-        (damping * F.col("weight") / F.col("out_weight")).alias("fraction"),
-        F.lit(False).alias("is_carrier"),
-        "lanes",
-    )
-    return passing.union(nodes.selectExpr("source", "0", "source", "0D", "true", "lanes"))
-
-
-def _sweep(state: DataFrame, flows: DataFrame) -> tuple[DataFrame, float]:
-    """Take several power steps, then extrapolate from them if that leaves a smaller residual.
-
-    Reduced rank extrapolation picks the blend of the steps with the least squared residual. It
-    needs only their small Gram matrix and about halves the number of steps.
-    """
-    residuals = ["residual_0"]
-    for step in range(1, STEPS_PER_SWEEP + 1):
-        carried = ["lanes", "mass", *residuals]
-        kept = [f"max(if(is_carrier, {name}, NULL)) AS {name}" for name in carried]
-        inflow = f"sum(fraction * {residuals[-1]}) AS residual_{step}"
-        state = (
-            state.selectExpr("*", "node AS source", "explode(sequence(0, lanes - 1)) AS lane")
-            .join(flows.drop("lanes"), ["source", "lane"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, [*kept, inflow]))
-        )
-        residuals.append(f"residual_{step}")
-
-    cells = list(combinations_with_replacement(range(len(residuals)), 2))
-    products = {f"gram_{i}_{j}": F.expr(f"sum({residuals[i]} * {residuals[j]})") for i, j in cells}
-    state, sums = materialize_measured(state, **products)
-    gram = np.zeros((len(residuals), len(residuals)))
-    for i, j in cells:
-        gram[i, j] = gram[j, i] = sums[f"gram_{i}_{j}"] or 0.0
-
-    def blend(weights: np.ndarray) -> Column:
-        return reduce(add, [F.col(name) * float(w) for name, w in zip(residuals, weights)])
-
-    last_step = np.eye(len(residuals))[-1]
-    moves = np.eye(len(residuals))[:-1] - last_step
-    best_move = np.linalg.lstsq(moves @ gram @ moves.T, -moves @ gram @ last_step, rcond=None)[0]
-    options = [last_step, last_step + best_move @ moves]
-    sizes = [F.abs(blend(weights)) for weights in options]
-    norms = state.agg(*[F.struct(F.sum(size), F.max(size)) for size in sizes]).first()
-    weights, (_, largest) = min(zip(options, norms), key=lambda option: option[1][0] or 0.0)
-
-    # After step j the mass has grown by the residuals before j.
-    mass = F.col("mass") + blend(1 - np.cumsum(weights))
-    state = state.select("node", "lanes", mass.alias("mass"), blend(weights).alias("residual_0"))
-    return state, largest or 0.0

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import with_host
-from habitline.operators.graphs import connected_components, page_rank, spread_labels
+from habitline.operators.graphs import connected_components, spread_labels
+from habitline.operators.page_rank import page_rank
 from habitline.operators.skew import with_group_size
 from habitline.sources.scratch import materialize
 

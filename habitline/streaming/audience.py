@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from habitline.functions.times import UTC
 from habitline.operators.activity import MIN_DAYS
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import to_clicks, to_visits
@@ -36,46 +37,53 @@ def new_members(visits: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     )
 
 
-class MemberFeed(StreamJob):
-    """Announce each membership once, as soon as it begins."""
+class MembershipJob(StreamJob):
+    """A job that turns new memberships into one stored table with the columns of ``schema``."""
+
+    schema: str
 
-    def __init__(self, spark: SparkSession, path: str, rules: RuleBook, min_days: int = MIN_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: RuleBook,
+        min_days: int = MIN_DAYS,
+        time_zone: str = UTC,
+    ):
         super().__init__(spark, path)
         self.rules = rules
         self.min_days = min_days
-        self.announcements = StoredTable(
-            spark, f"{path}/announcements", "category STRING, uid STRING, trigger_day DATE"
-        )
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        members = new_members(to_visits(feed, self.rules), self.min_days)
-        return {"members": batch_sink(members, self.announcements.append, "update")}
+        self.time_zone = time_zone
+        self.table = StoredTable(spark, f"{path}/table", self.schema)
 
     def read(self) -> DataFrame:
-        """All announcements so far."""
-        return self.announcements.read(missing_ok=True)
+        return self.table.read(missing_ok=True)
 
+    def _new_members(self, feed: DataFrame) -> DataFrame:
+        return new_members(to_visits(feed, self.rules, self.time_zone), self.min_days)
 
-class LiveAudience(StreamJob):
-    """Keep a stored report of each category's habitual audience."""
 
-    def __init__(self, spark: SparkSession, path: str, rules: RuleBook, min_days: int = MIN_DAYS):
-        super().__init__(spark, path)
-        self.rules = rules
-        self.min_days = min_days
-        self.report = StoredTable(spark, f"{path}/audience", "category STRING, users BIGINT")
+class MemberFeed(MembershipJob):
+    """Announce each membership once, as soon as it begins."""
+
+    schema = "category STRING, uid STRING, trigger_day DATE"
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        members = new_members(to_visits(feed, self.rules), self.min_days)
-        return {"audience": batch_sink(members.select("category"), self._add_members, "update")}
+        return {"members": batch_sink(self._new_members(feed), self.table.append, "update")}
 
-    def read(self) -> DataFrame:
-        """``(category, users)`` for every category with a member."""
-        return self.report.read(missing_ok=True)
 
-    def _add_members(self, members: DataFrame, batch_id: int) -> None:
-        counts = self.read().unionByName(members.withColumn("users", F.lit(1)))
-        self.report.replace(counts.groupBy("category").agg(F.sum("users").alias("users")), batch_id)
+class LiveAudience(MembershipJob):
+    """Keep a stored report of each category's habitual audience."""
+
+    schema = "category STRING, users BIGINT"
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        gains = self._new_members(feed).selectExpr("category", "1 AS users")
+        return {"audience": batch_sink(gains, self._add, "update")}
+
+    def _add(self, gains: DataFrame, batch_id: int) -> None:
+        counts = self.read().union(gains).groupBy("category").agg(F.sum("users").alias("users"))
+        self.table.replace(counts, batch_id)
 
 
 class LiveUserTotal(StreamJob):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from habitline.operators import graphs, skew
+from habitline.operators.page_rank import page_rank
 from habitline.plans import hosts
 from habitline.plans.terms import with_terms
 from tests.comparing import query, rows
@@ -50,7 +51,7 @@ def test_page_rank_with_a_hub_dead_ends_and_closed_cycles(spark):
     edges += [("", "x", 1), ("x", "y", 1), ("y", "", 1)]
     edges += [("p", "q", 3), ("q", "p", 1), ("r", "p", 1)]
     graph = spark.createDataFrame(edges, EDGE_SCHEMA)
-    scores = dict(rows(graphs.page_rank(graph, edges_per_lane=7)))
+    scores = dict(rows(page_rank(graph, edges_per_lane=7)))
     assert scores == pytest.approx(stationary_scores(edges), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 

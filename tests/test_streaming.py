@@ -138,7 +138,7 @@ def test_members_are_announced_once_by_the_day_that_completes_them(
     second = on_days("quick", NEWS, 9) + on_days("slow", NEWS, 8, 0, 7) + on_days("no", NEWS, 0, 1)
     expected = [("news", "quick", date(2024, 1, 3)), ("news", "slow", date(2024, 1, 1))]
     assert rows(feed.run(job, log_rows(first))) == expected[:1]
-    stop_before_publishing("/announcements/")
+    stop_before_publishing("/table/")
     with pytest.raises(StreamingQueryException):
         feed.run(job, log_rows(second))
     assert rows(feed.run(job, log_rows(first + on_days("slow", NEWS, 20)))) == expected
@@ -205,15 +205,29 @@ def test_a_stream_takes_more_exact_rules_than_can_be_broadcast(spark, feed, path
     assert rows(live) == [("news", 1), ("social", 1)]
 
 
-def test_the_command_streams_text_with_its_state_in_rocksdb(spark, rules, feed, path, tmp_path):
-    (tmp_path / "rules").write_text(f"{NEWS}\tnews\n")
+@pytest.fixture
+def stream_text(spark, feed, path, tmp_path):
+    """Run the stream command on one packed text file that arrives at noon."""
+
+    def run(job, lines, *options):
+        rule_file, log_file = tmp_path / "rules", feed.folder / "log.gz"
+        rule_file.write_text("\n".join(RULES), encoding="utf-8")
+        log_file.write_bytes(gzip.compress("\n".join(lines).encode()))
+        os.utime(log_file, (NOON, NOON))
+        main(["stream", job, str(feed.folder), path, "--text", "--rules", str(rule_file), *options])
+
+    yield run
+    spark.conf.unset(STATE_STORE_SETTING)
+
+
+def test_membership_options_reach_the_stream(spark, rules, path, stream_text):
+    around_midnight = [click("u", NEWS, MIDNIGHT + 16 * 3600 - n) for n in (0, 1)]
+    stream_text("audience", around_midnight, "--min-days", "2", "--time-zone", "Asia/Shanghai")
+    assert rows(LiveAudience(spark, path, rules).read()) == [("news", 1)]
+
+
+def test_text_is_streamed_with_its_state_in_rocksdb(spark, rules, path, tmp_path, stream_text):
     lines = [click("a", NEWS), click("a", NEWS), click("b", NEWS), click("early", NEWS, NOON + 1)]
-    (feed.folder / "log.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    os.utime(feed.folder / "log.gz", (NOON, NOON))
-    options = ["--text", "--rules", str(tmp_path / "rules")]
-    try:
-        main(["stream", "hourly-traffic", str(feed.folder), path, *options])
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    stream_text("hourly-traffic", lines)
     assert rows(HourlyTraffic(spark, path, rules).read()) == [("news", NOON, 3, 2)]
     assert "RocksDB" in (tmp_path / "job/checkpoints/hours/offsets/0").read_text()
