@@ -147,8 +147,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that deliveries have added to the days of a click store."""
-    ClickStore(spark, args.store).clicks.compact_days()
+    """Merge a click store's small files, and print the folders that are no longer in use."""
+    store = ClickStore(spark, args.store)
+    store.clicks.compact_days()
+    for folder in store.clicks.unused_folders() + store.quarantine.unused_folders():
+        print(folder)
 
 
 def _merge_activity(spark: SparkSession, args: Namespace) -> None:

@@ -38,12 +38,8 @@ def audience_with_total(
     ``rows`` has ``uid``, ``category`` and ``day``. Rows that lack one of them make no member, but
     their uid is still a user. The null-category row also counts all input rows, in ``clicks``.
     """
-    own = {"is_total": F.lit(False), "category": F.col("category"), "day": F.col("day")}
-    total = {"is_total": F.lit(True), "category": F.lit(None), "day": F.lit(None)}
-    doubled = fan_out(rows, [*by, "uid"], [own, total]).where("is_total OR category IS NOT NULL")
     return (
-        active_days(doubled, [*by, *USER_CATEGORY])
-        .where(F.col("category").isNull() | (is_member(min_days) & F.col("uid").isNotNull()))
+        _members_and_users(rows, min_days, by)
         .groupBy(*by, "category")
         .agg(F.count("uid").alias("users"), F.sum("clicks").alias("clicks"))
     )
@@ -59,6 +55,30 @@ def audience_share(rows: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     )
 
 
+def audience_share_without(
+    rows: DataFrame, excluded: DataFrame, min_days: int = MIN_DAYS
+) -> DataFrame:
+    """Members and their share of all users, with and without the distinct ``excluded`` uids.
+
+    The uids are matched only after each has shrunk to a few rows, as they tend to be the hot ones.
+    """
+    counts = (
+        _members_and_users(rows, min_days)
+        .join(excluded.selectExpr("uid", "true AS is_excluded"), "uid", "left")
+        .groupBy("category")
+        .agg(
+            F.count("uid").alias("users"),
+            (F.count("uid") - F.count("is_excluded")).alias("kept_users"),
+        )
+    )
+    is_total = F.col("category").isNull()
+    shares = {
+        "share": F.try_divide("users", value_in_row("users", is_total)),
+        "kept_share": F.try_divide("kept_users", value_in_row("kept_users", is_total)),
+    }
+    return counts.withColumns(shares).where(~is_total)
+
+
 def classified_users(visits: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """The habitual audience and a row ``ALL``, always present, of users with any visit."""
     counts = audience_with_total(visits, min_days).select("category", "users")
@@ -185,6 +205,16 @@ def https_aware_audience(clicks: DataFrame, rules: RuleBook, min_days: int = MIN
     )
 
 
+def _members_and_users(rows: DataFrame, min_days: int, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each membership, and one with a null category for each uid, null included."""
+    own = {"is_total": F.lit(False), "category": F.col("category"), "day": F.col("day")}
+    total = {"is_total": F.lit(True), "category": F.lit(None), "day": F.lit(None)}
+    doubled = fan_out(rows, [*by, "uid"], [own, total]).where("is_total OR category IS NOT NULL")
+    return active_days(doubled, [*by, *USER_CATEGORY]).where(
+        F.col("category").isNull() | (is_member(min_days) & F.col("uid").isNotNull())
+    )
+
+
 def _members_both_ways(clicks: DataFrame, min_days: int) -> DataFrame:
     """Memberships by the category columns ``before`` and ``after``, told apart by ``is_after``."""
     sides = [

@@ -83,6 +83,14 @@ class StoredTable:
         days = {day for day, changes in changes_per_day.items() if changes > 1}
         self.replace_days(days, self.read(days))
 
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned data, which may be removed while no job uses the table."""
+        data = f"{self.path}/data"
+        folders = files.list_names(self.spark, data)
+        if self.day_column is not None:
+            folders = [day for change in folders for day in self._day_folders(change)]
+        return [f"{data}/{name}" for name in sorted(set(folders) - set(self._latest().folders))]
+
     def _publish(
         self,
         rows: DataFrame,
@@ -111,7 +119,10 @@ class StoredTable:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
             rows = rows.hint("rebalance", self.day_column)
         rows.write.partitionBy(self.day_column).parquet(target)
-        names = files.list_names(self.spark, target)
+        return self._day_folders(change)
+
+    def _day_folders(self, change: str) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/data/{change}")
         return [f"{change}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
     def _latest(self) -> _Version:

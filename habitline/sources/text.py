@@ -82,6 +82,9 @@ def _require_whole_bzip2(archives: DataFrame) -> None:
     Spark's reader verifies every block that it finds, but takes a file in which it finds none for
     an empty one. Archives too large to hold in a row rely on the block checksums alone.
     """
+    inspected = archives.where(F.col("length").between(1, _MAX_INSPECTED_BYTES))
+    if inspected.isEmpty():
+        return
     starts_well = F.hex(F.substring("content", 1, 10)).rlike(_BZIP2_START)
     # A 32-bit checksum and up to 7 bits of padding follow the 48-bit end marker.
     tail = F.conv(F.hex(F.substring("content", -11, 7)), 16, 10).try_cast("long")
@@ -89,7 +92,6 @@ def _require_whole_bzip2(archives: DataFrame) -> None:
         or_,
         (F.shiftright(tail, pad).bitwiseAND(2**48 - 1) == _BZIP2_END_MARKER for pad in range(8)),
     )
-    inspected = archives.where(F.col("length").between(1, _MAX_INSPECTED_BYTES))
     broken = inspected.where(~(starts_well & ends_well)).agg(F.min("path")).first()[0]
     if broken:
         raise OSError(f"broken bzip2 archive: {broken}")

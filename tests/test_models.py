@@ -195,6 +195,18 @@ def test_planted_robots_and_a_shared_id_are_flagged(spark):
     assert len(flagged["ordinary"]) == 151
 
 
+def test_the_audience_without_the_flagged_users(spark, medium_dir):
+    verdicts = learning.detect_automated_users(spark, medium_dir).collect()
+    kept = {user.uid for user in verdicts if user.verdict == "ordinary"}
+    assert 0.98 * len(verdicts) < len(kept) < len(verdicts)
+    audiences = exact(medium_dir, "SELECT category, list(uid) FROM members GROUP BY category")
+    expected = []
+    for category, members in audiences:
+        users, left = len(members), len(kept.intersection(members))
+        expected.append((category, users, left, users / len(verdicts), left / len(kept)))
+    assert rows(learning.audience_without_automated_users(spark, medium_dir)) == expected
+
+
 @pytest.mark.parametrize(
     ("model", "result"),
     [

@@ -1,6 +1,7 @@
 """Fields, hosts and times. The logins and damaged input are made up for the test."""
 
 import random
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -95,6 +96,28 @@ def test_tolerant_host(spark):
     assert evaluate(spark, tolerant_host, expected) == expected
 
 
+def test_the_host_patterns_agree_with_their_definitions_on_random_urls(spark):
+    def strict(url):
+        if not url.startswith("http://") or not url[7:].strip("/"):
+            return None
+        authority = url[7:].partition("/")[0]
+        pieces = authority.rstrip(":").split(":")
+        return pieces[0] if len(pieces) == 2 else authority
+
+    def tolerant(url):
+        authority = re.split("[/?#]", url.partition("://")[2])[0]
+        return authority.rpartition("@")[2].partition(":")[0].rstrip(".").lower() or None
+
+    chance = random.Random(7)
+    urls = {
+        chance.choice(["http://", "http://", "hTTps://"])
+        + "".join(chance.choices("aB:::/@.?#\u2028", k=chance.randrange(9)))
+        for _ in range(6000)
+    }
+    assert evaluate(spark, strict_host, urls) == {url: strict(url) for url in urls}
+    assert evaluate(spark, tolerant_host, urls) == {url: tolerant(url) for url in urls}
+
+
 def test_valid_times(spark):
     expected = {"5": 5, "+5": 5, "-0": 0, "0" * 30 + "7": 7}
     expected |= {"-62135510400": -62135510400, "253402214399": 253402214399}

@@ -1,6 +1,8 @@
 """Stored tables: what a change touches, and what is left when it stops halfway."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -64,7 +66,7 @@ def test_one_day_is_read_alone(store):
     assert ["day=2024-01-02" in name for name in day.inputFiles()] == [True]
 
 
-def test_compacting_gathers_scattered_days_and_keeps_their_rows(spark, rules, store):
+def test_compacting_gathers_scattered_days_and_keeps_their_rows(spark, rules, store, capsys):
     late = [*on_days("late", NEWS, 1), click("late", "x.test", NOON + DAY)]
     store.upsert(log(spark, late, first_id=9), rules, "second")
     scattered = store.visits(january(2), january(3))
@@ -74,6 +76,12 @@ def test_compacting_gathers_scattered_days_and_keeps_their_rows(spark, rules, st
     assert rows(compacted.select("uid")) == [("deleted",), ("late",), ("moved",)]
     assert (len(scattered.inputFiles()), len(compacted.inputFiles())) == (3, 2)
 
+    unused = set(map(Path, capsys.readouterr().out.splitlines()))
+    live = store.clicks.read().inputFiles() + store.quarantine.read().inputFiles()
+    in_use = {Path(urlparse(name).path).parent for name in live}
+    assert unused == {part.parent for part in Path(store.path).rglob("part-*")} - in_use
+    assert len(unused) == 3
+
 
 @pytest.mark.parametrize("stop_at", ["/quarantine/", "/clicks/"])
 def test_an_upsert_survives_stops_and_repeats(spark, rules, store, stop_before_publishing, stop_at):
