@@ -3,6 +3,7 @@
 import bz2
 import gzip
 import random
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -120,6 +121,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared in name for name in stored.inputFiles())
 
 
+def test_a_local_session_makes_its_own_folder_if_none_is_named(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SHARED_DIR_SETTING", "habitline.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    stored = scratch.materialize(spark.range(3))
+    assert rows(stored) == [(0,), (1,), (2,)]
+    assert all(f"{tempfile.gettempdir()}/temporary-" in name for name in stored.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -2,7 +2,9 @@
 
 import gzip
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from time import monotonic
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,9 +51,10 @@ class Feed:
 
     def deliver(self, batch):
         self.files += 1
-        path = self.folder / f"{self.files}.parquet"
-        pq.write_table(table("click_log_lines", batch), path)
-        os.utime(path, (NOON + self.files, NOON + self.files))
+        hidden = self.folder / ".arriving"
+        pq.write_table(table("click_log_lines", batch), hidden)
+        os.utime(hidden, (NOON + self.files, NOON + self.files))
+        hidden.rename(self.folder / f"{self.files}.parquet")
 
     def run(self, job, *batches):
         for batch in batches:
@@ -129,6 +132,22 @@ def test_the_live_total_equals_the_batch_job(spark, feed, path, awkward_dir):
     assert_matches_sql(live, awkward_dir, with_terms("SELECT * FROM user_total"))
 
 
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, feed, path):
+    job = LiveUserTotal(spark, path)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, read_feed(spark, str(feed.folder)), "1 second")
+        try:
+            for users, uid in enumerate("ab", 1):
+                feed.deliver(log_rows([click(uid, NEWS)]))
+                deadline = monotonic() + 120
+                while rows(job.read()) != [(users,)]:
+                    assert not running.done() and monotonic() < deadline
+        finally:
+            for active in spark.streams.active:
+                active.stop()
+    running.result()
+
+
 def test_members_are_announced_once_by_the_day_that_completes_them(
     spark, feed, path, rules, stop_before_publishing
 ):
