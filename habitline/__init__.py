@@ -5,4 +5,11 @@ The central question is how many users come back to each kind of site on several
 files, ``models`` learns from the log, and ``plans`` binds all of these to a folder of tables.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
