@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from habitline.llm.joins import wrap_rows
 from habitline.llm.ordinal import fit_ordinal, sum_weights
 from habitline.llm.text import let, text_or_empty
+from habitline.operators.shaping import with_computed
 from habitline.sources.scratch import materialize_measured
 
 HASH_BUCKETS = 2**22
-STEM_LETTERS = (3, 5, 7)
+STEM_LETTERS = (5, 7)
 MAX_EXAMPLES = 50_000
-MAX_SEVERITY = 0.5
+
+# Below half a grade, because a toxic document that stays does more harm than a clean one that goes.
+MAX_SEVERITY = 0.25
 
 # Feature ``k`` below this number says that a text has fewer than ``2**k`` distinct words. It lets a
 # doubtful word count for more in a short text than in a long one, where it may be chance.
@@ -34,8 +37,8 @@ class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """The sum of the weights of a text's features."""
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``score``, the sum of the weights of its features."""
 
         @F.arrow_udf("double")
         def weigh(features: pa.Array) -> pa.Array:
@@ -44,7 +47,8 @@ class SeverityModel:
             slices = [features[start : start + 500] for start in range(0, len(features) + 1, 500)]
             return pa.array(np.concatenate([sum_weights(some, weights) for some in slices]))
 
-        return weigh(text_features(text))
+        featured = with_computed(rows, "features", text_features(text_or_empty()))
+        return featured.withColumn("score", weigh("features")).drop("text", "features")
 
     def expected_severity(self, score: Column) -> Column:
         """The mean grade, which is the sum of the chances of exceeding each threshold."""
@@ -122,7 +126,7 @@ def grade_documents(
     """
     score = F.col("score")
     severity = model.expected_severity(score)
-    return documents.select("doc_id", model.score(text_or_empty()).alias("score")).select(
+    return model.with_score(documents.select("doc_id", "text")).select(
         "doc_id",
         severity.alias("expected_severity"),
         model.median_grade(score).alias("grade"),
@@ -134,7 +138,7 @@ def drop_toxic(
     documents: DataFrame, model: SeverityModel, max_severity: float = MAX_SEVERITY
 ) -> DataFrame:
     """The rows that :func:`grade_documents` does not call toxic."""
-    scored = wrap_rows(documents, [model.score(text_or_empty()).alias("score")])
+    scored = model.with_score(wrap_rows(documents, ["text"]))
     return scored.where(model.expected_severity(F.col("score")) <= max_severity).select("row.*")
 
 
