@@ -1,7 +1,9 @@
 """Turn texts into token ids with a ``tokenizers`` file."""
 
 import json
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +15,19 @@ from habitline.llm.text import text_or_empty
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_TEXTS_PER_CALL = 256
-_WORDS_PER_CALL = 1024
+_STRINGS_PER_STEP = 256
 
 # Bytes with which no white space begins in UTF-8: those above the space, but for four lead bytes.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+# The byte-level alphabet: bytes that do not print in Latin-1 are spelled from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = {byte: byte for byte in range(256)} | dict(zip(_UNPRINTABLE, range(256, 512)))
+
+# All versions of Unicode agree on which characters below this one are letters.
+_END_OF_CYRILLIC = "\u0500"
+
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``(doc_id, ids)`` per row: the text's ids and ``end_id``, as little-endian 32-bit numbers.
@@ -38,7 +46,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
         tokenizer.encode_special_tokens = True
         for batch in batches:
             encoded = encode(tokenizer, batch["text"])
-            for doc_ids in _slices(batch["doc_id"], _TEXTS_PER_CALL):
+            for doc_ids in _slices(batch["doc_id"], _STRINGS_PER_STEP):
                 ids = pa.array([next(encoded).tobytes() + ending for _ in range(len(doc_ids))])
                 yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
 
@@ -47,36 +55,38 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
 
 
 def _is_byte_level(definition: dict) -> bool:
-    """Whether tokens spell out the text's own bytes, and a space before a word always begins one."""
+    """Whether texts reach the model only through the usual byte-level split into words."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and definition["normalizer"] is None
-        and not definition["model"].get("end_of_word_suffix")
-        and not definition["model"].get("continuing_subword_prefix")
         and all(token["special"] for token in definition["added_tokens"])
     )
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for some in _slices(texts, _TEXTS_PER_CALL):
+    for some in _slices(texts, _STRINGS_PER_STEP):
         for encoding in tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
             yield np.array(encoding.ids, TOKEN_TYPE)
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     """The same ids as ``_encode_whole``, several times faster: each distinct word is encoded once."""
-    words, first_words = _cut_before_words(texts.cast(pa.large_string()))
+    words, first_words = _cut_into_words(texts.cast(pa.large_string()))
     ids_of_word = _encode_words(tokenizer, words.dictionary)
     for first, end in zip(first_words, first_words[1:]):
         yield ids_of_word.take(words.indices[first:end]).flatten().to_numpy()
 
 
-def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with its leading space, and the number of the first word of each text."""
-    text_bounds = _offsets(texts)
+def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and the number of the first word of each text.
+
+    No token spans a cut: they lie before a space that leads a word, and between an ASCII letter and
+    any other ASCII character.
+    """
+    text_bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     data = texts.buffers()[2] or pa.py_buffer(b"")
     content = np.frombuffer(data, np.uint8)[: text_bounds[-1]]
     is_cut = np.append(content == 0x20, True)
@@ -84,29 +94,25 @@ def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, n
     is_cut[spaces] = _BEGINS_WORD[content[1:][spaces]]
     is_cut[text_bounds - 1] = False
     is_cut[text_bounds] = True
+    is_letter = (content | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
     return words.dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.LargeStringArray) -> pa.LargeListArray:
-    """The ids of each word. A token has one character per byte, which shows where words end."""
-    parts = [np.empty(0, TOKEN_TYPE)]
-    for some in _slices(words, _WORDS_PER_CALL):
-        (encoding,) = tokenizer.encode_batch_fast(
-            [some.to_pylist()], is_pretokenized=True, add_special_tokens=False
-        )
-        parts.append(np.array(encoding.ids, TOKEN_TYPE))
-    ids = np.concatenate(parts)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    bounds = np.searchsorted(np.cumsum(token_bytes[ids]), _offsets(words), side="right")
-    return pa.LargeListArray.from_arrays(bounds, ids)
-
-
-def _offsets(strings: pa.LargeStringArray) -> np.ndarray:
-    return np.frombuffer(strings.buffers()[1], np.int64, len(strings) + 1, 8 * strings.offset)
+    """The ids of each word. One of plain letters skips the splitter, which is the slowest step."""
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    ids, bounds = array("I"), array("q", [0])
+    for word in chain.from_iterable(some.to_pylist() for some in _slices(words, _STRINGS_PER_STEP)):
+        if word.removeprefix(" ").isalpha() and max(word) < _END_OF_CYRILLIC:
+            parts = [word.encode().decode("latin-1").translate(_SPELLING)]
+        else:
+            parts = [part for part, _ in split(word)]
+        ids.extend([token.id for part in parts for token in merge(part)])
+        bounds.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(ids, TOKEN_TYPE))
 
 
 def _slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
