@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from habitline.functions.times import UTC
-from habitline.jobs.text_reports import run_merged_summary, write_members
+from habitline.jobs.text_reports import write_members, write_merged_summary
 from habitline.operators.activity import MIN_DAYS, count_users
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import to_clicks, to_visits
 from habitline.sources import files
-from habitline.sources.reports import write_report
+from habitline.sources.reports import read_report_lines, write_report
 
 
 class ChainFolders(NamedTuple):
@@ -48,7 +48,7 @@ def run_chain(
     summary = _stage(
         spark,
         f"{work_dir}/summary",
-        lambda path: run_merged_summary(spark, [members, total], path, num_files=1),
+        lambda path: write_merged_summary(read_report_lines(spark, members, total), path, 1),
     )
     return ChainFolders(members, total, summary)
 

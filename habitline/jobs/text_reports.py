@@ -14,6 +14,7 @@ from habitline.functions.times import UTC
 from habitline.operators.activity import MIN_DAYS, active_days, habitual_users, is_member
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import OK, check_lines, parse_lines, to_visits
+from habitline.operators.quality import rejected_lines
 from habitline.operators.rules import rule_problems
 from habitline.operators.summary import summary_ledger
 from habitline.sources import files
@@ -29,10 +30,11 @@ TOTAL_REPORT_KEY = "1"
 
 def load_rule_file(spark: SparkSession, path: str) -> RuleBook:
     """Read a rule file, and log each malformed line and each repeated exact host."""
-    rule_lines = read_rule_file(spark, path)
-    for rule_no, line, problem in rule_problems(rule_lines).orderBy("rule_no").toLocalIterator():
-        logger.warning("%s, line %d: %s: %r", path, rule_no, problem, line)
-    return RuleBook.from_lines(rule_lines)
+    with cached(read_rule_file(spark, path)) as rule_lines:
+        problems = rule_problems(rule_lines).coalesce(1).sortWithinPartitions("rule_no")
+        for rule_no, line, problem in problems.toLocalIterator():
+            logger.warning("%s, line %d: %s: %r", path, rule_no, problem, line)
+        return RuleBook.from_lines(rule_lines)
 
 
 def run_habitual_audience(
@@ -45,11 +47,18 @@ def run_habitual_audience(
     min_days: int = MIN_DAYS,
     time_zone: str = UTC,
     name_contains: str | None = None,
+    rejects: str | None = None,
 ) -> dict[str, int]:
-    """Write ``category<TAB>users`` lines. Returns the number of skipped lines by reason."""
+    """Write ``category<TAB>users`` lines. Returns the number of skipped lines by reason.
+
+    Given a ``rejects`` folder, a second pass stores the faulty lines there, trimmed, as Parquet
+    with the columns ``file_path``, ``status`` and ``line``.
+    """
     files.require_absent(spark, output)
     lines = scan_logs(spark, inputs, name_contains)
     checked = check_lines(lines, load_rule_file(spark, rule_file), time_zone)
+    if rejects:
+        rejected_lines(checked).write.parquet(rejects)
     is_visit = F.col("status") == OK
     # Skipped lines lose their uid, so that they fold into one row per reason before the shuffle.
     checked = checked.withColumn("uid", F.when(is_visit, F.col("uid")))
@@ -97,7 +106,12 @@ def run_merged_summary(
 ) -> dict[str, int]:
     """Write the merged summary. Returns the number of one-field lines that were no integers."""
     files.require_absent(spark, output)
-    ledger = summary_ledger(scan_logs(spark, inputs, name_contains))
+    return write_merged_summary(scan_logs(spark, inputs, name_contains), output, num_files)
+
+
+def write_merged_summary(lines: DataFrame, output: str, num_files: int) -> dict[str, int]:
+    """Like :func:`run_merged_summary`, for lines that are already read."""
+    ledger = summary_ledger(lines)
     with cached(ledger):
         bad_totals = ledger.agg(F.sum("bad_totals")).first()[0]
         summary = ledger.where("category IS NOT NULL").select("category", "users")

@@ -3,16 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitline.functions.text import BLANKS
 from habitline.functions.urls import has_host
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import check_lines, parse_lines, to_dated_clicks, with_epoch
 
+# The statuses of damaged lines. A host without a rule, or a time left empty, is no damage.
+FAULTS = ("short_line", "bad_url", "bad_ts")
+
 
 def reject_report(lines: DataFrame, rules: RuleBook) -> DataFrame:
     """The number of ``lines`` with each ``status``. They add up to the input."""
     return check_lines(lines, rules).groupBy("status").agg(F.count("*").alias("lines"))
 
 
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """``(file_path, status, line)`` of every faulty row of ``check_lines``, the line trimmed."""
+    trimmed = F.btrim(F.coalesce("line", F.lit("")), F.lit(BLANKS))
+    faulty = checked.where(F.col("status").isin(*FAULTS))
+    return faulty.select("file_path", "status", trimmed.alias("line"))
+
+
 def file_counts(lines: DataFrame) -> DataFrame:
     """The ``lines`` and ``clicks`` of every ``file_path``."""
     return (

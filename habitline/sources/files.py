@@ -2,16 +2,23 @@
 
 import re
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list:
+    file_system, location = _locate(spark, f"{escape_pattern(folder)}/{pattern}")
+    return list(file_system.globStatus(location) or [])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -24,10 +31,21 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, in order."""
-    file_system, location = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern of one or more levels, relative and in order."""
+    levels = pattern.count("/") + 1
+    found = [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+    return ["/".join(path.split("/")[-levels:]) for path in found]
+
+
+def part_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each data file that Spark wrote into a folder."""
+    return [status.getLen() for status in _matches(spark, folder, "part-*")]
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The paths of the files that a source has listed."""
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
@@ -48,6 +66,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file."""
     file_system, location = _locate(spark, path)
@@ -72,6 +97,19 @@ def publish_note(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has made."""
+    file_system, location = _locate(spark, path)
+    if not file_system.delete(location, True):
+        raise OSError(f"could not remove {path}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent`` that is removed when the application ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"

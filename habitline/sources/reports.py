@@ -1,6 +1,8 @@
 """Report folders: headerless, unquoted, tab-separated text in a chosen number of sorted files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from codecs import BOM_UTF8
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,10 +32,35 @@ def write_report(rows: DataFrame, path: str, num_files: int = 1, key: str | None
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report folder back into the columns of ``schema``, given in DDL."""
     columns = StructType.fromDDL(schema)
-    lines = spark.read.text(files.escape_pattern(path))
-    return lines.select(F.split("value", "\t").alias("fields")).select(
+    lines = read_report_lines(spark, path)
+    return lines.select(F.split("line", "\t").alias("fields")).select(
         [
             F.get("fields", position).cast(column.dataType).alias(column.name)
             for position, column in enumerate(columns)
         ]
     )
+
+
+def read_report_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every ``line`` of some report folders, exactly as written.
+
+    Spark takes a U+FEFF at the start of a file for a byte order mark and drops it. In a report it
+    belongs to the first key, so it is put back.
+    """
+    text = spark.read.text([files.escape_pattern(path) for path in paths])
+    marked = [
+        path.rpartition("/")[2]
+        for path in files.input_paths(text)
+        if files.first_bytes(spark, path, len(BOM_UTF8)) == BOM_UTF8
+    ]
+    if not marked:
+        return text.select(F.col("value").alias("line"))
+    name = F.col("_metadata.file_name")
+    in_first_split = name.isin(marked) & (F.col("_metadata.file_block_start") == 0)
+    is_first = F.row_number().over(Window.partitionBy("name").orderBy("serial")) == 1
+    restored = (
+        text.where(in_first_split)
+        .select("value", name.alias("name"), F.monotonically_increasing_id().alias("serial"))
+        .select(F.concat(F.when(is_first, BOM_UTF8.decode()).otherwise(""), "value").alias("line"))
+    )
+    return restored.union(text.where(~in_first_split))

@@ -1,19 +1,17 @@
 """Log, summary and rule files as tables of lines."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitline.functions.times import utc_clock_of
-from habitline.sources.files import escape_pattern
+from habitline.sources import bzip2
+from habitline.sources.files import escape_pattern, input_paths
 
-# The bzip2 format: "BZh", a block size, then a block marker or the end-of-stream marker, in hex.
-_BZIP2_START = "^425A683[1-9](314159265359|177245385090)$"
-_BZIP2_END_MARKER = 0x177245385090
-_MAX_INSPECTED_BYTES = 256 * 2**20
+_LOG_ROW_SCHEMA = "file_path STRING, arrived_at TIMESTAMP_NTZ, line STRING"
+_STRICT = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 
 def scan_logs(
@@ -21,21 +19,35 @@ def scan_logs(
 ) -> DataFrame:
     """Read files, folders and name patterns as ``(file_path, arrived_at, line)``.
 
-    Folders are read at any depth. Names that start with ``_`` or ``.`` are skipped, and so are
-    names without ``name_contains`` if it is given. Archives are unpacked by their extension, and
-    bytes that are not UTF-8 become U+FFFD. A missing path or a broken archive fails the job.
+    Folders are read at any depth. Files and inner folders whose name starts with ``_`` or ``.`` are
+    skipped, and so are uploads in progress and, if it is given, names without ``name_contains``.
+    Archives are unpacked by their extension, and bytes that are not UTF-8 become U+FFFD. A missing
+    path or a broken archive fails the job.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("at least one input path is needed")
-    wanted = name_contains or ""
-    archives = _visible(_load(spark, paths, "binaryFile", "*.bz2"))
-    _require_whole_bzip2(archives.where(_decode_uri(F.col("_metadata.file_name")).contains(wanted)))
-    return as_log_rows(_load(spark, paths, "text", f"*{escape_pattern(wanted)}*"))
-
-
-def as_log_rows(text_files: DataFrame) -> DataFrame:
-    """``(file_path, arrived_at, line)`` from Spark's text source, as a batch or as a stream."""
+    pattern = f"*{escape_pattern(name_contains or '')}*"
+    text_files = spark.read.options(**_STRICT).text(paths, pathGlobFilter=pattern)
+    archives = [escape_pattern(path) for path in input_paths(text_files) if path.endswith(".bz2")]
+    if archives:
+        raw = _visible(spark.read.options(**_STRICT, **bzip2.RAW_OPTIONS).text(archives))
+        try:
+            bzip2.require_whole(raw, _LOG_ROW_SCHEMA).collect()
+        except PythonException as failure:
+            raise OSError(str(failure).strip().splitlines()[-1]) from failure
+    return _as_log_rows(text_files)
+
+
+def stream_logs(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`scan_logs`, as a stream. A broken archive fails the batch that finds it."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    lines = _as_log_rows(spark.readStream.options(**_STRICT, **limit).text(path))
+    raw = _visible(spark.readStream.options(**_STRICT, **bzip2.RAW_OPTIONS).text(path))
+    return lines.union(bzip2.require_whole(raw, _LOG_ROW_SCHEMA))
+
+
+def _as_log_rows(text_files: DataFrame) -> DataFrame:
     return _visible(text_files).select(
         _decode_uri(F.col("_metadata.file_path")).alias("file_path"),
         utc_clock_of(F.col("_metadata.file_modification_time")).alias("arrived_at"),
@@ -56,17 +68,6 @@ def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("position + 1L AS rule_no", "line")
 
 
-def _load(spark: SparkSession, paths: list[str], file_format: str, name_pattern: str) -> DataFrame:
-    return spark.read.load(
-        paths,
-        file_format,
-        pathGlobFilter=name_pattern,
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=False,
-        ignoreMissingFiles=False,
-    )
-
-
 def _visible(files: DataFrame) -> DataFrame:
     # Spark hides most such names itself, but not those that look like a partition, as in "_a=b".
     return files.where(~F.col("_metadata.file_name").startswith("_"))
@@ -74,24 +75,3 @@ def _visible(files: DataFrame) -> DataFrame:
 
 def _decode_uri(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _require_whole_bzip2(archives: DataFrame) -> None:
-    """Fail on bzip2 files with a damaged start or end.
-
-    Spark's reader verifies every block that it finds, but takes a file in which it finds none for
-    an empty one. Archives too large to hold in a row rely on the block checksums alone.
-    """
-    inspected = archives.where(F.col("length").between(1, _MAX_INSPECTED_BYTES))
-    if inspected.isEmpty():
-        return
-    starts_well = F.hex(F.substring("content", 1, 10)).rlike(_BZIP2_START)
-    # A 32-bit checksum and up to 7 bits of padding follow the 48-bit end marker.
-    tail = F.conv(F.hex(F.substring("content", -11, 7)), 16, 10).try_cast("long")
-    ends_well = reduce(
-        or_,
-        (F.shiftright(tail, pad).bitwiseAND(2**48 - 1) == _BZIP2_END_MARKER for pad in range(8)),
-    )
-    broken = inspected.where(~(starts_well & ends_well)).agg(F.min("path")).first()[0]
-    if broken:
-        raise OSError(f"broken bzip2 archive: {broken}")

@@ -1,5 +1,6 @@
 """Small logs and rule files. Users, hosts, logins and damaged lines are made up for the tests."""
 
+import bz2
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -116,6 +117,21 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def damaged_archives() -> dict[str, bytes]:
+    """bzip2 files from which a lenient reader returns some of the lines, or none, and no error."""
+    packed = bz2.compress(random.Random(0).randbytes(150_000).hex("\n", 20).encode(), 1)
+    bits = f"{int.from_bytes(packed, 'big'):0{8 * len(packed)}b}"
+    second_block = bits.index(f"{0x314159265359:048b}", 100) // 8 + 1
+    flipped = bytes([packed[second_block] ^ 0xFF])
+    return {
+        "middle marker": packed[:second_block] + flipped + packed[second_block + 1 :],
+        "appended archive": packed + bz2.compress(b"lost\n")[6:] + packed,
+        "cut at a block": packed[:second_block],
+        "stray end": packed + b"\n",
+        "no archive": b"plain text\n",
+    }
+
+
 def awkward_tables(seed: int = 1, lines: int = 3000) -> dict[str, list[tuple]]:
     """Tables crowded with edge cases: ties, exact limits, midnights, far years and a hot user."""
     chance = random.Random(seed)

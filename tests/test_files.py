@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from habitline.sources import scratch
 from habitline.sources.reports import read_report, write_report
 from habitline.sources.text import read_rule_file, scan_logs
+from tests.builders import damaged_archives
 from tests.comparing import report_files, rows
 
 PAYLOAD = random.Random(0).randbytes(3000).hex("\n", 20).encode()
@@ -76,6 +77,18 @@ def test_a_broken_archive_fails(spark, configure, tmp_path, name, pack, damage):
         scan_logs(spark, folder).collect()
 
 
+@pytest.mark.parametrize("damage", damaged_archives())
+def test_damage_anywhere_in_a_bzip2_file_fails(spark, tmp_path, damage):
+    folder = write_files(tmp_path, {"a b+[1]/log.bz2": damaged_archives()[damage]})
+    with pytest.raises(OSError, match="broken bzip2 archive"):
+        scan_logs(spark, folder)
+
+
+def test_a_bzip2_file_that_unpacks_in_many_steps_is_accepted(spark, tmp_path):
+    packed = bz2.compress((b"a" * 999 + b"\n") * 5000) + bz2.compress(PAYLOAD)
+    assert scan_logs(spark, write_files(tmp_path, {"log.bz2": packed})).count() == 5150
+
+
 def test_rule_lines_are_numbered_as_an_editor_would(spark, tmp_path):
     folder = write_files(tmp_path, {"ended": b"a\r\n\nb\rc\t\n", "open": b"\na", "empty": b""})
     ended = read_rule_file(spark, f"{folder}/ended")
@@ -109,6 +122,15 @@ def test_a_key_stays_in_one_of_at_most_so_many_sorted_files(spark, tmp_path):
     assert (sum(map(len, uids)), sum(len(set(part)) for part in uids)) == (200, 40)
 
 
+@pytest.mark.parametrize("num_files", [1, 4])
+def test_a_key_that_starts_like_a_byte_order_mark_is_read_back(spark, configure, tmp_path, num_files):
+    members = spark.range(40).selectExpr("'\ufeffnews' AS category", "string(id) AS uid")
+    write_report(members, str(tmp_path / "out"), num_files, key="uid")
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    found = read_report(spark, str(tmp_path / "out"), "category STRING, uid STRING")
+    assert rows(found) == rows(members)
+
+
 def test_a_report_never_replaces_a_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_report(spark.range(1), str(tmp_path))
