@@ -5,6 +5,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from habitline.functions.times import UTC
 from habitline.jobs import text_reports
 from habitline.jobs.chain import run_chain
 from habitline.jobs.click_store import ClickStore
+from habitline.jobs.erasure import UserStores
 from habitline.jobs.incremental import ActivityStore, UserRegistry
 from habitline.jobs.tabulate import write_data_folder
 from habitline.jobs.text_reports import load_rule_file
@@ -22,6 +24,7 @@ from habitline.operators.clicks import to_clicks, to_visits
 from habitline.sources import files
 from habitline.sources.tables import LOG_SCHEMA
 from habitline.sources.text import read_rule_file, scan_logs
+from habitline.sources.upkeep import TARGET_FILE_BYTES
 from habitline.streaming.audience import LiveAudience, LiveUserTotal, MemberFeed
 from habitline.streaming.base import read_feed, read_text_feed
 from habitline.streaming.ingest import ClickDedupe, ClickIngest
@@ -77,16 +80,19 @@ def build_parser() -> ArgumentParser:
         for add_arguments in argument_groups:
             add_arguments(subparser)
 
-    command("habitual-audience", _habitual_audience, _text_inputs, _report, _rules, _membership)
+    member_report = (_text_inputs, _report, _rules, _membership)
+    command("habitual-audience", _habitual_audience, *member_report, _rejects)
     command("total-users", _total_users, _text_inputs, _report)
     command("merged-summary", _merged_summary, _text_inputs, _report)
-    command("habitual-users", _habitual_users, _text_inputs, _report, _rules, _membership)
-    command("chain", _chain, _text_inputs, _report, _rules, _membership)
+    command("habitual-users", _habitual_users, *member_report)
+    command("chain", _chain, *member_report)
     command("tabulate", _tabulate, _text_inputs, _output, _rules)
     command("ingest", _ingest, _table_inputs, _store, _name, _rules)
     command("upsert", _upsert, _table_inputs, _store, _name, _rules)
     command("backfill", _backfill, _store, _name, _rules)
-    command("compact", _compact, _store)
+    command("compact", _compact, _store, _file_size)
+    command("expire", _expire, _store, _cutoff)
+    command("erase", _erase, _store, _requests)
     command("merge-activity", _merge_activity, _text_inputs, _store, _name, _rules, _membership)
     command("merge-users", _merge_users, _text_inputs, _store, _name)
     command("stream", _stream, _stream_jobs)
@@ -96,7 +102,8 @@ def build_parser() -> ArgumentParser:
 
 def _habitual_audience(spark: SparkSession, args: Namespace) -> None:
     """Count each category's users who visited it on several days."""
-    text_reports.run_habitual_audience(spark, **_report_options(args), **_member_options(args))
+    options = _report_options(args) | _member_options(args)
+    text_reports.run_habitual_audience(spark, **options, rejects=args.rejects)
 
 
 def _total_users(spark: SparkSession, args: Namespace) -> None:
@@ -148,9 +155,26 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a click store's small files, and print the folders that are no longer in use."""
-    store = ClickStore(spark, args.store)
-    store.clicks.compact_days()
-    for folder in store.clicks.unused_folders() + store.quarantine.unused_folders():
+    for folder in ClickStore(spark, args.store).compact(args.file_bytes):
+        print(folder)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Reduce old clicks to a history, and print the folders that still hold them."""
+    for folder in ClickStore(spark, args.store).expire(args.before):
+        print(folder)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the stores, and print the old folders that may still hold them."""
+    stores = UserStores(
+        ClickStore(spark, args.store),
+        args.activity and ActivityStore(spark, args.activity),
+        args.users and UserRegistry(spark, args.users),
+    )
+    erased = stores.erase(scan_logs(spark, args.requests).selectExpr("line AS uid"))
+    logging.getLogger(__name__).warning("erased rows: %s", erased)
+    for folder in stores.remove_replaced():
         print(folder)
 
 
@@ -181,9 +205,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of tables and write its result as Parquet."""
+    """Run a ready-made query on a folder of tables, and print where its outputs are."""
     files.require_absent(spark, args.output)
-    args.query(spark, args.data_dir).write.parquet(args.output)
+    stores_more = "output_dir" in inspect.signature(args.query).parameters
+    options = {"output_dir": f"{args.output}/stored"} if stores_more else {}
+    args.query(spark, args.data_dir, **options).write.parquet(f"{args.output}/result")
+    print(f"{args.output}/result", *options.values(), sep="\n")
 
 
 def _report_options(args: Namespace) -> dict:
@@ -229,6 +256,24 @@ def _membership(parser: ArgumentParser) -> None:
     parser.add_argument("--time-zone", default=UTC, help="where days begin; default: %(default)s")
 
 
+def _rejects(parser: ArgumentParser) -> None:
+    parser.add_argument("--rejects", help="a folder to create for the faulty lines")
+
+
+def _file_size(parser: ArgumentParser) -> None:
+    parser.add_argument("--file-bytes", type=_positive, default=TARGET_FILE_BYTES, help="to aim at")
+
+
+def _cutoff(parser: ArgumentParser) -> None:
+    parser.add_argument("--before", type=date.fromisoformat, required=True, help="first day to keep")
+
+
+def _requests(parser: ArgumentParser) -> None:
+    parser.add_argument("--requests", required=True, help="text with one uid per line")
+    parser.add_argument("--activity", help="the folder of the stored activity")
+    parser.add_argument("--users", help="the folder of the stored table of users")
+
+
 def _stream_jobs(parser: ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in STREAMS.items():

@@ -1,10 +1,12 @@
 """The parsed and classified click history, stored by day, with a quarantine beside it."""
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitline.operators.activity import MIN_DAYS, is_member
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import (
     filter_classified,
@@ -13,7 +15,8 @@ from habitline.operators.clicks import (
     with_epoch,
 )
 from habitline.sources.scratch import materialize
-from habitline.sources.stored_table import StoredTable, distinct_days
+from habitline.sources.stored_table import StoredTable, day_of, distinct_days
+from habitline.sources.upkeep import TARGET_FILE_BYTES, compact
 
 CLICK_SCHEMA = (
     "line_id BIGINT, uid STRING, url STRING, referrer STRING, title STRING, epoch_s BIGINT, "
@@ -21,6 +24,7 @@ CLICK_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "line_id BIGINT, file_path STRING, line STRING, reason STRING"
 CHANGE_SCHEMA = "line_id BIGINT, day DATE, host STRING, old_category STRING, new_category STRING"
+HISTORY_SCHEMA = "uid STRING, category STRING, day DATE, clicks BIGINT"
 
 
 class ClickStore:
@@ -33,8 +37,8 @@ class ClickStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.clicks = StoredTable(spark, f"{path}/clicks", CLICK_SCHEMA, day_column="day")
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+        self.clicks = StoredTable(spark, f"{path}/clicks", CLICK_SCHEMA, "day", key="line_id")
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, key="line_id")
 
     def visits(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The stored visits of a span of UTC days, ready for any operator without more parsing."""
@@ -46,24 +50,24 @@ class ClickStore:
         self.quarantine.replace(_unusable(lines).hint("rebalance"))
         self.clicks.replace(_usable(lines, rules, origin))
 
+    def ingest_deliveries(self, lines: DataFrame, rules: RuleBook) -> None:
+        """Like :meth:`ingest`, but each date of ``arrived_at`` is a delivery with its own files."""
+        arrival = F.coalesce(F.col("arrived_at").cast("date").cast("string"), F.lit("unknown"))
+        self.quarantine.replace(_unusable(lines).hint("rebalance"))
+        self.clicks.publish(self.clicks.write(_usable(lines, rules, arrival), apart="origin"), [])
+
     def upsert(self, delivery: DataFrame, rules: RuleBook, origin: str) -> None:
         """Merge a delivery: each ``line_id`` in it takes the place of what is stored under it.
 
-        A line that is no longer a dated click thus deletes the click. Only the days that hold a
-        resent id are rewritten; other days just gain files.
+        A line that is no longer a dated click thus deletes the click. Of the history only the ids
+        are read, and only the delivery and the list of rows that it supersedes are written.
         """
-        stored = self.clicks.read()
+        if not self.clicks.exists():
+            raise FileNotFoundError(f"there is no click store at {self.path}")
         delivery = materialize(delivery.dropDuplicates(["line_id"]))
         ids = delivery.select("line_id")
-
-        still_unusable = self.quarantine.read().join(ids, "line_id", "left_anti")
-        self.quarantine.replace(still_unusable.unionByName(_unusable(delivery)).hint("rebalance"))
-
-        resent = materialize(stored.select("line_id", "day").join(ids, "line_id", "left_semi"))
-        stale_days = distinct_days(resent)
-        kept = self.clicks.read(stale_days).join(resent, "line_id", "left_anti")
-        delivered = _usable(delivery, rules, origin).select(kept.columns)
-        self.clicks.replace_days(stale_days, kept.union(delivered))
+        self.quarantine.upsert(_unusable(delivery).hint("rebalance"), ids)
+        self.clicks.upsert(_usable(delivery, rules, origin), ids)
 
     def backfill(self, rules: RuleBook, edition: str) -> DataFrame:
         """Restate all categories under a new edition of the rules; return the clicks that changed.
@@ -82,8 +86,58 @@ class ClickStore:
         self.clicks.replace_days(days, restated, regroup=False)
         return changes
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge small files and drop superseded rows. Returns what ``remove_replaced`` leaves."""
+        for table in (self.clicks, self.quarantine):
+            compact(table, target_bytes)
+        return self.clicks.remove_replaced() + self.quarantine.remove_replaced()
+
+    def expire(self, cutoff: date) -> list[str]:
+        """Reduce the clicks before a day to a history. Returns what ``remove_replaced`` leaves.
 
-def _usable(lines: DataFrame, rules: RuleBook, origin: str) -> DataFrame:
+        Each expiry writes a numbered part of the history. The part counts from the moment that the
+        click table notes its number, in the same version that drops the clicks.
+        """
+        version, days = self.clicks.version(), {day for day in self.clicks.days() if day < cutoff}
+        if days:
+            expired = self.clicks.read(days).groupBy("uid", "category", "day")
+            part = self._history_table(version.batch_id + 1)
+            part.replace(expired.agg(F.count("*").alias("clicks")))
+            kept = [name for name in version.folders if day_of(name) not in days]
+            self.clicks.publish(kept, batch_id=version.batch_id + 1)
+        return self.clicks.remove_replaced()
+
+    def history_tables(self) -> list[StoredTable]:
+        """The parts of the history, one per expiry."""
+        return list(map(self._history_table, range(self.clicks.version().batch_id + 1)))
+
+    def history(self) -> DataFrame:
+        """The number of expired ``clicks`` of each ``uid``, ``category`` and ``day``."""
+        parts = [table.read() for table in self.history_tables()]
+        whole = reduce(DataFrame.union, parts, self.spark.read.schema(HISTORY_SCHEMA).parquet())
+        return whole.groupBy("uid", "category", "day").agg(F.sum("clicks").alias("clicks"))
+
+    def totals(self, min_days: int = MIN_DAYS) -> DataFrame:
+        """Per category, its expired and kept clicks, and its habitual ``users`` over both."""
+        names = ["history_rows", "expired_clicks", "kept_clicks"]
+        sums = [F.sum(name).alias(name) for name in names]
+        return (
+            self.history()
+            .selectExpr("category", "uid", "day", "1", "clicks", "0")
+            .union(self.clicks.read().selectExpr("category", "uid", "day", "0", "0", "1"))
+            .toDF("category", "uid", "day", *names)
+            .groupBy("category", "uid")
+            .agg(*sums, F.count_distinct("day").alias("active_days"))
+            .groupBy("category")
+            .agg(*sums, F.count_if(is_member(min_days)).alias("users"))
+            .withColumn("users", F.when(F.col("category").isNotNull(), F.col("users")))
+        )
+
+    def _history_table(self, number: int) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/history/{number}", HISTORY_SCHEMA)
+
+
+def _usable(lines: DataFrame, rules: RuleBook, origin: Column | str) -> DataFrame:
     return to_categorized_clicks(lines, rules).withColumn("origin", F.lit(origin))
 
 

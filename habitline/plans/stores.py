@@ -1,13 +1,21 @@
 """Stored tables that are loaded from the log and then kept up to date."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitline.jobs.click_store import ClickStore
+from habitline.jobs.erasure import UserStores
 from habitline.jobs.incremental import ActivityStore, UserRegistry
 from habitline.operators.clicks import to_clicks, to_visits
 from habitline.plans import inputs
 from habitline.plans.terms import with_terms
 from habitline.sources.scratch import new_path
+from habitline.sources.upkeep import TARGET_FILE_BYTES, files_per_day
+
+logger = logging.getLogger(__name__)
 
 
 def ingest_click_table(
@@ -96,3 +104,84 @@ USER_REGISTRY_UPSERT_SQL = with_terms("""
              WHEN bool_and(source = 'log') THEN 'absent' ELSE 'returning' END AS state
     FROM all_clicks GROUP BY uid
 """)
+
+
+def compact_click_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Store the clicks delivery by delivery, merge the small files, and count each day's files."""
+    store = ClickStore(spark, output_dir or new_path(spark, "clicks"))
+    if not store.clicks.exists():
+        store.ingest_deliveries(inputs.log(spark, data_dir), inputs.rules(spark, data_dir))
+    before = files_per_day(store.clicks)
+    _log_leftovers(store.compact(target_bytes))
+    counts = [(day, before[day], after) for day, after in files_per_day(store.clicks).items()]
+    days = spark.createDataFrame(counts, "day DATE, files_before INT, files_after INT")
+    clicks = store.clicks.read().drop("origin")
+    return clicks.join(F.broadcast(days), "day").select(*clicks.columns, *days.columns[1:])
+
+
+def expire_click_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2024, 4, 1),
+) -> DataFrame:
+    """Load the click table, reduce its old clicks to a history, and count across both."""
+    store = ClickStore(spark, output_dir or new_path(spark, "clicks"))
+    if not store.clicks.exists():
+        store.ingest(inputs.log(spark, data_dir), inputs.rules(spark, data_dir), origin="log")
+    _log_leftovers(store.expire(cutoff))
+    return store.totals()
+
+
+EXPIRE_CLICK_HISTORY_SQL = with_terms("""
+    SELECT category, count(DISTINCT (uid, day)) FILTER (day < '2024-04-01') AS history_rows,
+        count(*) FILTER (day < '2024-04-01') AS expired_clicks,
+        count(*) FILTER (day >= '2024-04-01') AS kept_clicks,
+        CASE WHEN category IS NOT NULL THEN coalesce(max(users), 0) END AS users
+    FROM dated LEFT JOIN audience USING (category) GROUP BY category
+""")
+
+
+def erase_users(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Fill the stores, erase some users, by default one in sixteen, and list who is left."""
+    path = output_dir or new_path(spark, "stores")
+    clicks = ClickStore(spark, f"{path}/clicks")
+    activity = ActivityStore(spark, f"{path}/activity")
+    registry = UserRegistry(spark, f"{path}/users")
+    if not registry.table.exists():
+        clicks.ingest(inputs.log(spark, data_dir), inputs.rules(spark, data_dir), origin="log")
+        activity.merge(clicks.visits(), delivery="log")
+        registry.merge(inputs.clicks(spark, data_dir), delivery="log")
+    if requests is None:
+        requests = registry.users().where(F.md5("uid").startswith("0"))
+    stores = UserStores(clicks, activity, registry)
+    logger.warning("erased rows: %s", stores.erase(requests))
+    _log_leftovers(stores.remove_replaced())
+    return stores.inventory()
+
+
+ERASE_USERS_SQL = with_terms("""
+    SELECT store, uid, count(*) AS n_rows
+    FROM (
+        SELECT 'clicks' AS store, uid FROM dated
+        UNION ALL SELECT 'quarantine', uid FROM parsed ANTI JOIN dated USING (line_id)
+        UNION ALL SELECT 'activity', uid FROM visit_days
+        UNION ALL SELECT DISTINCT 'users', uid FROM clicks
+    )
+    WHERE uid NOT IN (SELECT uid FROM clicks WHERE md5(uid) LIKE '0%') GROUP BY ALL
+""")
+
+
+def _log_leftovers(folders: list[str]) -> None:
+    for folder in folders:
+        logger.warning("an earlier run left replaced rows here, to be removed by hand: %s", folder)

@@ -2,67 +2,110 @@
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from habitline.sources import files
+from habitline.sources.scratch import cached
+
+# The changes that this process wrote. No other data is ever removed.
+_OWN_CHANGES: set[str] = set()
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """The ``folders`` of rows in force, and the folders that list their ``superseded`` rows."""
+
     number: int = 0
     batch_id: int = -1
     folders: list[str] = field(default_factory=list)
+    superseded: list[str] = field(default_factory=list)
 
 
 class StoredTable:
-    """A Parquet table with one writer, optionally stored by a date column.
+    """A Parquet table with one writer, optionally stored by a date column and updated by a key.
 
     Every change writes new files under ``data/`` and then a small file under ``versions/`` that
     lists the folders now in force. A job that stops in between leaves the table as it was, and a
-    job may read the table while it writes the next version. Nothing is overwritten or deleted.
+    job may read the table while it writes the next version. Nothing is overwritten.
 
     Streams pass their ``batch_id``; a batch that the table already holds is ignored on replay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str | None = None,
+        key: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.day_column = day_column
+        self.key = key
+        self._known = Version()
+
+    def version(self) -> Version:
+        """The latest version. Only the first call lists them all."""
+        if self._known.number == 0:
+            name = files.last_name(self.spark, f"{self.path}/versions", "*.json")
+            following = int(name.removesuffix(".json")) if name else 1
+        else:
+            following = self._known.number + 1
+        while files.exists(self.spark, note := self._version_path(following)):
+            self._known = Version(**json.loads(files.read_note(self.spark, note)))
+            following += 1
+        return self._known
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._latest().number > 0
+        return self.version().number > 0
 
     def days(self) -> set[date]:
-        """The days that have rows, in a table stored by day."""
-        return {_day_of(folder) for folder in self._latest().folders}
+        """The days that have files, in a table stored by day."""
+        return set(map(day_of, self.version().folders))
 
     def read(self, days: Collection[date] | None = None, missing_ok: bool = False) -> DataFrame:
         """The rows as they are now, unaffected by later changes. ``days`` opens only those days."""
-        version = self._latest()
+        version = self.version()
         if version.number == 0 and not missing_ok:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        folders = [name for name in version.folders if days is None or _day_of(name) in days]
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/data")
-        paths = [files.escape_pattern(f"{self.path}/data/{name}") for name in folders]
-        return reader.parquet(*paths).select(self.schema.names)
+        folders = [name for name in version.folders if days is None or day_of(name) in days]
+        return self.scan(folders, version.superseded).drop("folder")
+
+    def scan(self, folders: Collection[str], superseded: Collection[str] = ()) -> DataFrame:
+        """The rows of some folders, each with its ``folder``, less those that some lists name."""
+        if not folders:
+            return self.spark.read.schema(self.schema).parquet().withColumn("folder", F.lit(""))
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._levels()]
+        rows = reader.parquet(*self._paths(folders)).select(
+            *self.schema.names, F.concat_ws("/", *levels).alias("folder")
+        )
+        if superseded:
+            return rows.join(self.listed(superseded), [self.key, "folder"], "anti").select(rows.columns)
+        return rows
+
+    def listed(self, superseded: Collection[str]) -> DataFrame:
+        """The key and ``folder`` of the rows in some lists of superseded rows."""
+        schema = StructType([self.schema[self.key]]).add("folder", "string")
+        return self.spark.read.schema(schema).parquet(*self._paths(superseded))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, batch_id, keeps=lambda folder: False)
+        if self._is_new(batch_id):
+            self.publish(self.write(rows), superseded=[], batch_id=batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._publish(rows, batch_id, keeps=lambda folder: True)
+        self.replace_days((), rows, batch_id)
 
     def replace_days(
         self,
@@ -71,65 +114,80 @@ class StoredTable:
         batch_id: int | None = None,
         regroup: bool = True,
     ) -> None:
-        """Drop the stored rows of ``days`` and add ``rows``, which may be of any day.
+        """Drop the stored rows of ``days`` and add ``rows``, which may be of any day."""
+        if self._is_new(batch_id):
+            kept = [name for name in self.version().folders if day_of(name) not in days]
+            self.publish(kept + self.write(rows, regroup), batch_id=batch_id)
 
-        Rows that come straight from the table need no shuffle to ``regroup`` them by day.
-        """
-        self._publish(rows, batch_id, lambda folder: _day_of(folder) not in days, regroup)
-
-    def compact_days(self) -> None:
-        """Rewrite the days whose rows several changes have scattered over small files."""
-        changes_per_day = Counter(map(_day_of, self._latest().folders))
-        days = {day for day, changes in changes_per_day.items() if changes > 1}
-        self.replace_days(days, self.read(days))
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned data, which may be removed while no job uses the table."""
-        data = f"{self.path}/data"
-        folders = files.list_names(self.spark, data)
-        if self.day_column is not None:
-            folders = [day for change in folders for day in self._day_folders(change)]
-        return [f"{data}/{name}" for name in sorted(set(folders) - set(self._latest().folders))]
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        batch_id: int | None,
-        keeps: Callable[[str], bool],
-        regroup: bool = True,
-    ) -> None:
-        current = self._latest()
-        if batch_id is None:
-            batch_id = current.batch_id
-        elif batch_id <= current.batch_id:
-            return
-        folders = [*filter(keeps, current.folders), *self._write(rows, regroup)]
-        version = _Version(current.number + 1, batch_id, folders)
-        note = json.dumps(asdict(version), indent=0)
-        files.publish_note(self.spark, f"{self.path}/versions/{version.number:010d}.json", note)
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Add ``rows`` in place of the stored rows with one of ``keys``, rewriting no file.
 
-    def _write(self, rows: DataFrame, regroup: bool) -> list[str]:
-        change = f"change=c{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{change}"
+        The old rows are only listed as superseded, until a compaction leaves them out.
+        """
+        version, name = self.version(), _new_change()
+        stored = self.scan(version.folders, version.superseded).select(self.key, "folder")
+        with cached(stored.join(keys, self.key, "left_semi").hint("rebalance")) as old_rows:
+            lists = [] if old_rows.isEmpty() else [name]
+            if lists:
+                old_rows.write.parquet(f"{self.path}/data/{name}")
+        self.publish(version.folders + self.write(rows), version.superseded + lists)
+
+    def write(self, rows: DataFrame, regroup: bool = True, apart: str | None = None) -> list[str]:
+        """Write rows to new folders, which count only once they are published.
+
+        Rows that come straight from the table need no shuffle to ``regroup`` them by day. No file
+        mixes values of the column ``apart``.
+        """
+        change, levels = _new_change(), self._levels()
+        suffix = F.concat(F.lit("-"), F.hex(F.xxhash64(apart))) if apart else F.lit("")
         rows = rows.select(self.schema.names).to(self.schema)
-        if self.day_column is None:
-            rows.write.parquet(target)
-            return [change]
-        if regroup:
+        rows = rows.withColumn("change", F.concat(F.lit(change), suffix))
+        if regroup and self.day_column:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
             rows = rows.hint("rebalance", self.day_column)
-        rows.write.partitionBy(self.day_column).parquet(target)
-        return self._day_folders(change)
+        rows.write.partitionBy(levels).parquet(f"{self.path}/data", mode="append")
+        return self._find(f"change={change}*" + "/*=*" * bool(self.day_column))
 
-    def _day_folders(self, change: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/data/{change}")
-        return [f"{change}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
+    def publish(
+        self, folders: list[str], superseded: list[str] | None = None, batch_id: int | None = None
+    ) -> None:
+        """Make the next version of these folders. What is not given stays as it is."""
+        current = self.version()
+        given = {"folders": folders, "superseded": superseded, "batch_id": batch_id}
+        changed = {name: value for name, value in given.items() if value is not None}
+        version = replace(current, number=current.number + 1, **changed)
+        note = json.dumps(asdict(version), indent=0)
+        files.publish_note(self.spark, self._version_path(version.number), note)
+
+    def remove_replaced(self) -> list[str]:
+        """Remove the replaced and abandoned data that this process wrote; readers of it will fail.
+
+        Returns the unused folders of other runs, which are the operator's to remove.
+        """
+        version, left = self.version(), []
+        found = self._find("change=*" + "/*=*" * bool(self.day_column)) + self._find("c[0-9a-f]*")
+        for folder in sorted(set(found) - {*version.folders, *version.superseded}):
+            change = folder.removeprefix("change=").partition("/")[0].partition("-")[0]
+            if change in _OWN_CHANGES:
+                files.remove_folder(self.spark, f"{self.path}/data/{folder}")
+            else:
+                left.append(f"{self.path}/data/{folder}")
+        return left
+
+    def _is_new(self, batch_id: int | None) -> bool:
+        return batch_id is None or batch_id > self.version().batch_id
 
-    def _latest(self) -> _Version:
-        name = files.last_name(self.spark, f"{self.path}/versions", "*.json")
-        if name is None:
-            return _Version()
-        return _Version(**json.loads(files.read_note(self.spark, f"{self.path}/versions/{name}")))
+    def _levels(self) -> list[str]:
+        return ["change", self.day_column] if self.day_column else ["change"]
+
+    def _find(self, pattern: str) -> list[str]:
+        return files.find(self.spark, f"{self.path}/data", pattern)
+
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [files.escape_pattern(f"{self.path}/data/{name}") for name in folders]
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
 
 def distinct_days(rows: DataFrame, column: str = "day") -> set[date]:
@@ -137,5 +195,12 @@ def distinct_days(rows: DataFrame, column: str = "day") -> set[date]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def day_of(folder: str) -> date | None:
+    """The day of one of a table's folders, if the table is stored by day."""
+    return date.fromisoformat(folder.rpartition("=")[2]) if "/" in folder else None
+
+
+def _new_change() -> str:
+    change = f"c{uuid.uuid4().hex}"
+    _OWN_CHANGES.add(change)
+    return change

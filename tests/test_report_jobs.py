@@ -14,8 +14,18 @@ from habitline.jobs.click_store import ClickStore
 from habitline.jobs.incremental import UserRegistry
 from habitline.plans import inputs
 from habitline.plans.terms import with_terms
-from tests.builders import NEWS, RULES, SMALL_LOG, click, log, log_rows, on_days, write_tables
-from tests.comparing import assert_matches_sql, report_files, report_lines, rows
+from tests.builders import (
+    NEWS,
+    RULES,
+    SMALL_LOG,
+    click,
+    log,
+    log_rows,
+    on_days,
+    rule_book,
+    write_tables,
+)
+from tests.comparing import assert_matches_sql, check_each, report_files, report_lines, rows
 
 CHAINED = ["AllUIDCount\t9", "news\t1", "social\t1"]
 
@@ -55,6 +65,20 @@ def test_habitual_audience_reports_what_it_skips(spark, logs, rule_file, output,
     assert left == {"first.log", "second.log", "rules.txt", "out"}
 
 
+def test_faulty_lines_go_to_the_rejects_folder(spark, write_text, rule_file, output):
+    path = write_text("log", [*SMALL_LOG, "", ' "x"\t ', ' "x"\t '])
+    main(["habitual-audience", path, output, "1", "--rules", rule_file, "--rejects", f"{output}2"])
+    assert report_files(output) == [["news\t1", "social\t1"]]
+    assert rows(spark.read.parquet(f"{output}2")) == [
+        (f"file:{path}", "bad_ts", f"u9\thttp://{NEWS}/\t\tn/a\tt"),
+        (f"file:{path}", "bad_url", f"u6\thttps://{NEWS}/\t\t1704110400\tt"),
+        (f"file:{path}", "short_line", ""),
+        (f"file:{path}", "short_line", '"x"'),
+        (f"file:{path}", "short_line", '"x"'),
+        (f"file:{path}", "short_line", f"u10\thttp://{NEWS}/"),
+    ]
+
+
 def test_total_users(spark, logs, output):
     assert text_reports.run_total_users(spark, logs, output, 3) == {"short_line": 1}
     assert report_lines(output) == ["1\t9"]
@@ -117,6 +141,40 @@ def test_a_stopped_chain_redoes_only_the_unfinished_stage(
     assert [len(list(Path(folder).parent.glob("attempt-*"))) for folder in folders] == attempts
 
 
+@pytest.mark.parametrize("num_files", [1, 4])
+def test_the_chain_keeps_a_category_that_starts_like_a_byte_order_mark(spark, tmp_path, num_files):
+    lines = log(spark, [line for n in range(12) for line in on_days(f"u{n}", NEWS, 0, 1, 2)])
+    folders = run_chain(lines, rule_book(spark, [f"{NEWS}\t\ufeffnews"]), str(tmp_path), num_files)
+    assert report_lines(folders.summary) == ["AllUIDCount\t12", "\ufeffnews\t12"]
+
+
+def test_what_a_query_stores_outlives_its_process(spark, small_dir, output):
+    arguments = ["query", "click_share_without_heavy_users", small_dir, output]
+    printed = subprocess.check_output(
+        [sys.executable, "-m", "habitline", *arguments],
+        cwd=Path(__file__).parents[1],
+        text=True,
+        timeout=300,
+    )
+    assert printed.splitlines()[-2:] == [f"{output}/result", f"{output}/stored"]
+    assert spark.read.parquet(f"{output}/stored").columns == ["uid", "clicks"]
+
+
+def test_queries_store_their_other_outputs_beside_the_result(spark, subtests, small_dir, tmp_path):
+    stored = {
+        "user_panel_audience": "stored",
+        "learn_host_category": "stored",
+        "approx_weekly_reach": "stored",
+        "recommend_hosts": "stored/hits",
+    }
+
+    def check(name):
+        main(["query", name, small_dir, str(tmp_path / name)])
+        assert any(part.stat().st_size for part in (tmp_path / name / stored[name]).glob("part-*"))
+
+    check_each(subtests, check, stored)
+
+
 def test_the_chain_command_prints_where_the_summary_is(spark, logs, rule_file, output, capsys):
     main(["chain", *logs, output, "2", "--rules", rule_file])
     assert report_lines(capsys.readouterr().out.strip()) == CHAINED
@@ -148,7 +206,7 @@ def test_text_logs_become_tables_for_the_ready_made_queries(spark, logs, rule_fi
     main(["tabulate", *logs, output, "--rules", rule_file])
     assert inputs.log(spark, output).select("line_id").distinct().count() == len(SMALL_LOG)
     main(["query", "habitual_audience", output, f"{output}2"])
-    assert rows(spark.read.parquet(f"{output}2")) == [("news", 1), ("social", 1)]
+    assert rows(spark.read.parquet(f"{output}2/result")) == [("news", 1), ("social", 1)]
 
 
 def test_the_panel_keeps_whole_histories_unchanged(spark, awkward_dir, output):

@@ -1,18 +1,25 @@
 """Stored tables: what a change touches, and what is left when it stops halfway."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from habitline.cli import main
 from habitline.jobs.click_store import ClickStore
+from habitline.jobs.erasure import UserStores
 from habitline.jobs.incremental import ActivityStore, UserRegistry
 from habitline.operators.clicks import to_clicks, to_visits
+from habitline.plans.stores import compact_click_table
+from habitline.plans.terms import with_terms
+from habitline.sources import stored_table
 from habitline.sources.stored_table import StoredTable
+from habitline.sources.upkeep import compact, files_per_day
 from tests.builders import DAY, NEWS, NOON, VIDEO, click, log, on_days, rule_book
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, rows
 
 FIRST_LOG = [
     *on_days("kept", VIDEO, 0),
@@ -28,6 +35,11 @@ def january(day):
     return date(2024, 1, day)
 
 
+def uids_on_disk(folder):
+    parts = [pq.ParquetFile(part).read().to_pydict() for part in Path(folder).rglob("part-*")]
+    return Counter(uid for part in parts for uid in part.get("uid", []))
+
+
 @pytest.fixture
 def store(spark, rules, tmp_path):
     loaded = ClickStore(spark, str(tmp_path))
@@ -66,21 +78,116 @@ def test_one_day_is_read_alone(store):
     assert ["day=2024-01-02" in name for name in day.inputFiles()] == [True]
 
 
-def test_compacting_gathers_scattered_days_and_keeps_their_rows(spark, rules, store, capsys):
+def test_an_upsert_rewrites_no_file_until_the_store_is_compacted(spark, rules, tmp_path):
+    store, days = ClickStore(spark, str(tmp_path)), range(4)
+    store.ingest(log(spark, on_days("old", NEWS, *days, *days)), rules, "first")
+    stored = set(store.clicks.read().inputFiles())
+    store.upsert(log(spark, on_days("new", NEWS, *days)), rules, "second")
+    assert stored < set(store.clicks.read().inputFiles())
+    assert uids_on_disk(tmp_path) == {"old": 8, "new": 4}
+    merged = rows(store.clicks.read())
+    assert [row[1] for row in merged] == ["new"] * 4 + ["old"] * 4
+
+    assert store.compact() == []
+    assert rows(store.clicks.read()) == merged
+    assert uids_on_disk(tmp_path) == {"old": 4, "new": 4}
+    assert not store.clicks.version().superseded
+
+
+def test_compacting_gathers_scattered_days_and_keeps_their_rows(
+    spark, rules, store, stop_before_publishing
+):
     late = [*on_days("late", NEWS, 1), click("late", "x.test", NOON + DAY)]
     store.upsert(log(spark, late, first_id=9), rules, "second")
-    scattered = store.visits(january(2), january(3))
+    before, untouched = rows(store.clicks.read()), store.visits(january(3)).inputFiles()
+    assert files_per_day(store.clicks) == {january(1): 1, january(2): 2, january(3): 1}
+    stop_before_publishing("/clicks/")
+    with pytest.raises(InterruptedError):
+        store.compact()
+    assert rows(store.clicks.read()) == before
+
+    store.compact()
+    assert rows(store.clicks.read()) == before
+    assert store.visits(january(3)).inputFiles() == untouched
+    assert len(list(Path(store.path, "clicks").rglob("part-*"))) == 3
+    version = store.clicks.version()
+    store.compact()
+    assert store.clicks.version() == version
+
+
+def test_compacting_aims_at_the_target_size(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id BIGINT")
+    table.append(spark.range(0, 40_000, 1, 20).selectExpr("xxhash64(id) AS id"))
+    compact(table, target_bytes=80_000)
+    assert 1 < files_per_day(table)[None] <= 5
+    assert table.read().distinct().count() == table.read().count() == 40_000
+
+
+def test_files_of_earlier_runs_are_listed_and_not_removed(store, monkeypatch, capsys):
+    monkeypatch.setattr(stored_table, "_OWN_CHANGES", set())
+    [old] = store.clicks.read({january(1)}).inputFiles()
+    main(["expire", store.path, "--before", "2024-01-02"])
     main(["compact", store.path])
-    compacted = store.visits(first_day=january(2))
-    assert rows(compacted) == rows(scattered)
-    assert rows(compacted.select("uid")) == [("deleted",), ("late",), ("moved",)]
-    assert (len(scattered.inputFiles()), len(compacted.inputFiles())) == (3, 2)
-
-    unused = set(map(Path, capsys.readouterr().out.splitlines()))
-    live = store.clicks.read().inputFiles() + store.quarantine.read().inputFiles()
-    in_use = {Path(urlparse(name).path).parent for name in live}
-    assert unused == {part.parent for part in Path(store.path).rglob("part-*")} - in_use
-    assert len(unused) == 3
+    assert capsys.readouterr().out.split() == [str(Path(urlparse(old).path).parent)] * 2
+    assert "kept" in uids_on_disk(store.path)
+
+
+def test_deliveries_are_compacted_to_a_file_per_day(spark, small_dir):
+    select = """
+        SELECT line_id, uid, url, referrer, title, epoch_s, day, host, category,
+            count(DISTINCT [arrived_at::DATE]) OVER (PARTITION BY day) AS files_before,
+            1 AS files_after
+        FROM dated
+    """
+    assert_matches_sql(compact_click_table(spark, small_dir), small_dir, with_terms(select))
+
+
+@pytest.mark.parametrize("stop_at", ["/history/", "/clicks/"])
+def test_expiring_neither_loses_nor_doubles_a_count(
+    spark, rules, tmp_path, stop_before_publishing, stop_at
+):
+    store = ClickStore(spark, str(tmp_path))
+    lines = on_days("u", NEWS, 0, 0, 1, 5) + on_days("gone", "x.test", 0)
+    store.ingest(log(spark, lines), rules, "first")
+    stop_before_publishing(stop_at)
+    with pytest.raises(InterruptedError):
+        store.expire(january(9))
+    for _ in range(2):
+        store.expire(january(2))
+    assert rows(store.totals()) == [(None, 1, 1, 0, None), ("news", 1, 2, 2, 1)]
+    assert uids_on_disk(tmp_path / "clicks") == {"u": 2}
+
+    store.upsert(log(spark, on_days("u", NEWS, 0), first_id=9), rules, "late")
+    store.expire(january(3))
+    assert rows(store.totals()) == [(None, 1, 1, 0, None), ("news", 2, 4, 1, 1)]
+
+
+def test_erased_users_are_in_no_file(spark, rules, tmp_path, stop_before_publishing, caplog):
+    clicks = ClickStore(spark, str(tmp_path / "store"))
+    activity = ActivityStore(spark, str(tmp_path / "activity"))
+    users = UserRegistry(spark, str(tmp_path / "users"))
+    lines = log(spark, [*on_days("ann", NEWS, 3, 0, 1, 2), " ann\tcut", *on_days("Ann", NEWS, 0, 1)])
+    clicks.ingest(lines, rules, "first")
+    activity.merge(clicks.visits(), "first")
+    users.merge(to_clicks(lines), "first")
+    clicks.upsert(log(spark, [None]), rules, "second")
+    clicks.expire(january(2))
+
+    (tmp_path / "requests").write_text("ann\nann\nnobody\n")
+    options = [f"--{name}={tmp_path / name}" for name in ("requests", "activity", "users")]
+    stop_before_publishing("/quarantine/")
+    with pytest.raises(InterruptedError):
+        main(["erase", clicks.path, *options])
+    main(["erase", clicks.path, *options])
+    assert "{'clicks': 0, 'quarantine': 1, 'history': 1, 'activity': 4, 'users': 1}" in caplog.text
+    assert set(uids_on_disk(tmp_path)) == {"Ann"}
+    assert rows(UserStores(clicks, activity, users).inventory()) == [
+        ("activity", "Ann", 2),
+        ("clicks", "Ann", 1),
+        ("history", "Ann", 1),
+        ("quarantine", "", 1),
+        ("users", "Ann", 1),
+    ]
 
 
 @pytest.mark.parametrize("stop_at", ["/quarantine/", "/clicks/"])
