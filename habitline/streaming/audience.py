@@ -4,41 +4,65 @@ The work of a batch depends on its own size and not on the history, which stays
 store. At scale that should be the RocksDB store, which the command line chooses by default.
 """
 
+from abc import abstractmethod
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from habitline.functions.times import UTC
 from habitline.operators.activity import MIN_DAYS
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import to_clicks, to_visits
+from habitline.sources import files
 from habitline.sources.stored_table import StoredTable
-from habitline.streaming.base import StreamJob, batch_sink, first_occurrences
+from habitline.streaming.base import (
+    StreamJob,
+    append_batch,
+    batch_sink,
+    first_occurrences,
+    thin_out,
+)
+
+VISIT_DAY_SCHEMA = "category STRING, uid STRING, day DATE"
 
 
 def new_members(visits: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """In update mode, emit ``(category, uid, trigger_day)`` in the batch that completes the days.
 
-    Each new day is stamped with its batch's time, which Spark logs and repeats on a replay. The
-    stamps tell a pair's earlier days from those of this batch without any state kept in Python.
+    The state of a pair is its days so far. It stops at ``min_days``, which marks a member.
     """
-    keys = ["category", "uid", "day"]
-    histories = (
-        first_occurrences(visits.select(keys), keys)
-        .withColumn("seen_at", F.current_timestamp())
+
+    def count_days(
+        pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        known = list(state.get[0]) if state.exists else []
+        visited = {day for batch in batches for day in batch["day"].tolist()}
+        fresh = sorted(visited.difference(known))[: min_days - len(known)]
+        if fresh:
+            state.update((known + fresh,))
+            if len(known + fresh) == min_days:
+                yield pd.DataFrame([(*pair, fresh[-1])], columns=["category", "uid", "day"])
+
+    days = visits.selectExpr("category", "uid", "unix_date(day) AS day")
+    return (
+        thin_out(days, days.columns)
         .groupBy("category", "uid")
-        .agg(F.collect_list(F.struct("seen_at", "day")).alias("history"))
-        .withColumn("now", F.current_timestamp())
-        .withColumn("fresh", F.expr("sort_array(filter(history, item -> item.seen_at = now).day)"))
-        .withColumn("lacking", min_days - (F.size("history") - F.size("fresh")))
-    )
-    return histories.where("lacking BETWEEN 1 AND size(fresh)").selectExpr(
-        "category", "uid", "element_at(fresh, lacking) AS trigger_day"
+        .applyInPandasWithState(count_days, days.schema, "days ARRAY<INT>", "update", "NoTimeout")
+        .selectExpr("category", "uid", "date_from_unix_date(day) AS trigger_day")
     )
 
 
 class MembershipJob(StreamJob):
-    """A job that turns new memberships into one stored table with the columns of ``schema``."""
+    """A job that turns new memberships into one stored table with the columns of ``schema``.
+
+    Wildcards that are too many to broadcast need joins that a stream cannot do ahead of its state.
+    A first query then classifies batch by batch, and a second reads its visit days from a folder.
+    A replayed batch may store them twice, which changes no membership.
+    """
 
     schema: str
 
@@ -59,8 +83,28 @@ class MembershipJob(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read(missing_ok=True)
 
-    def _new_members(self, feed: DataFrame) -> DataFrame:
-        return new_members(to_visits(feed, self.rules, self.time_zone), self.min_days)
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        if self.rules.wildcards is not None:
+            return {"members": self._count(to_visits(feed, self.rules, self.time_zone))}
+        folder = f"{self.path}/visit_days"
+        files.make_folder(self.spark, folder)
+
+        def classify(lines: DataFrame, _: int) -> None:
+            visits = to_visits(lines, self.rules, self.time_zone)
+            visits.select("category", "uid", "day").distinct().write.parquet(folder, mode="append")
+
+        classified = self.spark.readStream.schema(VISIT_DAY_SCHEMA).parquet(folder)
+        return {
+            "classify": feed.writeStream.foreachBatch(classify),
+            "members": self._count(classified),
+        }
+
+    @abstractmethod
+    def store(self, members: DataFrame, batch_id: int) -> None:
+        """Bring a batch of new memberships into the table."""
+
+    def _count(self, visits: DataFrame) -> DataStreamWriter:
+        return batch_sink(new_members(visits, self.min_days), self.store, "update")
 
 
 class MemberFeed(MembershipJob):
@@ -68,8 +112,8 @@ class MemberFeed(MembershipJob):
 
     schema = "category STRING, uid STRING, trigger_day DATE"
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"members": batch_sink(self._new_members(feed), self.table.append, "update")}
+    def store(self, members: DataFrame, batch_id: int) -> None:
+        append_batch(self.table, members, batch_id)
 
 
 class LiveAudience(MembershipJob):
@@ -77,11 +121,8 @@ class LiveAudience(MembershipJob):
 
     schema = "category STRING, users BIGINT"
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        gains = self._new_members(feed).selectExpr("category", "1 AS users")
-        return {"audience": batch_sink(gains, self._add, "update")}
-
-    def _add(self, gains: DataFrame, batch_id: int) -> None:
+    def store(self, members: DataFrame, batch_id: int) -> None:
+        gains = members.selectExpr("category", "1 AS users")
         counts = self.read().union(gains).groupBy("category").agg(F.sum("users").alias("users"))
         self.table.replace(counts, batch_id)
 

@@ -8,23 +8,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from habitline.sources.scratch import cached
+from habitline.sources.stored_table import StoredTable
 from habitline.sources.tables import LOG_SCHEMA
-from habitline.sources.text import as_log_rows
+from habitline.sources.text import stream_logs
+from habitline.sources.upkeep import compact
 
 POLL_S = 10
+BATCHES_PER_COMPACTION = 50
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet files with the columns of the log, as a stream, oldest file first."""
-    return _reader(spark, files_per_batch).schema(LOG_SCHEMA).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(**limit).schema(LOG_SCHEMA).parquet(path)
 
 
 def read_text_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of text logs as a stream. Files arrive when last modified; lines have no ids."""
-    lines = as_log_rows(_reader(spark, files_per_batch).text(path, recursiveFileLookup=True))
+    lines = stream_logs(spark, path, files_per_batch)
     return lines.select(F.lit(None).cast("long").alias("line_id"), "*")
 
 
@@ -40,7 +44,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries over a stream of log rows, by the name of their checkpoint."""
+        """The job's queries over a stream of log rows, by the name of their checkpoint.
+
+        A query may read what an earlier one writes.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -49,7 +56,7 @@ class StreamJob(ABC):
     def run(self, feed: DataFrame, interval: str | None = None) -> None:
         """Process what has arrived and return or, given an ``interval``, go on for ever.
 
-        If a query fails, or a watermark drops rows, all queries stop and an error is raised.
+        If a query fails, all queries stop and an error is raised.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with ExitStack() as cleanup:
@@ -58,8 +65,10 @@ class StreamJob(ABC):
                 checkpoint = f"{self.path}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                 cleanup.callback(running[-1].stop)
+                if not interval:
+                    running.pop().awaitTermination()
             while running:
-                running = [query for query in running if not _has_ended(query)]
+                running = [query for query in running if not query.awaitTermination(POLL_S)]
 
 
 def file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -81,6 +90,13 @@ def batch_sink(
     return rows.writeStream.outputMode(output_mode).foreachBatch(handle)
 
 
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch exactly once, and now and then merge the small files that batches leave."""
+    table.append(rows, batch_id)
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(table)
+
+
 def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key within each Arrow batch of each task.
 
@@ -101,17 +117,3 @@ def thin_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass each key on once, however far apart its copies arrive. Keys never leave the state."""
     return thin_out(rows, keys).dropDuplicates(list(keys))
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _has_ended(query: StreamingQuery) -> bool:
-    """Wait a while for a query to end, and make sure that it has lost nothing."""
-    ended = query.awaitTermination(POLL_S)
-    for batch in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            raise RuntimeError(f"batch {batch.batchId} lost rows: the feed is not in arrival order")
-    return ended

@@ -6,8 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import OK, check_lines, to_dated_clicks
+from habitline.sources.scratch import cached
 from habitline.sources.stored_table import StoredTable
-from habitline.streaming.base import StreamJob, batch_sink, file_sink, first_occurrences
+from habitline.streaming.base import (
+    StreamJob,
+    append_batch,
+    batch_sink,
+    file_sink,
+    first_occurrences,
+)
 
 VISIT_SCHEMA = (
     "line_id BIGINT, uid STRING, url STRING, referrer STRING, title STRING, epoch_s BIGINT, "
@@ -25,14 +32,12 @@ class ClickIngest(StreamJob):
     def __init__(self, spark: SparkSession, path: str, rules: RuleBook):
         super().__init__(spark, path)
         self.rules = rules
-        self.visits = StoredTable(spark, f"{path}/visits", VISIT_SCHEMA)
+        self.visits = StoredTable(spark, f"{path}/visits", VISIT_SCHEMA, day_column="day")
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = first_occurrences(feed.select("line_id", "file_path", "line"), ["line_id"])
-        checked = check_lines(lines, self.rules)
-        wanted = dict.fromkeys(self.visits.schema.names + self.quarantine.schema.names)
-        return {"ingest": batch_sink(checked.select(*wanted), self._store)}
+        lines = feed.select("line_id", "file_path", "line").dropDuplicates(["line_id"])
+        return {"ingest": batch_sink(lines, self._store)}
 
     def read(self) -> DataFrame:
         """Every line's ``status``, with ``uid``, ``category`` and ``day`` for visits."""
@@ -40,9 +45,11 @@ class ClickIngest(StreamJob):
         both = visits.unionByName(self.quarantine.read(missing_ok=True), allowMissingColumns=True)
         return both.select("line_id", "status", "uid", "category", "day")
 
-    def _store(self, checked: DataFrame, batch_id: int) -> None:
-        self.visits.append(checked.where(F.col("status") == OK), batch_id)
-        self.quarantine.append(checked.where(F.col("status") != OK), batch_id)
+    def _store(self, lines: DataFrame, batch_id: int) -> None:
+        wanted = dict.fromkeys(self.visits.schema.names + self.quarantine.schema.names)
+        with cached(check_lines(lines, self.rules).select(*wanted)) as checked:
+            append_batch(self.visits, checked.where(F.col("status") == OK), batch_id)
+            append_batch(self.quarantine, checked.where(F.col("status") != OK), batch_id)
 
 
 class ClickDedupe(StreamJob):

@@ -1,32 +1,25 @@
 """Live figures by click time. Clicks outside the allowed delay go to a side output."""
 
+from abc import abstractmethod
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from habitline.functions.times import (
-    DAY_S,
-    HOUR_S,
-    MIN_EPOCH_S,
-    calendar_day,
-    epoch_micros,
-    period_number,
-)
+from habitline.functions.times import DAY_S, HOUR_S, calendar_day, epoch_micros, period_number
 from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import to_dated_clicks, to_visits
 from habitline.operators.sequences import MAX_GAP_S, click_spans, with_session_start
+from habitline.sources.scratch import cached
 from habitline.sources.stored_table import StoredTable, distinct_days
 from habitline.sources.tables import LOG_SCHEMA
-from habitline.streaming.base import StreamJob, batch_sink, file_sink, thin_out
+from habitline.streaming.base import StreamJob, append_batch
 
 MAX_DELAY_S = 3 * DAY_S
 
-# Spark's first watermark lies in 1970. Event times are moved so that every valid one is later.
-_SHIFT_S = DAY_S - MIN_EPOCH_S
-
 HOURLY_SCHEMA = "category STRING, hour_start_s BIGINT, clicks BIGINT, users BIGINT, day DATE"
+VISITOR_SCHEMA = "category STRING, hour_start_s BIGINT, uid STRING, day DATE"
 SESSION_SCHEMA = "uid STRING, start_s BIGINT, end_s BIGINT, clicks BIGINT, end_day DATE"
 
 
@@ -37,60 +30,72 @@ def is_on_time() -> Column:
 
 
 class _OnTimeJob(StreamJob):
+    """A job whose state is its own tables, stored by day, so that files may come in any order."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.set_aside = StoredTable(spark, f"{path}/set_aside", LOG_SCHEMA)
+
+    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"batches": feed.writeStream.foreachBatch(self._handle)}
+
     def read_set_aside(self) -> DataFrame:
         """The log rows that would have counted if they had been on time."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/set_aside")
+        return self.set_aside.read(missing_ok=True)
+
+    def _handle(self, lines: DataFrame, batch_id: int) -> None:
+        with cached(self._clicks(lines)) as clicks:
+            append_batch(self.set_aside, clicks.where(~is_on_time()), batch_id)
+            self._merge(clicks.where(is_on_time()), batch_id)
+
+    @abstractmethod
+    def _clicks(self, lines: DataFrame) -> DataFrame:
+        """The log rows that the job is about, with ``epoch_s`` and what else it needs."""
 
-    def _set_aside(self, clicks: DataFrame) -> DataStreamWriter:
-        rows = clicks.where(~is_on_time()).select("line_id", "file_path", "arrived_at", "line")
-        return file_sink(rows, f"{self.path}/set_aside")
+    @abstractmethod
+    def _merge(self, clicks: DataFrame, batch_id: int) -> None:
+        """Bring a batch's on-time clicks into the tables."""
 
 
 class HourlyTraffic(_OnTimeJob):
-    """Keep clicks and exact users per category and UTC hour. The feed must be in arrival order.
+    """Keep clicks and exact users per category and UTC hour.
 
-    Only on-time visits move the watermark. Their clock is never ahead of their arrival, so a
-    watermark of the allowed delay frees old hours and cannot drop a visit that counts.
+    A watermark would forget old hours and lose the visits of a file that turns up out of order.
+    So each hour's visitors are kept in a table, of which a batch opens only the days it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleBook):
         super().__init__(spark, path)
         self.rules = rules
         self.hours = StoredTable(spark, f"{path}/hours", HOURLY_SCHEMA, day_column="day")
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        visits = to_visits(feed, self.rules)
-        hour = F.timestamp_seconds(period_number(F.col("epoch_s"), HOUR_S) * HOUR_S + _SHIFT_S)
-        counted = visits.where(is_on_time()).select("category", hour.alias("hour"), "uid")
-        # One more hour, because Spark already drops a row that lies exactly on the watermark.
-        delay = f"{MAX_DELAY_S + HOUR_S} seconds"
-
-        clicks = counted.withWatermark("hour", delay)
-        users = thin_out(counted, counted.columns).withWatermark("hour", delay).dropDuplicates()
-        figures = (
-            clicks.selectExpr("category", "hour", "1 AS clicks", "0 AS users")
-            .union(users.selectExpr("category", "hour", "0", "1"))
-            .groupBy("category", "hour")
-            .agg(F.sum("clicks").alias("clicks"), F.sum("users").alias("users"))
-            .withColumn("hour_start_s", F.unix_seconds("hour") - _SHIFT_S)
-            .withColumn("day", calendar_day(F.col("hour_start_s")))
-            .drop("hour")
-        )
-        return {
-            "hours": batch_sink(figures, self._upsert, "update"),
-            "set_aside": self._set_aside(visits),
-        }
+        self.visitors = StoredTable(spark, f"{path}/visitors", VISITOR_SCHEMA, day_column="day")
 
     def read(self) -> DataFrame:
         """The figures of every hour so far, the unfinished ones included."""
         return self.hours.read(missing_ok=True).drop("day")
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        days = distinct_days(changed)
-        if days:
-            stored = self.hours.read(days, missing_ok=True)
-            unchanged = stored.join(changed, ["category", "hour_start_s"], "left_anti")
-            self.hours.replace_days(days, unchanged.unionByName(changed), batch_id)
+    def _clicks(self, lines: DataFrame) -> DataFrame:
+        return to_visits(lines, self.rules).select(*lines.columns, "uid", "epoch_s", "category")
+
+    def _merge(self, clicks: DataFrame, batch_id: int) -> None:
+        hour = ["category", "hour_start_s", "day"]
+        start = period_number(F.col("epoch_s"), HOUR_S) * HOUR_S
+        visits = clicks.withColumns({"hour_start_s": start, "day": calendar_day(start)})
+        days = distinct_days(visits)
+        if not days:
+            return
+        known = self.visitors.read(days, missing_ok=True)
+        newcomers = visits.select(*hour, "uid").distinct().join(known, [*hour, "uid"], "left_anti")
+        figures = (
+            self.hours.read(days, missing_ok=True)
+            .unionByName(visits.selectExpr(*hour, "1 AS clicks", "0 AS users"))
+            .unionByName(newcomers.selectExpr(*hour, "0 AS clicks", "1 AS users"))
+            .groupBy(hour)
+            .agg(F.sum("clicks").alias("clicks"), F.sum("users").alias("users"))
+        )
+        # The figures go first: once the visitors are stored, a replay would find no newcomers.
+        self.hours.replace_days(days, figures, batch_id)
+        append_batch(self.visitors, newcomers, batch_id)
 
 
 class LiveSessions(_OnTimeJob):
@@ -105,15 +110,13 @@ class LiveSessions(_OnTimeJob):
         super().__init__(spark, path)
         self.sessions = StoredTable(spark, f"{path}/sessions", SESSION_SCHEMA, day_column="end_day")
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        clicks = to_dated_clicks(feed)
-        counted = clicks.where(is_on_time()).select("uid", "epoch_s")
-        return {"sessions": batch_sink(counted, self._merge), "set_aside": self._set_aside(clicks)}
-
     def read(self) -> DataFrame:
         """``(uid, start_s, end_s, clicks)`` of every session so far."""
         return self.sessions.read(missing_ok=True).drop("end_day")
 
+    def _clicks(self, lines: DataFrame) -> DataFrame:
+        return to_dated_clicks(lines).select(*lines.columns, "uid", "epoch_s")
+
     def _merge(self, clicks: DataFrame, batch_id: int) -> None:
         earliest_s = clicks.agg(F.min("epoch_s")).first()[0]
         if earliest_s is None:

@@ -1,6 +1,6 @@
 """Streaming jobs across batches, stops and replays."""
 
-import gzip
+import bz2
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -9,6 +9,7 @@ from time import monotonic
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from habitline.cli import STATE_STORE_SETTING, main
 from habitline.operators.audience import habitual_audience
@@ -16,8 +17,9 @@ from habitline.operators.clicks import to_categorized_clicks, to_visits
 from habitline.operators.sequences import browse_sessions
 from habitline.plans import inputs
 from habitline.plans.terms import with_terms
+from habitline.streaming import base
 from habitline.streaming.audience import LiveAudience, LiveUserTotal, MemberFeed
-from habitline.streaming.base import read_feed, thin_out
+from habitline.streaming.base import read_feed, read_text_feed, thin_out
 from habitline.streaming.ingest import ClickDedupe, ClickIngest
 from habitline.streaming.traffic import HourlyTraffic, LiveSessions, is_on_time
 from tests.builders import (
@@ -30,6 +32,7 @@ from tests.builders import (
     awkward_tables,
     click,
     clock,
+    damaged_archives,
     log_rows,
     on_days,
     rule_book,
@@ -176,7 +179,7 @@ def test_hourly_traffic_loses_no_visit(spark, feed, path, awkward_dir, awkward_r
     assert_matches_sql(job.read_set_aside(), awkward_dir, with_terms(late))
 
 
-def test_the_watermark_spares_the_longest_allowed_delay(spark, feed, path, rules):
+def test_the_longest_allowed_delay_still_counts(spark, feed, path, rules):
     now = MIDNIGHT + 3 * DAY
 
     def arriving(*times):
@@ -187,11 +190,19 @@ def test_the_watermark_spares_the_longest_allowed_delay(spark, feed, path, rules
     assert rows(hours) == [("news", MIDNIGHT, 2, 1), ("news", now, 2, 1)]
 
 
-def test_a_feed_out_of_order_is_reported(spark, feed, path, rules):
-    times = NOON, NOON + 1, NOON - 9 * DAY
-    batches = [[(0, "file", clock(time), click("u", NEWS, time))] for time in times]
-    with pytest.raises(RuntimeError, match="arrival order"):
-        feed.run(HourlyTraffic(spark, path, rules), *batches)
+def test_a_file_out_of_order_and_a_stop_lose_no_visit(
+    spark, feed, path, rules, stop_before_publishing
+):
+    def arriving(time, *uids):
+        return [(0, "file", clock(time), click(uid, NEWS, time)) for uid in uids]
+
+    job, earlier = HourlyTraffic(spark, path, rules), NOON - 9 * DAY
+    feed.run(job, arriving(earlier, "u"), arriving(NOON, "u"), arriving(NOON + 1, "u"))
+    stop_before_publishing("/visitors/")
+    with pytest.raises(StreamingQueryException):
+        feed.run(job, arriving(earlier, "u", "v"))
+    hours = feed.run(job, arriving(earlier, "v"))
+    assert rows(hours) == [("news", earlier, 4, 2), ("news", NOON, 2, 1)]
 
 
 def test_live_sessions_equal_the_batch_job_in_any_order(spark, feed, path, awkward_dir, rules):
@@ -224,14 +235,57 @@ def test_a_stream_takes_more_exact_rules_than_can_be_broadcast(spark, feed, path
     assert rows(live) == [("news", 1), ("social", 1)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "summary", "expected"),
+    [
+        (ClickIngest, "count(*)", {"news": 6, "social": 3, "shopping": 2, "video": 3}),
+        (HourlyTraffic, "sum(clicks)", {"news": 5, "social": 3, "shopping": 2, "video": 3}),
+        (LiveAudience, "sum(users)", {"news": 1, "social": 1}),
+        (MemberFeed, "max(uid)", {"news": "u1", "social": "u3"}),
+    ],
+)
+def test_streams_take_more_wildcards_than_can_be_broadcast(
+    spark, feed, path, job_type, summary, expected
+):
+    large = rule_book(spark, RULES, max_rules=2)
+    assert large.wildcards is None
+    mixed = SMALL_LOG[::2] + SMALL_LOG[1::2]
+    arrived = [(n, "file", clock(NOON + 2 * DAY), line) for n, line in enumerate(mixed)]
+    result = feed.run_with_crash(job_type(spark, path, large), arrived)
+    figures = result.where("category != 'lottery'").groupBy("category").agg(F.expr(summary))
+    assert dict(figures.collect()) == expected
+
+
+def test_state_and_files_stop_growing(spark, feed, path, rules, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 3)
+    job = MemberFeed(spark, path, rules)
+    batches = [
+        log_rows(on_days("loyal", NEWS, *range(5 * n, 5 * n + 5)) + on_days(n, NEWS, 0, 1, 2))
+        for n in range(3)
+    ]
+    announced = feed.run(job, *batches)
+    assert (announced.count(), len(announced.inputFiles())) == (4, 1)
+    state = spark.read.format("statestore").load(f"{path}/checkpoints/members")
+    assert rows(state.selectExpr("size(value.groupState.days)")) == [(3,)] * 4
+
+
+@pytest.mark.parametrize("damage", damaged_archives())
+def test_a_broken_archive_stops_a_text_stream(spark, feed, path, damage):
+    (feed.folder / "log.bz2").write_bytes(damaged_archives()[damage])
+    job = LiveUserTotal(spark, path)
+    with pytest.raises(StreamingQueryException, match="broken bzip2 archive"):
+        job.run(read_text_feed(spark, str(feed.folder)))
+    assert not job.total.exists()
+
+
 @pytest.fixture
 def stream_text(spark, feed, path, tmp_path):
     """Run the stream command on one packed text file that arrives at noon."""
 
     def run(job, lines, *options):
-        rule_file, log_file = tmp_path / "rules", feed.folder / "log.gz"
+        rule_file, log_file = tmp_path / "rules", feed.folder / "log.bz2"
         rule_file.write_text("\n".join(RULES), encoding="utf-8")
-        log_file.write_bytes(gzip.compress("\n".join(lines).encode()))
+        log_file.write_bytes(bz2.compress("\n".join(lines).encode()))
         os.utime(log_file, (NOON, NOON))
         main(["stream", job, str(feed.folder), path, "--text", "--rules", str(rule_file), *options])
 
@@ -239,14 +293,14 @@ def stream_text(spark, feed, path, tmp_path):
     spark.conf.unset(STATE_STORE_SETTING)
 
 
-def test_membership_options_reach_the_stream(spark, rules, path, stream_text):
+def test_options_and_rocksdb_reach_the_stream(spark, rules, path, tmp_path, stream_text):
     around_midnight = [click("u", NEWS, MIDNIGHT + 16 * 3600 - n) for n in (0, 1)]
     stream_text("audience", around_midnight, "--min-days", "2", "--time-zone", "Asia/Shanghai")
     assert rows(LiveAudience(spark, path, rules).read()) == [("news", 1)]
+    assert "RocksDB" in (tmp_path / "job/checkpoints/members/offsets/0").read_text()
 
 
-def test_text_is_streamed_with_its_state_in_rocksdb(spark, rules, path, tmp_path, stream_text):
+def test_text_arrives_when_its_file_was_last_modified(spark, rules, path, stream_text):
     lines = [click("a", NEWS), click("a", NEWS), click("b", NEWS), click("early", NEWS, NOON + 1)]
     stream_text("hourly-traffic", lines)
     assert rows(HourlyTraffic(spark, path, rules).read()) == [("news", NOON, 3, 2)]
-    assert "RocksDB" in (tmp_path / "job/checkpoints/hours/offsets/0").read_text()
