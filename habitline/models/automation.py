@@ -53,9 +53,16 @@ def browsing_traits(clicks: DataFrame) -> DataFrame:
     )
 
 
-def detect_automated_users(clicks: DataFrame) -> DataFrame:
+def detect_automated_users(
+    clicks: DataFrame,
+    min_clicks_to_learn: int = MIN_CLICKS_TO_LEARN,
+    min_clicks_to_flag: int = MIN_CLICKS_TO_FLAG,
+) -> DataFrame:
     """Every user's traits, an ``anomaly_score`` and a ``verdict``.
 
+    Users with ``min_clicks_to_learn`` or more define what is ordinary. The verdicts are:
+
+    * ``too_few_clicks``: under ``min_clicks_to_flag``, so the traits say too little.
     * ``shared``: far too many hosts and hours for one person, but links are followed as people do.
     * ``robot``: otherwise far too fast, or sweeping hosts without following links.
     * ``ordinary``: everyone else.
@@ -66,7 +73,7 @@ def detect_automated_users(clicks: DataFrame) -> DataFrame:
         "presence": F.log("presence"),
         "direct_share": F.col("direct_share"),
     }
-    is_telling = F.col("clicks") >= MIN_CLICKS_TO_LEARN
+    is_telling = F.col("clicks") >= min_clicks_to_learn
     users, quartiles = materialize_measured(
         browsing_traits(clicks),
         **{
@@ -77,7 +84,7 @@ def detect_automated_users(clicks: DataFrame) -> DataFrame:
     score = {name: _deviations(value, quartiles[name]) for name, value in scales.items()}
     is_broad, skips_links = score["hosts"] >= EXTREME, score["direct_share"] >= UNUSUAL
     verdict = (
-        F.when(F.col("clicks") < MIN_CLICKS_TO_FLAG, "ordinary")
+        F.when(F.col("clicks") < min_clicks_to_flag, "too_few_clicks")
         .when(is_broad & (score["presence"] >= EXTREME) & ~skips_links, "shared")
         .when((score["pace"] >= EXTREME) | (is_broad & skips_links), "robot")
         .otherwise("ordinary")

@@ -59,6 +59,27 @@ def test_held_out_hosts_teach_the_model_nothing(spark):
     assert predict(f"{held_out}\thidden") == dict.fromkeys(words)
 
 
+def test_the_rarest_of_sixty_thousand_terms_still_counts(spark):
+    wordy, terse = [host for n in range(50) if not is_held_out(host := f"h{n}")][:2]
+    texts = {wordy: " ".join(f"a{n}" for n in range(60_000)), terse: "zebra", "new": "zebra"}
+    texts["other"] = " ".join(f"a{n}" for n in range(9000, 10_000))
+    clicks = spark.createDataFrame(texts.items(), "host STRING, title STRING")
+    book = rule_book(spark, [f"{wordy}\tcommon", f"{terse}\trare"])
+    predictions = rows(titles.learn_host_category(clicks, book))
+    assert [row[2] for row in predictions if row[0] == "new"] == ["rare"]
+    assert predictions[0][3] > 0.99 > predictions[1][3]
+
+
+def test_themes_account_for_every_host_of_a_large_vocabulary(spark):
+    title = "if(id % 100 = 0, '', concat_ws(' ', transform(sequence(1, 30), n -> id || 'w' || n)))"
+    clicks = spark.range(2000).selectExpr(
+        "string(id) AS host", f"{title} AS title", "'u' AS uid", "date(NULL) AS day"
+    )
+    found = themes.discover_categories(clicks, rule_book(spark, []), 1, dimensions=256).collect()
+    assert sum(theme.hosts for theme in found) == sum(theme.clicks for theme in found) == 2000
+    assert [(row.hosts, row.is_new_category) for row in found if row.theme is None] == [(20, False)]
+
+
 def test_terms_cover_the_whole_title_and_text_without_spaces(spark):
     clicks = to_hosted_clicks(log(spark, [click("u", "h", title="pad " * 20_000 + "Éte今日天气")]))
     assert {row.term for row in titles.host_terms(clicks).collect()} == {
@@ -192,12 +213,14 @@ def test_planted_robots_and_a_shared_id_are_flagged(spark):
     for user in users.collect():
         flagged[user.verdict].add(user.uid)
     assert (flagged["robot"], flagged["shared"]) == ({"crawler", "reloader"}, {"shared"})
-    assert len(flagged["ordinary"]) == 151
+    busy = {uid for uid, n in Counter(line.split("\t")[0] for line in lines).items() if n >= 50}
+    assert flagged["ordinary"] == busy - {"crawler", "reloader", "shared"}
+    assert len(flagged["ordinary"] | flagged["too_few_clicks"]) == 151
 
 
 def test_the_audience_without_the_flagged_users(spark, medium_dir):
     verdicts = learning.detect_automated_users(spark, medium_dir).collect()
-    kept = {user.uid for user in verdicts if user.verdict == "ordinary"}
+    kept = {user.uid for user in verdicts if user.verdict not in ("robot", "shared")}
     assert 0.98 * len(verdicts) < len(kept) < len(verdicts)
     audiences = exact(medium_dir, "SELECT category, list(uid) FROM members GROUP BY category")
     expected = []
