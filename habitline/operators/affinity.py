@@ -7,7 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitline.operators.skew import with_group_size
+from habitline.operators.skew import with_group_size, with_rank_spread
 from habitline.sources.scratch import materialize, materialize_measured
 
 # MinHash layout: each band looks at a few places of one shared signature. For a Jaccard index of
@@ -18,9 +18,9 @@ BANDS = 160
 MIN_JACCARD = 0.5
 MIN_AUDIENCE = 5
 
-# A band counts only if this many different users make it up. Otherwise an id that is everywhere,
-# such as a shared one, would put unrelated small hosts into one huge bucket.
-MIN_BAND_USERS = 3
+# Ids that are everywhere, such as shared ones, put unrelated small hosts into huge buckets. Hosts
+# in a bucket larger than this are paired through their rarest users instead.
+MAX_BUCKET_HOSTS = 16
 
 # Candidates whose signatures agree less than this are dropped before the exact count.
 MIN_AGREEMENT = 0.3
@@ -70,7 +70,7 @@ def frequent_host_sets(
 def similar_hosts(clicks: DataFrame) -> DataFrame:
     """Pairs of hosts whose audiences have a Jaccard index of 0.5 or more, with exact figures.
 
-    MinHash proposes the pairs, so a few may be missed, and hosts are never paired up per user.
+    MinHash proposes the pairs, so a few may be missed.
     """
     audience = materialize(clicks.select("host", "uid").distinct())
     candidates = materialize(candidate_pairs(audience))
@@ -90,36 +90,70 @@ def similar_hosts(clicks: DataFrame) -> DataFrame:
 
 def candidate_pairs(audience: DataFrame) -> DataFrame:
     """``(smaller, larger, summed_users)`` for the likely pairs among distinct ``(host, uid)``."""
+    hosts = host_signatures(audience)
+    agreeing = F.size(F.array_remove(F.zip_with("left", "right", lambda a, b: a == b), False))
+    return (
+        colliding_pairs(hosts, audience)
+        .distinct()
+        .join(hosts.selectExpr("host AS smaller", "signature AS left"), "smaller")
+        .join(hosts.selectExpr("host AS larger", "signature AS right"), "larger")
+        .where(agreeing >= SIGNATURE_LENGTH * MIN_AGREEMENT)
+        .select("smaller", "larger", "summed_users")
+    )
+
+
+def host_signatures(audience: DataFrame) -> DataFrame:
+    """``(host, users, signature)`` for the hosts with enough users."""
     minima = ", ".join(
         f"min_by(user_hash, xxhash64({seed}, user_hash))" for seed in range(SIGNATURE_LENGTH)
     )
     # Sizing the audiences brings a host's rows together, so few partial signatures are shuffled.
-    hosts = materialize(
+    return materialize(
         with_group_size(audience.selectExpr("host", "xxhash64(uid) AS user_hash"), "host", "users")
         .where(F.col("users") >= MIN_AUDIENCE)
         .groupBy("host", "users")
         .agg(F.expr(f"array({minima})").alias("signature"))
     )
-    buckets = (
-        hosts.selectExpr("*", f"explode({_band_places_sql()}) AS places")
-        .withColumn("band", F.array([F.expr(f"signature[places[{i}]]") for i in range(BAND_WIDTH)]))
-        .where(F.size(F.array_distinct("band")) >= MIN_BAND_USERS)
-        .select(F.xxhash64("places", "band").alias("bucket"), "host", "users")
+
+
+def colliding_pairs(hosts: DataFrame, audience: DataFrame) -> DataFrame:
+    """Every similar pair of hosts that shares a bucket, and some others, with repeats."""
+    band = [F.expr(f"signature[places[{i}]]") for i in range(BAND_WIDTH)]
+    buckets = hosts.selectExpr("*", f"explode({_band_places_sql()}) AS places").select(
+        F.xxhash64("places", *band).alias("bucket"), "host", "users"
     )
-    collisions = (
-        buckets.toDF("bucket", "smaller", "few")
-        .join(buckets.toDF("bucket", "larger", "many").hint("merge"), "bucket")
+    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > MAX_BUCKET_HOSTS))
+    if crowded.isEmpty():
+        return _pair_up(buckets, buckets)
+    small = buckets.join(crowded, "bucket", "left_anti")
+    in_crowds = buckets.join(crowded, "bucket").select("host", "users").distinct()
+    return _pair_up(small, small).union(_pairs_by_rare_users(audience.join(in_crowds, "host")))
+
+
+def _pairs_by_rare_users(uses: DataFrame) -> DataFrame:
+    """Pair hosts through the first users of each, rarest first, which loses no similar pair.
+
+    At a Jaccard index of ``j``, the shared users are at least ``2j / (1 + j)`` of the smaller host
+    and ``j`` of the larger. So the rarest of them cannot come late in either.
+    """
+    spread = with_group_size(materialize(uses), "uid", "hosts")
+    ranked = with_rank_spread(spread, "host", [F.col("hosts"), F.col("uid")], "rank")
+
+    def leading(shared: float) -> DataFrame:
+        is_early = F.col("users") - F.col("rank") + 1 >= F.round(F.col("users") * shared, 6)
+        return ranked.where(is_early).select("uid", "host", "users")
+
+    return _pair_up(leading(2 * MIN_JACCARD / (1 + MIN_JACCARD)), leading(MIN_JACCARD))
+
+
+def _pair_up(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Join two tables of ``(key, host, users)``, keeping the pairs whose sizes allow a match."""
+    return (
+        smaller.toDF("key", "smaller", "few")
+        .join(larger.toDF("key", "larger", "many").hint("merge"), "key")
         .where("few < many OR (few = many AND smaller < larger)")
         .where(F.col("few") >= F.col("many") * MIN_JACCARD)
         .selectExpr("smaller", "larger", "few + many AS summed_users")
-        .distinct()
-    )
-    agreeing = F.size(F.array_remove(F.zip_with("left", "right", lambda a, b: a == b), False))
-    return (
-        collisions.join(hosts.selectExpr("host AS smaller", "signature AS left"), "smaller")
-        .join(hosts.selectExpr("host AS larger", "signature AS right"), "larger")
-        .where(agreeing >= SIGNATURE_LENGTH * MIN_AGREEMENT)
-        .select("smaller", "larger", "summed_users")
     )
 
 

@@ -83,25 +83,38 @@ def time_share(clicks: DataFrame) -> DataFrame:
 def category_transitions(visits: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
     """How often a visit to one category is followed by a visit to another, or to the same.
 
-    Successors are found in three widening steps: within a run of line ids, within the second, and
-    within the day. Only the first and last visit of each group take part in the next step.
+    The visits are shuffled once, into runs of line ids within a user's second, where their own
+    transitions are counted. One row per run then goes on to meet the next run.
     """
-    rows = visits.selectExpr(
+    in_run = F.sort_array(F.collect_list(F.struct("line_id", "category")))["category"]
+    runs = visits.groupBy("uid", "epoch_s", F.expr(f"line_id DIV {run_length:d} AS run")).agg(
+        in_run.alias("categories")
+    )
+    steps = """transform(slice(categories, 2, size(categories)), (next, i) ->
+        (categories[i] AS from_category, next AS to_category))"""
+    tallies = """transform(array_distinct(steps), step -> (
+        step.from_category AS from_category,
+        step.to_category AS to_category,
+        size(steps) - size(array_remove(steps, step)) AS transitions))"""
+    counted = runs.withColumn("steps", F.expr(steps)).selectExpr(
         "uid",
         "epoch_s",
-        "line_id",
-        "category AS from_category",
-        "string(NULL) AS to_category",
-        "true AS is_edge",
+        "run",
+        "categories[0] AS first",
+        "element_at(categories, -1) AS last",
+        f"{tallies} AS tallies",
     )
-    second = F.col("epoch_s")
-    rows = _link_successors(rows, second, F.expr(f"line_id DIV {run_length:d}"))
-    rows = _link_successors(rows, second)
-    rows = _link_successors(_in_day_blocks(rows, -MAX_GAP_S), F.col("block"))
+    in_order = Window.partitionBy("uid", "block").orderBy("epoch_s", "run")
+    follows = F.lead("epoch_s").over(in_order) - F.col("epoch_s") <= MAX_GAP_S
+    onward = F.expr("(last AS from_category, next AS to_category, 1 AS transitions)")
     return (
-        rows.where("NOT is_margin AND to_category IS NOT NULL")
+        _in_day_blocks(counted, -MAX_GAP_S)
+        .withColumn("next", F.when(follows, F.lead("first").over(in_order)))
+        .where("NOT is_margin")
+        .select(F.inline(F.concat("tallies", F.array(onward))))
+        .where("to_category IS NOT NULL")
         .groupBy("from_category", "to_category")
-        .agg(F.count("*").alias("transitions"))
+        .agg(F.sum("transitions").alias("transitions"))
         .withColumn("share", share_of_sum("transitions", "from_category"))
     )
 
@@ -158,21 +171,3 @@ def _in_day_blocks(rows: DataFrame, reach_s: int) -> DataFrame:
     reached = period_number(F.col("epoch_s") + reach_s, DAY_S)
     blocks = rows.withColumn("block", F.explode(F.sequence(own, reached)))
     return blocks.withColumn("is_margin", F.col("block") != own)
-
-
-def _link_successors(rows: DataFrame, *group: Column) -> DataFrame:
-    """Fill ``to_category`` among the edge rows of each group; the others pass through alone."""
-    is_edge = F.col("is_edge")
-    in_order = Window.partitionBy("uid", *group, F.when(~is_edge, F.col("line_id"))).orderBy(
-        "epoch_s", "line_id"
-    )
-    next_s = F.lead("epoch_s").over(in_order)
-    successor = F.when(
-        next_s - F.col("epoch_s") <= MAX_GAP_S, F.lead("from_category").over(in_order)
-    )
-    return rows.withColumns(
-        {
-            "to_category": F.coalesce("to_category", successor),
-            "is_edge": is_edge & (next_s.isNull() | F.lag("epoch_s").over(in_order).isNull()),
-        }
-    )

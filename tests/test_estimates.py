@@ -107,11 +107,21 @@ def test_pairs_right_at_the_limit_are_nearly_all_found(spark, shared, only_a, on
     assert len(found) >= 0.93 * pairs
 
 
-def test_ids_that_are_everywhere_propose_no_pairs(spark):
-    audience = spark.range(10_000).selectExpr(
-        "string(id DIV 5) AS host", "string(if(id % 5 < 2, id % 5, id)) AS uid"
+@pytest.mark.parametrize(("everywhere", "users"), [(2, 5), (3, 5), (5, 8)])
+def test_ids_that_are_everywhere_propose_fewer_pairs_than_hosts(spark, everywhere, users):
+    audience = spark.range(2000 * users).selectExpr(
+        f"string(id DIV {users}) AS host",
+        f"string(if(id % {users} < {everywhere}, id % {users}, id)) AS uid",
     )
-    assert affinity.candidate_pairs(audience).isEmpty()
+    assert affinity.colliding_pairs(affinity.host_signatures(audience), audience).count() < 2000
+
+
+def test_a_crowded_bucket_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "MAX_BUCKET_HOSTS", 0)
+    audiences = {"a": "123456", "b": "3456xy", "c": "12345", "d": "12345pqrst", "e": "123klm"}
+    uses = [(host, uid) for host, uids in audiences.items() for uid in uids]
+    found = affinity.similar_hosts(spark.createDataFrame(uses, "host STRING, uid STRING"))
+    assert rows(found) == [("a", "b", 4, 0.5), ("a", "c", 5, 5 / 6), ("c", "d", 5, 0.5)]
 
 
 def test_frequent_sets_count_users_without_a_host_towards_the_percentage(spark):
