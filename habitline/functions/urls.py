@@ -28,3 +28,17 @@ def tolerant_host(url: Column) -> Column:
     """The lower-case host of an http or https URL, without login, port or trailing dots."""
     name = F.regexp_extract(url, r"(?i)^https?://(?:[^/?#]*@)?([^/?#:]*[^/?#:.])?", 1)
     return F.nullif(F.translate(name, string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+
+
+def search_term(url: Column) -> Column:
+    """The first ``q`` or ``word`` parameter: decoded, trimmed, and with A to Z in lower case.
+
+    A term with a broken escape or ill-formed UTF-8 stays undecoded. Without a term it is empty.
+    """
+    query = F.regexp_extract(url, r"^[^#?]*+\?([^#]*)", 1)
+    written = F.regexp_extract(query, r"(?:^|&)(?:q|word)=([^&]*)", 1)
+    # The decoder turns ill-formed bytes into U+FFFD, so the genuine ones are hidden for the test.
+    trial = F.try_url_decode(F.regexp_replace(written, "(?i)%EF%BF%BD|\ufffd", "_"))
+    is_sound = ~written.rlike("%(?![0-9A-Fa-f]{2})") & ~trial.contains("\ufffd")
+    decoded = F.when(is_sound, F.try_url_decode(written)).otherwise(written)
+    return F.translate(F.trim(decoded), string.ascii_uppercase, string.ascii_lowercase)
