@@ -9,15 +9,12 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from habitline.sources.tables import SCHEMAS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
