@@ -24,8 +24,9 @@ MAX_SEVERITY = 0.25
 # doubtful word count for more in a short text than in a long one, where it may be chance.
 BREVITY_FEATURES = 16
 
-# The likelihood-ratio statistic from which a feature is taken to go with toxic labels; chance
-# reaches it once in a thousand times.
+# A term gets a weight only if it multiplies the odds of a toxic label by this much, with a
+# likelihood-ratio statistic that chance reaches once in a thousand times.
+MIN_ODDS_RATIO = 2.0
 MIN_ASSOCIATION = 10.83
 
 
@@ -158,7 +159,8 @@ def _telling_features(examples: DataFrame) -> DataFrame:
 
     toxic, harmless = F.col("toxic"), F.col("seen") - F.col("toxic")
     association = deviance(toxic, toxic_share) + deviance(harmless, 1 - toxic_share)
-    is_abusive = (toxic > F.col("seen") * toxic_share) & (association > MIN_ASSOCIATION)
+    min_odds = MIN_ODDS_RATIO * toxic_share / (1 - toxic_share)
+    is_abusive = (toxic > harmless * min_odds) & (association > MIN_ASSOCIATION)
     telling = (
         uses.groupBy("feature")
         .agg(F.count("*").alias("seen"), F.count_if(is_toxic).alias("toxic"))
