@@ -17,8 +17,8 @@ from habitline.sources.scratch import materialize
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn severity from the labelled documents, and drop all that the model rejects."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Learn severity from the folder's labelled documents, and drop all that the model rejects."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

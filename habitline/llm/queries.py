@@ -32,10 +32,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.SeverityModel:
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
     """A model of three grades, harmless, toxic and severe, from the folder's yes-or-no labels."""
-    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
-    grades = labels.selectExpr("doc_id", "toxic AS grade")
+    documents = read_corpus_table(spark, data_dir)
+    grades = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     return toxicity.fit_severity_model(documents, grades, split_top_grade=True)
 
 
@@ -121,7 +121,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 2, and whether it counts as toxic."""
     documents = read_corpus_table(spark, data_dir)
-    return toxicity.grade_documents(documents, toxicity_model(documents, data_dir))
+    return toxicity.grade_documents(documents, toxicity_model(spark, data_dir))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

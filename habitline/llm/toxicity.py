@@ -29,6 +29,8 @@ BREVITY_FEATURES = 16
 MIN_ODDS_RATIO = 2.0
 MIN_ASSOCIATION = 10.83
 
+_TEXTS_PER_STEP = 500
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -39,14 +41,20 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``score``, the sum of the weights of its features."""
+        """Replace ``text`` by ``score``: its features' weights, or 0 without an abusive term."""
 
         @F.arrow_udf("double")
         def weigh(features: pa.Array) -> pa.Array:
             weights = np.zeros(HASH_BUCKETS, np.float32)
             weights[self.features] = self.weights
-            slices = [features[start : start + 500] for start in range(0, len(features) + 1, 500)]
-            return pa.array(np.concatenate([sum_weights(some, weights) for some in slices]))
+            is_abusive = weights > 0
+            is_abusive[:BREVITY_FEATURES] = False
+            starts = range(0, len(features) + 1, _TEXTS_PER_STEP)
+            scores = [
+                sum_weights(some, weights) * (sum_weights(some, is_abusive) > 0)
+                for some in (features.slice(start, _TEXTS_PER_STEP) for start in starts)
+            ]
+            return pa.array(np.concatenate(scores))
 
         featured = with_computed(rows, "features", text_features(text_or_empty()))
         return featured.withColumn("score", weigh("features")).drop("text", "features")
@@ -55,6 +63,10 @@ class SeverityModel:
         """The mean grade, which is the sum of the chances of exceeding each threshold."""
         return sum(1 / (1 + F.exp(threshold - score)) for threshold in self.thresholds.tolist())
 
+    def is_toxic(self, score: Column, max_severity: float) -> Column:
+        """Whether a text has an abusive term and is more severe than allowed."""
+        return (score > 0) & (self.expected_severity(score) > max_severity)
+
     def median_grade(self, score: Column) -> Column:
         """The number of thresholds below the score."""
         return sum((score > threshold).cast("int") for threshold in self.thresholds.tolist())
@@ -122,16 +134,15 @@ def grade_documents(
 ) -> DataFrame:
     """``(doc_id, expected_severity, grade, toxic)`` for every row, without a shuffle.
 
-    A document is toxic above ``max_severity``, not at it. Only the text counts, so ids may be null
-    or repeated, and an empty text has the lowest severity that there is.
+    A document is toxic above ``max_severity``, not at it. A text without an abusive term, such as
+    an empty one, never is. Only the text counts, so ids may be null or repeated.
     """
     score = F.col("score")
-    severity = model.expected_severity(score)
     return model.with_score(documents.select("doc_id", "text")).select(
         "doc_id",
-        severity.alias("expected_severity"),
+        model.expected_severity(score).alias("expected_severity"),
         model.median_grade(score).alias("grade"),
-        (severity > max_severity).alias("toxic"),
+        model.is_toxic(score, max_severity).alias("toxic"),
     )
 
 
@@ -140,7 +151,7 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that :func:`grade_documents` does not call toxic."""
     scored = model.with_score(wrap_rows(documents, ["text"]))
-    return scored.where(model.expected_severity(F.col("score")) <= max_severity).select("row.*")
+    return scored.where(~model.is_toxic(F.col("score"), max_severity)).select("row.*")
 
 
 def _telling_features(examples: DataFrame) -> DataFrame:

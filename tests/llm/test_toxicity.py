@@ -57,6 +57,12 @@ def test_yes_or_no_labels_are_split_by_the_number_of_insults(spark):
     assert [grade for _, _, grade, _ in graded] == [n % 3 for n in range(600)]
 
 
+def test_labels_that_no_term_explains_condemn_nothing(spark):
+    documents = corpus(spark, numbered(["short", prose(1, 50), None]))
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id LONG, grade INT")
+    assert drop_toxic(documents, fit_severity_model(documents, labels)).count() == 3
+
+
 def test_held_out_accuracy(spark, large_dir):
     documents = read_corpus_table(spark, large_dir)
     labels = read_corpus_table(spark, large_dir, "labels").selectExpr("doc_id", "toxic AS grade")
