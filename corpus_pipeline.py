@@ -1,8 +1,9 @@
 """From raw documents to the layout of packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return documents with the columns that they were given. Null texts count
-as empty, an empty table stays empty, and the operators' docstrings cover null and repeated ids.
+tables. All but the last return documents with the columns that they were given, whatever those are
+called. In every stage a null text counts as empty, long texts are processed whole, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,18 @@ from habitline.sources.scratch import materialize
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn severity from the folder's labelled documents, and drop all that the model rejects."""
+    """Learn severity from the folder's labelled documents, and drop all that the model rejects.
+
+    Each row is judged by its text alone, so ids may be null or repeated.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely shared line in one document, and bring ``n_chars`` up to date."""
+    """Leave each widely shared line in one document, and bring ``n_chars`` up to date.
+
+    Every row stays. Repeated rows count as one document, and rows without an id lose no line.
+    """
     edited = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return edited
@@ -30,17 +37,26 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes are linked at two bits or fewer."""
+    """Keep one document of each group whose SimHashes are linked at two bits or fewer.
+
+    The smallest id stays, once if its row is repeated. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its weight. Repeats keep their id."""
+    """Drop and repeat documents until each source has its weight. Repeats keep their id.
+
+    The null source is a source, and ids may be null or repeated.
+    """
     return mix_documents(docs, SOURCE_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences. One row per piece."""
+    """Place the tokens of every row, repeats included, in sequences. One row per piece.
+
+    Pieces of equal length go in the order of their ids, which may be null.
+    """
     return packing_layout(docs)
 
 

@@ -72,13 +72,18 @@ def find_copies(documents: DataFrame, index: DataFrame, history: DataFrame) -> D
 
     ``group_size`` counts the rows of ``documents``, repeated ones each time; these share a verdict.
     A row without an id is kept only if no row with an id has its text.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     digests = materialize(_digests(documents))
     counted = materialize(digests.groupBy("digest").agg(F.count("*").alias("copies")))
     claims = materialize(join_split(digests, materialize(look_up(counted, index)), "digest"))
     is_alone = F.expr("copies = 1 AND (winner IS NULL OR winner <=> doc_id)")
     alone = claims.where(is_alone).selectExpr(
-        "doc_id", "doc_id AS keep_id", "1L AS group_size", "isnotnull(winner) AS in_history", "digest"
+        "doc_id",
+        "doc_id AS keep_id",
+        "1L AS group_size",
+        "isnotnull(winner) AS in_history",
+        "digest",
     )
     suspects = _with_texts(claims.where(~is_alone), documents)
     verdicts = alone.unionByName(_compare_bytes(suspects, history).select(alone.columns))
@@ -162,7 +167,8 @@ def _normalised() -> Column:
 
 
 def _digests(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), text_digest(_normalised()).alias("digest"))
+    digest = text_digest(_normalised())
+    return documents.select(F.col("doc_id").cast("long"), digest.alias("digest"))
 
 
 def _spread(name: str, ways: Column | int) -> Column:

@@ -72,6 +72,7 @@ def judge_documents(
     expression, such as the domain of a URL. Where it is null or empty, the document stands alone:
     ``host_rate`` is null and ``host_ok`` true. Repeated rows count each time, and ``doc_id`` is
     only passed on, so it may be null. An empty text is too short.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     broken = [F.when(F.expr(condition), F.lit(name)) for name, condition in rules.items()]
     checked = materialize(
@@ -115,7 +116,8 @@ def text_signals(documents: DataFrame, host: Column | str = "source") -> DataFra
         "doc_id", F.coalesce(host, F.lit("")).alias("host"), text_or_empty().alias("text")
     )
     rows = with_computed(rows, "words", words_of(text))
-    rows = with_computed(rows, "lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+    lines_with_words = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    rows = with_computed(rows, "lines", lines_with_words)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -124,7 +126,8 @@ def text_signals(documents: DataFrame, host: Column | str = "source") -> DataFra
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
     }
-    return rows.select("doc_id", "host", *[n.cast("long").alias(name) for name, n in counts.items()])
+    signals = [count.cast("long").alias(name) for name, count in counts.items()]
+    return rows.select("doc_id", "host", *signals)
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -140,7 +143,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
-            return window["text"].isin(F.get(in_order, i - 1)["text"], F.get(in_order, i + 1)["text"])
+            return window["text"].isin([F.get(in_order, i + side)["text"] for side in (-1, 1)])
 
         return F.sort_array(F.filter(in_order, has_twin)["start"])
 

@@ -23,5 +23,5 @@ def as_lookup(findings: DataFrame) -> DataFrame:
 
 
 def wrap_rows(documents: DataFrame, exposed: Sequence[Column | str]) -> DataFrame:
-    """The ``exposed`` columns and the whole ``row``, whose names no working column can clash with."""
+    """The ``exposed`` columns and the whole ``row``, safe from clashes with working columns."""
     return documents.select(*exposed, F.struct("*").alias("row"))

@@ -60,7 +60,8 @@ def dedup_lines(
 ) -> DataFrame:
     """``(doc_id, n_lines, n_dropped, keep_runs, text)`` for every row, with its bitmap applied.
 
-    A null or empty text is one empty line. A text that loses all its lines becomes empty.
+    A null or empty text is one empty line. A text that loses all its lines becomes empty. Other
+    columns are ignored, and an empty table gives no rows. For ids, see :func:`keep_bitmaps`.
     """
     bitmaps = keep_bitmaps(documents, min_chars, min_documents)
     dropped_runs = F.filter("keep_runs", lambda _, i: i % 2 == 1)
@@ -126,10 +127,11 @@ def _run_lengths(dropped: Column) -> Column:
     """The runs of a bitmap, from the sorted positions of its zeros."""
     following = F.transform(dropped, lambda position: position + 1)
     edges = F.concat(F.array_except(dropped, following), F.array_except(following, dropped))
-    return let(
-        F.sort_array(edges),
-        lambda ends: F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0))),
-    )
+
+    def differences(ends: Column) -> Column:
+        return F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
+
+    return let(F.sort_array(edges), differences)
 
 
 def _with_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:

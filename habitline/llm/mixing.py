@@ -56,6 +56,7 @@ def count_copies(documents: DataFrame, mix: Mix) -> DataFrame:
 
     The null source is a source, and a source without words gets no copies. The order depends only
     on seed, id and text, so reruns agree, ids may be null, and repeated rows are taken together.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     sized = _sized(documents, mix.seed)
     hot_sources = find_hot_keys(sized, "key")
@@ -100,8 +101,8 @@ def _key_and_draw(seed: int) -> list[Column]:
 
 
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
-    size = F.size(words_of(text_or_empty())).cast("long")
-    return materialize(documents.select("doc_id", "source", size.alias("size"), *_key_and_draw(seed)))
+    size = F.size(words_of(text_or_empty())).cast("long").alias("size")
+    return materialize(documents.select("doc_id", "source", size, *_key_and_draw(seed)))
 
 
 def _plan(sized: DataFrame, mix: Mix, hot_sources: list) -> DataFrame:
@@ -123,7 +124,8 @@ def _plan(sized: DataFrame, mix: Mix, hot_sources: list) -> DataFrame:
         .withColumn("lacking", F.expr("target - epochs * source_size"))
     )
 
-    piles = join_split(sized, targets, "key", hot_sources).groupBy("key", "n_piles", "lacking", _pile())
+    targeted = join_split(sized, targets, "key", hot_sources)
+    piles = targeted.groupBy("key", "n_piles", "lacking", _pile())
     last_piles = materialize(
         _after_earlier(piles.agg(size), "pile")
         .where("0 < lacking AND lacking <= size")

@@ -115,7 +115,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: each sequence's tokens and where its pieces begin."""
+    """``(sequence_id, ids, doc_ids, offsets)``: the tokens, and where each piece begins."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     no_ids = F.lit(b"")
     return (

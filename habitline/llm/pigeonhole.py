@@ -53,7 +53,7 @@ class BitPartition:
         return np.array([_as_number(some) for some in combinations(self.bits, distance)], np.int64)
 
     def costs(self, fingerprints: np.ndarray, total: int, max_distance: int) -> np.ndarray:
-        """Per threshold from -1 and fingerprint, the estimated candidates and the cost of probing."""
+        """Per threshold from -1 and fingerprint, the estimated cost of candidates and probes."""
         values, counts = np.array(self.common, np.int64).reshape(-1, 2).T
         distances = _distance((fingerprints & self.mask)[:, None], values)
         per_value = (total - counts.sum()) / 2.0 ** len(self.bits)
@@ -137,9 +137,9 @@ def cheapest_partition_count(total: int, max_distance: int) -> int:
     """Large corpora get fewer and wider partitions, whose buckets stay small, and more probes."""
 
     def cost(n_partitions: int) -> float:
-        groups = np.array_split(range(BITS), n_partitions)
+        parts = [BitPartition(tuple(bits)) for bits in np.array_split(range(BITS), n_partitions)]
         typical = np.zeros(1, np.int64)
-        costs = np.array([BitPartition(tuple(g)).costs(typical, total, max_distance) for g in groups])
+        costs = np.array([part.costs(typical, total, max_distance) for part in parts])
         shares = allocate_thresholds(costs)[:, 0] + 1
         return costs[range(n_partitions), shares].sum() + n_partitions * ENTRY_COST
 

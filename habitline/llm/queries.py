@@ -91,7 +91,8 @@ WITH texts AS (
                OR 10 * n_symbols > n_words OR 100 * n_dup_lines > 30 * n_lines AS failed
     FROM signals
 ), hosts AS (
-    SELECT host, count(*) AS n, avg(failed::INT) AS rate FROM checked WHERE host NOTNULL GROUP BY host
+    SELECT host, count(*) AS n, avg(failed::INT) AS rate
+    FROM checked WHERE host IS NOT NULL GROUP BY host
 ), prior AS (
     SELECT avg(rate) AS mean, avg(1 / n) AS noise,
            CASE WHEN mean IN (0, 1) OR noise = 1 THEN 0
@@ -216,7 +217,9 @@ WITH words AS (
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 20 AS is_whole
     FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    )
 ), judged AS (
     SELECT *, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, position) > 1
                   AS is_repeat

@@ -57,6 +57,7 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
     Every row counts as a document, repeated ones too. Rows that share an id lose each other's
     revealing terms, and rows without an id lose only their identifiers.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     sightings = _sightings(texts, policy)

@@ -48,6 +48,7 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id reachable. Texts without words share one fingerprint. Rows without an id link
     like any other; a group of only such rows has a null ``component_id``.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash(text_or_empty(), shingle_words)
     return group_fingerprints(

@@ -49,6 +49,7 @@ def remove_repeated_passages(
 
     Rows that share an id follow each other in the order of their texts, so a repeated row is a
     copy like any other. Rows without an id have no place in the order and stay as they are.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
 
     Windows are told apart by their bucket and a 64-bit code. As buckets do not grow with the
     corpus, about one window in 10**13 is mistaken for another, at any size.
@@ -77,7 +78,7 @@ def window_lengths(min_words: int) -> list[int]:
 
 @dataclass(frozen=True)
 class _Level:
-    """Early levels only rule windows out, so 32-bit codes do. The last one also says who is first."""
+    """Early levels only rule windows out, so 32-bit codes do. The last also says who is first."""
 
     length: int
     n_buckets: int
@@ -85,8 +86,8 @@ class _Level:
 
     @property
     def schema(self) -> str:
-        entries = "codes ARRAY<BIGINT>, doc_ids ARRAY<BIGINT>" if self.is_last else "codes ARRAY<INT>"
-        return f"block BIGINT, bucket BIGINT, candidates BINARY, {entries}"
+        codes = "ARRAY<BIGINT>, doc_ids ARRAY<BIGINT>" if self.is_last else "ARRAY<INT>"
+        return f"block BIGINT, bucket BIGINT, candidates BINARY, codes {codes}"
 
 
 class _Block:
@@ -161,15 +162,16 @@ def _ask(answered: _Level | None, level: _Level, block: _Block, answers: pa.Tabl
             "block": pa.repeat(block.rows["block"][0], len(buckets)),
             "bucket": buckets.astype(np.int64),
             "candidates": pa.array(bitmaps, pa.binary()),
-            **{name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in entries.items()},
         }
+        | {name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in entries.items()}
     )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Flag the codes that another block has too or, given ids, that a smaller id has."""
     codes = questions["codes"].combine_chunks()
-    _, kinds, counts = np.unique(codes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    kinds = np.unique_inverse(codes.flatten().to_numpy()).inverse_indices
+    counts = np.bincount(kinds)
     if "doc_ids" in questions.column_names:
         doc_ids = questions["doc_ids"].combine_chunks().flatten().to_numpy()
         earliest = np.full(len(counts), doc_ids.max())

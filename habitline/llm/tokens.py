@@ -33,7 +33,8 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     """``(doc_id, ids)`` per row: the text's ids and ``end_id``, as little-endian 32-bit numbers.
 
     No other special token is added, and the name of one in a text is ordinary text. The tokenizer
-    file is read here and sent to the executors.
+    file is read here and sent to the executors. ``doc_id`` may be null or repeated.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encode = _encode_by_word if _is_byte_level(json.loads(definition)) else _encode_whole
@@ -73,7 +74,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The same ids as ``_encode_whole``, several times faster: each distinct word is encoded once."""
+    """The same ids as ``_encode_whole``, but faster: each distinct word is encoded once."""
     words, first_words = _cut_into_words(texts.cast(pa.large_string()))
     ids_of_word = _encode_words(tokenizer, words.dictionary)
     for first, end in zip(first_words, first_words[1:]):

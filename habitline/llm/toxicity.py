@@ -73,12 +73,13 @@ class SeverityModel:
 
 
 def text_features(text: Column) -> Column:
-    """A text's brevity, and the hashes of its words and of their stems, which cover unseen forms."""
+    """A text's brevity, and the hashes of its words and their stems, which cover unseen forms."""
 
     def hashed(words: Column, letters: int | None) -> Column:
         def bucket(word: Column) -> Column:
             code = F.xxhash64(F.lit(letters), word.substr(1, letters) if letters else word)
-            return (F.pmod(code, F.lit(HASH_BUCKETS - BREVITY_FEATURES)) + BREVITY_FEATURES).cast("int")
+            place = F.pmod(code, F.lit(HASH_BUCKETS - BREVITY_FEATURES))
+            return (BREVITY_FEATURES + place).cast("int")
 
         return F.transform(words, bucket)
 
@@ -136,6 +137,7 @@ def grade_documents(
 
     A document is toxic above ``max_severity``, not at it. A text without an abusive term, such as
     an empty one, never is. Only the text counts, so ids may be null or repeated.
+    Null texts are empty, other columns are ignored, and an empty table gives no rows.
     """
     score = F.col("score")
     return model.with_score(documents.select("doc_id", "text")).select(

@@ -32,8 +32,9 @@ def write_warc(
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the smallest id is a response
     and the others revisit it. A null ``html`` is empty and a null ``url`` is ``about:blank``. A
-    repeated row repeats its record, and rows without an id are always responses. Files are plain,
-    and so can be read in splits, unless ``compression`` is ``gzip``.
+    repeated row repeats its record, and rows without an id are always responses. Other columns are
+    ignored, and an empty table gives an empty archive. Files are plain, and so can be read in
+    splits, unless ``compression`` is ``gzip``.
     """
     captures = pages.select(
         "page_id",
@@ -91,8 +92,8 @@ def _target_uri() -> Column:
 
 
 def _find_revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """``(page_id, content, original)``. Payloads are compared by SHA-256, as SHA-1 can be forged."""
-    eligible = captures.where(F.col("page_id").isNotNull() & (F.octet_length("payload") >= min_bytes))
+    """``(page_id, content, original)``. SHA-256 compares payloads, as SHA-1 can be forged."""
+    eligible = captures.where("page_id IS NOT NULL").where(F.octet_length("payload") >= min_bytes)
     slim = materialize(eligible.drop("payload"))
     originals = materialize(
         slim.groupBy("content")

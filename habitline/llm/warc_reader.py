@@ -62,7 +62,7 @@ def _read_fragments(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def _with_headers(fragments: DataFrame) -> DataFrame:
-    """Add ``headers``, and the ``block_start`` within the value and ``block_bytes`` that they give."""
+    """Add ``headers``, and from them ``block_start`` within the value and ``block_bytes``."""
     # The delimiter took the last line feed, which may be the one that ends the headers.
     head = F.substring_index(F.concat("value", F.lit("\n")), BLANK_LINE, 1)
     headers = F.col("headers")
@@ -77,7 +77,7 @@ def _with_headers(fragments: DataFrame) -> DataFrame:
 
 
 def _locate(fragments: DataFrame) -> DataFrame:
-    """``(file, start, end, successor, checksum)`` of each fragment; only candidates have successors.
+    """``(file, start, end, successor, checksum)`` per fragment; only candidates have successors.
 
     A task knows only the order and sizes of its own fragments. Running sums within each split and
     over the splits of a file turn those into offsets.
@@ -146,7 +146,9 @@ def _whole_records(fragments: DataFrame, located: DataFrame, records: DataFrame)
     def zone(offset: str) -> Column:
         return F.expr(f"{offset} div {_ZONE_BYTES}")
 
-    cut = records.where("successor > end").selectExpr("file", "start AS record", "successor AS stop")
+    cut = records.where("successor > end").selectExpr(
+        "file", "start AS record", "successor AS stop"
+    )
     if cut.isEmpty():
         return fragments.select("file", "value")
     zones = cut.withColumn("zone", F.explode(F.sequence(zone("record"), zone("stop"))))

@@ -39,8 +39,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "ONE",
-    "Émile Zola x\u0085y \x00 \x1c 😀 İstanbul ẞ",
-    "émile zola x\u0085y \x00 \x1c 😀 İstanbul ẞ",
+    "Émile\u00a0Zola\u2003x\u0085y \x00 \x1c 😀 İstanbul ẞ",
+    "émile\u00a0zola\u2003x\u0085y \x00 \x1c 😀 İstanbul ẞ",
     "x" * 50_000,
     "again " * 20_000,
     prose(-1, 30_000),

@@ -14,7 +14,7 @@ from tests.llm.corpora import CLASHING, corpus
 
 def skewed_documents():
     rng = random.Random(1)
-    sources = ["B"] * 3 + ["a"] * 600 + ["é"] * 200 + ["￿"] * 80 + ["😀"] * 100 + [None] * 50
+    sources = ["B"] * 3 + ["a"] * 600 + ["é"] * 200 + ["\uffff"] * 80 + ["😀"] * 100 + [None] * 50
     documents = [(n, "w " * rng.randrange(40), source) for n, source in enumerate(sources)]
     return documents + [(2000, None, "a"), (2001, "w " * 3000, "a"), (None, "w w", None)]
 
@@ -23,7 +23,7 @@ def plain_targets(sizes, weights, max_epochs=3):
     targets, left = {}, sum(sizes.values())
     while True:
         share = left / sum(weight for name, weight in weights.items() if name not in targets)
-        unclamped = {name: weight * share for name, weight in weights.items() if name not in targets}
+        unclamped = {name: weights[name] * share for name in weights if name not in targets}
         over = [name for name, target in unclamped.items() if target > max_epochs * sizes[name]]
         if not over:
             return targets | unclamped
@@ -44,9 +44,10 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, monkeypatch
     for row in count_copies(corpus(spark, skewed_documents()), SOURCE_MIX).collect():
         by_source[row.source].append(row)
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
-    targets = plain_targets(sizes, {"B": 5, "a": 2, "é": 1, "￿": 5, "😀": 2, None: 1})
+    targets = plain_targets(sizes, {"B": 5, "a": 2, "é": 1, "\uffff": 5, "😀": 2, None: 1})
     for source, own in by_source.items():
-        assert (own[0].source_size, own[0].target) == pytest.approx((sizes[source], targets[source]))
+        assert own[0].source_size == sizes[source]
+        assert own[0].target == pytest.approx(targets[source])
         taken = sum(row.size * row.copies for row in own)
         assert abs(taken - targets[source]) <= max(row.size for row in own) / 2
         epochs = targets[source] // sizes[source]

@@ -45,7 +45,7 @@ def count_gapless_sequences(placed, capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(spark, name):
     rng = random.Random(3)
-    parts = [*"   \n\t \u0085 　 \x1caZéЖ1.@[«“日😀", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\t\u00a0\u0085\u2003\u3000\u1680\x1caZéЖ1.@[«“日😀", "'s", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)] + ODD_TEXTS
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenized = rows(tokenize(corpus(spark, numbered(texts)), path, end_id=2))

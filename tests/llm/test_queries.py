@@ -24,7 +24,7 @@ ONE_ROW_EACH = [
 def odd_dir(tmp_path_factory):
     shared = prose(1, 25)
     texts = [text[:9000] if text else text for text in ODD_TEXTS]
-    texts += [f"{prose(seed, 30)}\n {shared.upper() if seed % 2 else shared}\r" for seed in range(5)]
+    texts += [f"{prose(n, 30)}\n {shared.upper() if n % 2 else shared}\r" for n in range(5)]
     sources = ["a", None, "", "é"]
     documents = [(*row, sources[row[0] % 4]) for row in numbered(texts * 2, first=-3)]
     return write_corpus(tmp_path_factory.mktemp("odd"), documents)

@@ -42,7 +42,9 @@ def test_spans_and_texts_worked_out_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("min_words, block_bytes", [(20, 10**8), (20, 10_000), (1, 50_000), (37, 50_000)])
+@pytest.mark.parametrize(
+    "min_words, block_bytes", [(20, 10**8), (20, 10_000), (1, 50_000), (37, 50_000)]
+)
 def test_any_number_of_blocks_equals_brute_force(spark, min_words, block_bytes):
     rng, book = random.Random(min_words), prose(1, 2000).split()
 

@@ -50,7 +50,7 @@ def test_harmless_rows_stay_with_all_their_columns(spark, graded_model):
 def test_yes_or_no_labels_are_split_by_the_number_of_insults(spark):
     rng, insults = random.Random(1), prose(2, 12).split()
     texts = [" ".join([prose(n + 100, 9), *rng.sample(insults, n % 3 * 4)]) for n in range(600)]
-    labels = spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(600)], "doc_id LONG, grade INT")
+    labels = spark.range(600).selectExpr("id AS doc_id", "int(id % 3 > 0) AS grade")
     documents = corpus(spark, numbered(texts))
     model = fit_severity_model(documents, labels, split_top_grade=True)
     graded = rows(grade_documents(documents, model))

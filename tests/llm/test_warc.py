@@ -18,7 +18,8 @@ from tests.llm.corpora import ODD_TEXTS, numbered, write_corpus
 
 def record(block: bytes, claimed: int | None = None) -> bytes:
     length = len(block) if claimed is None else claimed
-    return b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length:%d\r\n\r\n%s\r\n\r\n" % (length, block)
+    headers = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length:%d" % length
+    return b"\r\n\r\n".join([headers, block, b""])
 
 
 def read_in_sequence(content: bytes):
@@ -48,7 +49,8 @@ def test_pages_come_back_and_a_sequential_reader_agrees(spark, tmp_path, either_
     found = archived_pages(spark, write_corpus(tmp_path, pages), str(archive))
     assert_same_rows(rows(found), list(plain_captures(pages)))
 
-    records = [one for part in archive.glob("part-*") for one in read_in_sequence(part.read_bytes())]
+    contents = [part.read_bytes() for part in archive.glob("part-*")]
+    records = [one for content in contents for one in read_in_sequence(content)]
     stored = {block.partition(b"\r\n\r\n")[2].decode() for _, block in records}
     assert (len(records), stored) == (len(pages), {page[1] or "" for page in pages})
 
