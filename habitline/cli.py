@@ -265,7 +265,7 @@ def _file_size(parser: ArgumentParser) -> None:
 
 
 def _cutoff(parser: ArgumentParser) -> None:
-    parser.add_argument("--before", type=date.fromisoformat, required=True, help="first day to keep")
+    parser.add_argument("--before", type=date.fromisoformat, required=True, help="first day kept")
 
 
 def _requests(parser: ArgumentParser) -> None:

@@ -122,7 +122,8 @@ def colliding_pairs(hosts: DataFrame, audience: DataFrame) -> DataFrame:
     buckets = hosts.selectExpr("*", f"explode({_band_places_sql()}) AS places").select(
         F.xxhash64("places", *band).alias("bucket"), "host", "users"
     )
-    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > MAX_BUCKET_HOSTS))
+    sizes = buckets.groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_BUCKET_HOSTS))
     if crowded.isEmpty():
         return _pair_up(buckets, buckets)
     small = buckets.join(crowded, "bucket", "left_anti")

@@ -32,7 +32,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder that match a pattern of one or more levels, relative and in order."""
+    """The relative paths below a folder that match a pattern of one or more levels."""
     levels = pattern.count("/") + 1
     found = [status.getPath().toString() for status in _matches(spark, folder, pattern)]
     return ["/".join(path.split("/")[-levels:]) for path in found]

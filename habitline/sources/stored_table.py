@@ -1,6 +1,7 @@
 """Parquet tables that jobs update without ever exposing half a change."""
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -85,13 +86,13 @@ class StoredTable:
         if not folders:
             return self.spark.read.schema(self.schema).parquet().withColumn("folder", F.lit(""))
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._levels()]
+        levels = [F.expr(f"'{name}=' || string({name})") for name in self._levels()]
         rows = reader.parquet(*self._paths(folders)).select(
             *self.schema.names, F.concat_ws("/", *levels).alias("folder")
         )
-        if superseded:
-            return rows.join(self.listed(superseded), [self.key, "folder"], "anti").select(rows.columns)
-        return rows
+        if not superseded:
+            return rows
+        return rows.join(self.listed(superseded), [self.key, "folder"], "anti").select(rows.columns)
 
     def listed(self, superseded: Collection[str]) -> DataFrame:
         """The key and ``folder`` of the rows in some lists of superseded rows."""
@@ -124,7 +125,7 @@ class StoredTable:
 
         The old rows are only listed as superseded, until a compaction leaves them out.
         """
-        version, name = self.version(), _new_change()
+        version, name = self.version(), f"superseded={_new_change()}"
         stored = self.scan(version.folders, version.superseded).select(self.key, "folder")
         with cached(stored.join(keys, self.key, "left_semi").hint("rebalance")) as old_rows:
             lists = [] if old_rows.isEmpty() else [name]
@@ -146,7 +147,7 @@ class StoredTable:
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
             rows = rows.hint("rebalance", self.day_column)
         rows.write.partitionBy(levels).parquet(f"{self.path}/data", mode="append")
-        return self._find(f"change={change}*" + "/*=*" * bool(self.day_column))
+        return self._folders_of(f"{change}*")
 
     def publish(
         self, folders: list[str], superseded: list[str] | None = None, batch_id: int | None = None
@@ -165,9 +166,9 @@ class StoredTable:
         Returns the unused folders of other runs, which are the operator's to remove.
         """
         version, left = self.version(), []
-        found = self._find("change=*" + "/*=*" * bool(self.day_column)) + self._find("c[0-9a-f]*")
+        found = self._folders_of("*") + files.find(self.spark, f"{self.path}/data", "superseded=*")
         for folder in sorted(set(found) - {*version.folders, *version.superseded}):
-            change = folder.removeprefix("change=").partition("/")[0].partition("-")[0]
+            change = re.split("[=/-]", folder)[1]
             if change in _OWN_CHANGES:
                 files.remove_folder(self.spark, f"{self.path}/data/{folder}")
             else:
@@ -180,7 +181,8 @@ class StoredTable:
     def _levels(self) -> list[str]:
         return ["change", self.day_column] if self.day_column else ["change"]
 
-    def _find(self, pattern: str) -> list[str]:
+    def _folders_of(self, changes: str) -> list[str]:
+        pattern = f"change={changes}/*=*" if self.day_column else f"change={changes}"
         return files.find(self.spark, f"{self.path}/data", pattern)
 
     def _paths(self, folders: Collection[str]) -> list[str]:

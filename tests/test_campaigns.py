@@ -13,7 +13,7 @@ def test_terms_are_decoded_once_or_not_at_all(spark):
     terms = {
         "https://s.test/?ie=x&word=+Caf%C3%89%20au+LAIT+&q=later": "cafÉ au lait",
         "s?q=%2541%2B": "%41+",
-        "s?q=%ef%bf%bd+�": "� �",
+        "s?q=%ef%bf%bd+\ufffd": "\ufffd \ufffd",
         "s?q=A+100%": "a+100%",
         "s?q=a+%-0": "a+%-0",
         "s?q=a+%D0%C2": "a+%d0%c2",
@@ -64,5 +64,6 @@ def test_plans_equal_a_greedy_choice_from_sets(spark, medium_dir):
             added, unreached = audiences[host] & unreached, unreached - audiences[host]
             reached = len(members) - len(unreached)
             if added:
-                expected.append((category, place, host, len(added), reached, reached / len(members)))
+                share = reached / len(members)
+                expected.append((category, place, host, len(added), reached, share))
     assert rows(audience_reach_plan(spark, medium_dir)) == sorted(expected)

@@ -123,7 +123,7 @@ def test_a_key_stays_in_one_of_at_most_so_many_sorted_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("num_files", [1, 4])
-def test_a_key_that_starts_like_a_byte_order_mark_is_read_back(spark, configure, tmp_path, num_files):
+def test_a_key_with_a_leading_byte_order_mark_is_read_back(spark, configure, tmp_path, num_files):
     members = spark.range(40).selectExpr("'\ufeffnews' AS category", "string(id) AS uid")
     write_report(members, str(tmp_path / "out"), num_files, key="uid")
     configure("spark.sql.files.maxPartitionBytes", 100)

@@ -166,7 +166,8 @@ def test_erased_users_are_in_no_file(spark, rules, tmp_path, stop_before_publish
     clicks = ClickStore(spark, str(tmp_path / "store"))
     activity = ActivityStore(spark, str(tmp_path / "activity"))
     users = UserRegistry(spark, str(tmp_path / "users"))
-    lines = log(spark, [*on_days("ann", NEWS, 3, 0, 1, 2), " ann\tcut", *on_days("Ann", NEWS, 0, 1)])
+    of_ann = [*on_days("ann", NEWS, 3, 0, 1, 2), " ann\tcut"]
+    lines = log(spark, of_ann + on_days("Ann", NEWS, 0, 1))
     clicks.ingest(lines, rules, "first")
     activity.merge(clicks.visits(), "first")
     users.merge(to_clicks(lines), "first")

@@ -64,7 +64,11 @@ def test_audiences(expect):
             ("news", "video", 4, 1, 1, 1 / 4, 5 / 4),
             ("social", "video", 3, 1, 1, 1 / 3, 5 / 3),
         ],
-        "audience_segments": [("news", 1, 1), ("news\tsocial", 2, 2), ("news\tsocial\tvideo", 3, 1)],
+        "audience_segments": [
+            ("news", 1, 1),
+            ("news\tsocial", 2, 2),
+            ("news\tsocial\tvideo", 3, 1),
+        ],
         "user_interest_profile": [
             ("ann", 10, 2, 2, "news", 0.6),
             ("bob", 10, 3, 3, "video", 0.4),
