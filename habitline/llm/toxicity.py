@@ -29,7 +29,7 @@ BREVITY_FEATURES = 16
 MIN_ODDS_RATIO = 2.0
 MIN_ASSOCIATION = 10.83
 
-_TEXTS_PER_STEP = 500
+_WEIGHTS_PER_MAP = 2
 
 
 @dataclass(frozen=True)
@@ -42,22 +42,12 @@ class SeverityModel:
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by ``score``: its features' weights, or 0 without an abusive term."""
-
-        @F.arrow_udf("double")
-        def weigh(features: pa.Array) -> pa.Array:
-            weights = np.zeros(HASH_BUCKETS, np.float32)
-            weights[self.features] = self.weights
-            is_abusive = weights > 0
-            is_abusive[:BREVITY_FEATURES] = False
-            starts = range(0, len(features) + 1, _TEXTS_PER_STEP)
-            scores = [
-                sum_weights(some, weights) * (sum_weights(some, is_abusive) > 0)
-                for some in (features.slice(start, _TEXTS_PER_STEP) for start in starts)
-            ]
-            return pa.array(np.concatenate(scores))
-
+        terms = self._total_weight(F.filter("features", lambda one: one >= BREVITY_FEATURES))
+        leading = F.slice("features", 1, BREVITY_FEATURES)
+        brevity = self._total_weight(F.filter(leading, lambda one: one < BREVITY_FEATURES))
+        score = let(terms, lambda weight: F.when(weight > 0, weight + brevity).otherwise(0.0))
         featured = with_computed(rows, "features", text_features(text_or_empty()))
-        return featured.withColumn("score", weigh("features")).drop("text", "features")
+        return with_computed(featured, "score", score).drop("text", "features")
 
     def expected_severity(self, score: Column) -> Column:
         """The mean grade, which is the sum of the chances of exceeding each threshold."""
@@ -71,6 +61,19 @@ class SeverityModel:
         """The number of thresholds below the score."""
         return sum((score > threshold).cast("int") for threshold in self.thresholds.tolist())
 
+    def _total_weight(self, features: Column) -> Column:
+        """Spark searches a map from end to end, so the weights are dealt into many small ones."""
+        entries = [["-1, 0D"] for _ in range(len(self.features) // _WEIGHTS_PER_MAP + 1)]
+        for feature, weight in zip(self.features.tolist(), self.weights.tolist()):
+            entries[feature % len(entries)].append(f"{feature}, {weight!r}D")
+        literals = ", ".join(f"map({', '.join(own)})" for own in entries)
+        maps = F.expr(f"array({literals})")
+
+        def add(total: Column, feature: Column) -> Column:
+            return total + F.coalesce(maps[feature % len(entries)][feature], F.lit(0.0))
+
+        return F.aggregate(features, F.lit(0.0), add)
+
 
 def text_features(text: Column) -> Column:
     """A text's brevity, and the hashes of its words and their stems, which cover unseen forms."""
