@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from habitline.llm.joins import as_lookup
 from habitline.llm.perfect_hash import PerfectHash
 from habitline.llm.text import lower_ascii, text_or_empty
+from habitline.operators.shaping import with_computed
 from habitline.operators.skew import join_split
 from habitline.sources.scratch import materialize
 
@@ -123,17 +124,13 @@ def _with_texts(claims: DataFrame, documents: DataFrame) -> DataFrame:
     """The claims with their texts, each in one of enough lanes to keep a large group apart."""
     claims = as_lookup(claims.distinct().withColumnRenamed("doc_id", "claimant"))
     n_lanes = F.ceil(F.col("copies") / COPIES_PER_LANE)
+    named = documents.select("doc_id", "text").join(claims, F.expr("doc_id <=> claimant"))
+    # The digest tells apart rows that share an id. Only the claimed texts are hashed again for it.
     return materialize(
-        documents.select("doc_id", "text")
-        .join(claims, F.expr("doc_id <=> claimant") & (text_digest(_normalised()) == F.col("digest")))
-        .select(
-            "doc_id",
-            "digest",
-            "winner",
-            _normalised().alias("text"),
-            n_lanes.alias("n_lanes"),
-            _spread("doc_id", n_lanes).alias("lane"),
-        )
+        with_computed(named, "normalised", _normalised())
+        .where(text_digest(F.col("normalised")) == F.col("digest"))
+        .withColumns({"n_lanes": n_lanes, "lane": _spread("doc_id", n_lanes)})
+        .selectExpr("doc_id", "digest", "winner", "normalised AS text", "n_lanes", "lane")
     )
 
 
