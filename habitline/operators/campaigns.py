@@ -47,7 +47,10 @@ def reach_plan(clicks: DataFrame, places: int = PLACES, min_days: int = MIN_DAYS
             unreached.groupBy("category", "host")
             .count()
             .groupBy("category", F.lit(place).alias("place"))
-            .agg(F.expr("min_by(host, (-count, host)) AS host"), F.expr("max(count) AS added_users"))
+            .agg(
+                F.min_by("host", F.struct(-F.col("count"), "host")).alias("host"),
+                F.max("count").alias("added_users"),
+            )
         )
         steps.append(best)
         if best.isEmpty():
