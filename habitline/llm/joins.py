@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitline.sources.scratch import materialize_measured
+from habitline.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -16,10 +16,14 @@ def as_lookup(findings: DataFrame) -> DataFrame:
     They are broadcast if their measured size allows it, so that the texts stay where they are.
     Otherwise the texts cross one shuffle, but are not sorted.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    stored, measured = materialize_measured(findings, size=size)
-    is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
-    return stored.hint("broadcast" if is_small else "shuffle_hash")
+    stored = materialize(findings)
+    return stored.hint("broadcast" if fits_broadcast(stored) else "shuffle_hash")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows of a stored table, spelled out as JSON, are within the limit."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def wrap_rows(documents: DataFrame, exposed: Sequence[Column | str]) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitline.llm.joins import wrap_rows
+from habitline.llm.joins import fits_broadcast, wrap_rows
 from habitline.llm.text import text_or_empty, words_of
 from habitline.operators.skew import find_hot_keys, join_split, with_rank_spread
 from habitline.sources.scratch import materialize
@@ -68,8 +68,11 @@ def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """Every row, unchanged, as many times as :func:`count_copies` says."""
     sized = _sized(documents, mix.seed)
     hot_sources = find_hot_keys(sized, "key")
-    rows = wrap_rows(documents, _key_and_draw(mix.seed))
-    planned = join_split(rows, _plan(sized, mix, hot_sources), "key", hot_sources)
+    rows, plan = wrap_rows(documents, _key_and_draw(mix.seed)), _plan(sized, mix, hot_sources)
+    if fits_broadcast(plan):
+        planned = rows.join(F.broadcast(plan), "key")
+    else:
+        planned = join_split(rows, plan, "key", hot_sources)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 

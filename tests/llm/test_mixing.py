@@ -54,7 +54,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, monkeypatch
         assert {row.copies for row in own} <= {epochs, min(epochs + 1, 3)}
 
 
-def test_the_mixed_rows_follow_the_seed_and_not_the_layout(spark):
+def test_the_mixed_rows_follow_the_seed_and_not_the_layout(spark, either_join):
     documents = skewed_documents()[:700] + [(5, "repeated row", "é")] * 2 + [(-1, "", "silent")]
     weigh = named_weights({"a": 1, "é": 1, "silent": 1})
     counted = count_copies(corpus(spark, documents), Mix(weigh, max_epochs=2.5)).collect()
