@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from habitline.llm.identifiers import KINDS, find_identifiers, find_matches
 from habitline.llm.joins import as_lookup
-from habitline.llm.text import let, running, text_or_empty
+from habitline.llm.text import excerpt, let, pages_of, running, sorted_contains, text_or_empty
 from habitline.operators.shaping import with_computed
 from habitline.operators.skew import join_split
 from habitline.sources.scratch import materialize
@@ -70,7 +70,7 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
             sightings.select("doc_id", "clue", pair), materialize(revealing.select(pair)), "pair"
         )
         .groupBy("doc_id")
-        .agg(F.collect_set("clue").alias("secrets"))
+        .agg(F.sort_array(F.collect_set("clue")).alias("secrets"))
     )
     text = F.col("text")
     marked = texts.join(as_lookup(secrets), "doc_id", "left")
@@ -140,8 +140,8 @@ def _spans(text: Column, secrets: Column, policy: DisclosurePolicy) -> Column:
     def term_span(match: Column) -> Column:
         term = F.lower(match["value"])
         general = policy.general_form(term)
-        replacement = F.when(F.array_contains(secrets, general), REMOVED).when(
-            F.array_contains(secrets, term), general
+        replacement = F.when(sorted_contains(secrets, general), REMOVED).when(
+            sorted_contains(secrets, term), general
         )
         return ranked(match, F.lit(len(KINDS)), F.lit(TERM_KIND), replacement)
 
@@ -154,14 +154,15 @@ def _spans(text: Column, secrets: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _rewrite(text: Column, spans: Column) -> Column:
-    def splice(covered_to: Column) -> Column:
+    def splice(pages: Column, covered_to: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(covered_to, i - 1), F.lit(0))
-            untouched = F.substring(text, done + 1, span["start"] - done)
+            untouched = excerpt(pages, done, span["start"])
             return F.when(span["start"] >= done, F.concat(untouched, span["replacement"]))
 
         rest = F.substr(text, F.array_max(covered_to) + 1)
         return F.concat_ws("", F.transform(spans, up_to), rest)
 
-    spliced = let(running(spans["end"], lambda left, right: F.greatest(left, right)), splice)
+    reach = running(spans["end"], lambda left, right: F.greatest(left, right))
+    spliced = let(pages_of(text), lambda pages: let(reach, lambda ends: splice(pages, ends)))
     return F.when(F.size(spans) == 0, text).otherwise(spliced)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_PAGE_CHARS = 1024
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with the empty string for null."""
@@ -48,3 +50,29 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(steps, initial, double_reach)
 
     return let(values, scan)
+
+
+def sorted_contains(values: Column, wanted: Column) -> Column:
+    """Whether a sorted array holds a value, by bisection. ``array_contains`` would read it all."""
+
+    def search(target: Column) -> Column:
+        def advance(place: Column, step: Column) -> Column:
+            further = place + F.pow(2, step).cast("int")
+            return F.when(F.get(values, further) <= target, further).otherwise(place)
+
+        steps = F.sequence(F.floor(F.log2(F.size(values) + 1)), F.lit(0))
+        return F.get(values, F.aggregate(steps, F.lit(0), advance)).eqNullSafe(target)
+
+    return let(wanted, search)
+
+
+def pages_of(text: Column) -> Column:
+    """A text in pieces of equally many code points, for :func:`excerpt`."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+
+
+def excerpt(pages: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end``. ``substring`` would count from the top."""
+    first, last = F.floor(start / _PAGE_CHARS), F.floor(end / _PAGE_CHARS)
+    around = F.transform(F.sequence(first, last), lambda number: F.get(pages, number.cast("int")))
+    return F.substring(F.concat_ws("", around), start % _PAGE_CHARS + 1, end - start)

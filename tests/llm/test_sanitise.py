@@ -10,7 +10,7 @@ import pytest
 from habitline.llm.queries import personal_data_spans
 from habitline.llm.sanitise import DisclosurePolicy, disclosures, sanitise
 from tests.comparing import rows
-from tests.llm.corpora import ODD_TEXTS, corpus, numbered, read_rows, write_corpus
+from tests.llm.corpora import ODD_TEXTS, corpus, numbered, prose, read_rows, write_corpus
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -93,6 +93,14 @@ def test_revealing_terms_are_generalised_or_removed(letters, either_join):
     assert not any(spans for _, spans, _ in found[3:])
 
 
+def test_a_long_directory_loses_every_one_of_its_many_revealing_terms(spark):
+    entries = range(2000)
+    directory = "".join(f"😀 {prose(n, 10)} {n}@0.0 the\n" for n in entries)
+    found = rows(sanitise(corpus(spark, numbered([directory] * 2 + ["the"] * 30))).drop("spans"))
+    blanked = f"😀 {'<removed> ' * 10}<email> the\n" * len(entries)
+    assert [text for _, text in found] == [blanked] * 2 + ["the"] * 30
+
+
 def test_too_little_evidence_leaves_terms_alone(letters):
     found = rows(sanitise(letters, DisclosurePolicy(min_documents=3)))
     assert found[1][2] == "<email> is the box of Quillon at Zyxco in Springfield"
