@@ -7,12 +7,17 @@ of text drops out at the first level where nothing in it is repeated.
 The texts are shuffled once, into blocks, and every level reads that same shuffle again. A block
 sends the codes of its distinct candidates, packed into arrays, to the buckets that own them. A
 bucket answers with one flag per code. A window that is everywhere thus costs one code per block.
+
+In a large corpus a block would have only a code or two for each bucket. Questions then pass through
+relays, each of which pools what some blocks ask of some buckets. With ``n`` blocks, every party has
+``sqrt(n)`` partners, so the arrays stay long and no bucket sees a window more often than that.
 """
 
 import re
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,9 @@ from habitline.llm.text import WORD, text_or_empty
 MIN_WORDS = 20
 BLOCK_BYTES = 6 * 2**20
 
+# With more buckets than this, the rows around a block's codes cost more than a detour by relays.
+MAX_DIRECT_BUCKETS = 2**15
+
 # Shorter windows repeat by chance too often to rule much out.
 SHORTEST_WINDOW = 5
 
@@ -38,7 +46,10 @@ _SPACED_WORD = re.compile(rf"\s*{WORD}".encode())
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = MIN_WORDS, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+    max_direct_buckets: int = MAX_DIRECT_BUCKETS,
 ) -> DataFrame:
     """``(doc_id, n_words, n_removed, removed, text)`` for every row.
 
@@ -52,7 +63,8 @@ def remove_repeated_passages(
     Null texts are empty, other columns are ignored, and an empty table gives no rows.
 
     Windows are told apart by their bucket and a 64-bit code. As buckets do not grow with the
-    corpus, about one window in 10**13 is mistaken for another, at any size.
+    corpus, about one window in 10**13 is mistaken for another, at any size. ``block_bytes`` and
+    ``max_direct_buckets`` change only how the work is divided.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")
@@ -63,9 +75,9 @@ def remove_repeated_passages(
 
     answered, answers = None, documents.sparkSession.createDataFrame([], _ANSWER_SCHEMA).limit(0)
     for length in window_lengths(min_words):
-        level = _Level(length, n_blocks, is_last=length == min_words)
-        questions = _per_block(blocks, answers, partial(_ask, answered, level), level.schema)
-        answered, answers = level, questions.groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
+        level = _Level(length, n_blocks, length == min_words, n_blocks > max_direct_buckets)
+        questions = _per_block(blocks, answers, partial(_ask, answered, level), level.block_schema)
+        answered, answers = level, _deliver(questions, level)
     results = _per_block(blocks, answers, partial(_cut, answered), _RESULT_SCHEMA)
     return results.withColumn("text", F.col("text").cast("string"))
 
@@ -83,9 +95,21 @@ class _Level:
     length: int
     n_buckets: int
     is_last: bool
+    is_relayed: bool
+
+    @property
+    def relay_width(self) -> int:
+        """How many blocks a relay serves, and for how many buckets."""
+        return isqrt(self.n_buckets) + 1
 
     @property
-    def schema(self) -> str:
+    def block_schema(self) -> str:
+        """A question from a block. One to a relay also names the bucket that owns each code."""
+        return self.bucket_schema + (", owners ARRAY<INT>" if self.is_relayed else "")
+
+    @property
+    def bucket_schema(self) -> str:
+        """A question to a bucket."""
         codes = "ARRAY<BIGINT>, doc_ids ARRAY<BIGINT>" if self.is_last else "ARRAY<INT>"
         return f"block BIGINT, bucket BIGINT, candidates BINARY, codes {codes}"
 
@@ -137,50 +161,112 @@ class _Candidates:
         self.by_bucket = np.argsort(self.buckets, kind="stable")
 
 
+class _Relay:
+    """The pooled questions of some blocks to some buckets, to which it poses as one block."""
+
+    def __init__(self, questions: pa.Table):
+        self.questions = questions
+        names = [name for name in ("doc_ids", "codes", "owners") if name in questions.column_names]
+        entries = {name: _flat(questions, name) for name in names}
+        order = np.lexsort(list(entries.values()))
+        codes, owners = entries["codes"][order], entries["owners"][order]
+        is_first = np.append(True, (codes[1:] != codes[:-1]) | (owners[1:] != owners[:-1]))
+        self.kinds = np.empty_like(order)
+        self.kinds[order] = np.cumsum(is_first) - 1
+        self.distinct = {name: values[order[is_first]] for name, values in entries.items()}
+        self.owners = self.distinct.pop("owners")
+
+    def ask(self) -> pa.Table:
+        """Each distinct code once, at the last level with the smallest id that has it."""
+        return _pack(self.questions["relay"][0], self.owners, self.distinct)
+
+    def reply(self, answers: pa.Table) -> pa.Table:
+        """Flag what a bucket has flagged, and what the pooled questions show by themselves."""
+        elsewhere = _flat(answers.sort_by("bucket"), "flags")[self.kinds]
+        return _with_flags(self.questions, elsewhere | _judge(self.questions, self.kinds))
+
+
+def _deliver(questions: DataFrame, level: _Level) -> DataFrame:
+    """The answer to every question, straight from its bucket or by way of a relay."""
+    if not level.is_relayed:
+        return questions.groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
+    relay = F.col("block") - F.col("block") % level.relay_width + F.col("bucket")
+    pooled = questions.withColumn("relay", relay).groupBy("relay")
+    forwarded = pooled.applyInArrow(lambda asked: _Relay(asked).ask(), level.bucket_schema)
+    answers = forwarded.groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
+    return pooled.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda asked, replies: _Relay(asked).reply(replies), _ANSWER_SCHEMA
+    )
+
+
 def _per_block(blocks: DataFrame, answers: DataFrame, function, schema: str) -> DataFrame:
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(lambda rows, replies: function(_Block(rows), replies), schema)
 
 
 def _ask(answered: _Level | None, level: _Level, block: _Block, answers: pa.Table) -> pa.Table:
-    """One question per bucket. The first also carries the candidates, to get them back."""
+    """One question per bucket or relay. The first carries the candidates, to get them back."""
     is_candidate = block.starts_window(level.length)
     if answered is not None:
         is_repeated = _read_answers(answered, block, answers)
         is_candidate &= is_repeated & np.roll(is_repeated, answered.length - level.length)
     candidates = _Candidates(block, is_candidate, level)
-    order = candidates.by_bucket
-    buckets, offsets = np.unique(candidates.buckets[order], return_index=True)
     if level.is_last:
         entries = {"codes": candidates.codes, "doc_ids": block.doc_ids(candidates.first_starts)}
     else:
         entries = {"codes": (candidates.codes >> 32).astype(np.int32)}
-    bounds = np.append(offsets, len(order))
-    bitmaps = [np.packbits(is_candidate).tobytes(), *[None] * len(buckets)][: len(buckets)]
+    order, recipients = candidates.by_bucket, candidates.buckets
+    if level.is_relayed:
+        entries["owners"] = candidates.buckets.astype(np.int32)
+        recipients = candidates.buckets // level.relay_width
+    in_order = {name: values[order] for name, values in entries.items()}
+    bitmap = np.packbits(is_candidate).tobytes()
+    return _pack(block.rows["block"][0], recipients[order], in_order, bitmap)
+
+
+def _pack(
+    sender: pa.Scalar,
+    recipients: np.ndarray,
+    entries: dict[str, np.ndarray],
+    bitmap: bytes | None = None,
+) -> pa.Table:
+    """One row of arrays per recipient, from entries that are sorted by their recipients."""
+    buckets, offsets = np.unique(recipients, return_index=True)
+    bounds = np.append(offsets, len(recipients))
     return pa.table(
         {
-            "block": pa.repeat(block.rows["block"][0], len(buckets)),
+            "block": pa.repeat(sender, len(buckets)),
             "bucket": buckets.astype(np.int64),
-            "candidates": pa.array(bitmaps, pa.binary()),
+            "candidates": pa.array([bitmap, *[None] * len(buckets)][: len(buckets)], pa.binary()),
         }
-        | {name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in entries.items()}
+        | {name: pa.ListArray.from_arrays(bounds, values) for name, values in entries.items()}
     )
 
 
+def _flat(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
-    """Flag the codes that another block has too or, given ids, that a smaller id has."""
-    codes = questions["codes"].combine_chunks()
-    kinds = np.unique_inverse(codes.flatten().to_numpy()).inverse_indices
+    kinds = np.unique_inverse(_flat(questions, "codes")).inverse_indices
+    return _with_flags(questions, _judge(questions, kinds))
+
+
+def _judge(questions: pa.Table, kinds: np.ndarray) -> np.ndarray:
+    """Flag the codes that another sender has too or, given ids, that a smaller id has."""
     counts = np.bincount(kinds)
-    if "doc_ids" in questions.column_names:
-        doc_ids = questions["doc_ids"].combine_chunks().flatten().to_numpy()
-        earliest = np.full(len(counts), doc_ids.max())
-        np.minimum.at(earliest, kinds, doc_ids)
-        flags = doc_ids > earliest[kinds]
-    else:
-        flags = counts[kinds] > 1
+    if "doc_ids" not in questions.column_names:
+        return counts[kinds] > 1
+    doc_ids = _flat(questions, "doc_ids")
+    earliest = np.full(len(counts), doc_ids.max())
+    np.minimum.at(earliest, kinds, doc_ids)
+    return doc_ids > earliest[kinds]
+
+
+def _with_flags(questions: pa.Table, flags: np.ndarray) -> pa.Table:
+    bounds = questions["codes"].combine_chunks().offsets
     envelopes = questions.select(["block", "bucket", "candidates"])
-    return envelopes.append_column("flags", pa.ListArray.from_arrays(codes.offsets, flags))
+    return envelopes.append_column("flags", pa.ListArray.from_arrays(bounds, flags))
 
 
 def _read_answers(level: _Level, block: _Block, answers: pa.Table) -> np.ndarray:
@@ -188,9 +274,9 @@ def _read_answers(level: _Level, block: _Block, answers: pa.Table) -> np.ndarray
     is_repeated = np.zeros(len(block.words), bool)
     for bitmap in answers["candidates"].drop_null().to_pylist():
         candidates = _Candidates(block, np.unpackbits(np.frombuffer(bitmap, np.uint8)), level)
-        flags = answers.sort_by("bucket")["flags"].combine_chunks().flatten()
+        flags = _flat(answers.sort_by("bucket"), "flags")
         elsewhere = np.empty(len(flags), bool)
-        elsewhere[candidates.by_bucket] = flags.to_numpy(zero_copy_only=False)
+        elsewhere[candidates.by_bucket] = flags
         kinds = candidates.kinds
         if level.is_last:
             in_block = candidates.starts > candidates.first_starts[kinds]

@@ -45,7 +45,8 @@ def test_spans_and_texts_worked_out_by_hand(spark):
 @pytest.mark.parametrize(
     "min_words, block_bytes", [(20, 10**8), (20, 10_000), (1, 50_000), (37, 50_000)]
 )
-def test_any_number_of_blocks_equals_brute_force(spark, min_words, block_bytes):
+@pytest.mark.parametrize("max_direct", [1000, 0], ids=["direct", "relayed"])
+def test_any_number_of_blocks_equals_brute_force(spark, min_words, block_bytes, max_direct):
     rng, book = random.Random(min_words), prose(1, 2000).split()
 
     def excerpt():
@@ -55,8 +56,8 @@ def test_any_number_of_blocks_equals_brute_force(spark, min_words, block_bytes):
     texts = [" ".join(word for _ in range(3) for word in excerpt()) for _ in range(150)]
     documents = numbered(texts + ODD_TEXTS, first=-20)
     documents += [documents[0], (7, texts[100]), (7, prose(5, 40))]
-    found = remove_repeated_passages(corpus(spark, documents), min_words, block_bytes).collect()
-    results = [(*row[:3], tuple(words(row.text))) for row in found]
+    found = remove_repeated_passages(corpus(spark, documents), min_words, block_bytes, max_direct)
+    results = [(*row[:3], tuple(words(row.text))) for row in found.collect()]
     assert_same_rows(results, list(plain_dedup(documents, min_words)))
 
 
