@@ -1,4 +1,7 @@
-"""Small stored states that absorb one delivery after another, so old logs are never read again.
+"""Stored states that absorb one delivery after another, so old logs are never read again.
+
+A merge writes only what its delivery adds. Rows remember the ``turn`` of the delivery that wrote
+them, which tells the latest delivery from all before it without touching older rows.
 
 Deliveries have names. Merging the latest one again, after a stop or by mistake, changes nothing,
 not even what the state remembers about the time before it.
@@ -9,42 +12,47 @@ from pyspark.sql import functions as F
 
 from habitline.operators.activity import MIN_DAYS, USER_CATEGORY, day_masks
 from habitline.operators.clicks import with_day, with_epoch
+from habitline.sources.scratch import materialize
 from habitline.sources.stored_table import StoredTable
 
-ACTIVITY_SCHEMA = (
-    "uid STRING, category STRING, block INT, day_mask BIGINT, mask_before BIGINT, delivery STRING"
-)
-REGISTRY_SCHEMA = "uid STRING, first_day DATE, last_day DATE, state STRING, delivery STRING"
+ACTIVITY_SCHEMA = "uid STRING, category STRING, block INT, day_mask BIGINT, turn INT"
+REGISTRY_SCHEMA = "uid STRING, first_day DATE, last_day DATE, first_turn INT, turn INT"
+
+# A state that has grown beyond this many folders is rewritten as one.
+MAX_FOLDERS = 16
+
+_MASK_KEY = [*USER_CATEGORY, "block"]
+_EARLIER = -1
 
 
 class ActivityStore:
-    """The days on which each user visited each category, 64 days to a row."""
+    """The days on which each user visited each category, as bits. No day is in two rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, ACTIVITY_SCHEMA)
 
-    def merge(self, visits: DataFrame, delivery: str) -> None:
+    def merge(self, visits: DataFrame, delivery: str, max_folders: int = MAX_FOLDERS) -> None:
         """Add the days of a delivery's visits. Days are never withdrawn or counted twice."""
-        is_repeat = F.col("delivery") == delivery
-        stored = self.table.read(missing_ok=True).withColumn(
-            "mask_before", F.when(is_repeat, F.col("mask_before")).otherwise(F.col("day_mask"))
-        )
-        merged = (
-            stored.unionByName(day_masks(visits), allowMissingColumns=True)
-            .groupBy(*USER_CATEGORY, "block")
-            .agg(*[F.bit_or(name).alias(name) for name in ("day_mask", "mask_before")])
-        )
-        self.table.replace(merged.withColumn("delivery", F.lit(delivery)))
+        turn, added = _turn_of(self.table, delivery), day_masks(visits).drop("clicks")
+        if self.table.exists():
+            added = self._unknown_days(materialize(added))
+        folders = self.table.version().folders + self.table.write(_in_turn(added, turn))
+        self.table.publish(folders, batch_id=turn, batch_name=delivery)
+        if len(folders) > max_folders:
+            folded = self._masks().groupBy(*_MASK_KEY, "turn")
+            self.table.replace(folded.agg(F.bit_or("day_mask").alias("day_mask")))
 
     def audience(self, min_days: int = MIN_DAYS) -> DataFrame:
         """Each category's members before and after the latest delivery."""
-        masks = self.table.read()
-        days = masks.groupBy(*USER_CATEGORY).agg(
-            F.sum(F.bit_count("mask_before")).alias("before"),
-            F.sum(F.bit_count("day_mask")).alias("after"),
-        )
+        n_days = F.bit_count("day_mask")
         return (
-            days.where(F.col("after") >= min_days)
+            self._masks()
+            .groupBy(*USER_CATEGORY)
+            .agg(
+                F.sum(F.when(F.col("turn") == _EARLIER, n_days)).alias("before"),
+                F.sum(n_days).alias("after"),
+            )
+            .where(F.col("after") >= min_days)
             .groupBy("category")
             .agg(
                 F.count_if(F.col("before") >= min_days).alias("users_before"),
@@ -52,36 +60,69 @@ class ActivityStore:
             )
         )
 
+    def _masks(self) -> DataFrame:
+        """The stored rows, with one ``turn`` for all deliveries before the latest."""
+        is_latest = F.col("turn") == self.table.version().batch_id
+        turn = F.when(is_latest, F.col("turn")).otherwise(_EARLIER)
+        return self.table.read().withColumn("turn", turn)
+
+    def _unknown_days(self, delivered: DataFrame) -> DataFrame:
+        known = (
+            self.table.read()
+            .join(delivered.select("block").distinct(), "block", "left_semi")
+            .join(delivered, _MASK_KEY, "left_semi")
+            .groupBy(_MASK_KEY)
+            .agg(F.bit_or("day_mask").alias("known"))
+        )
+        return (
+            delivered.join(known, _MASK_KEY, "left")
+            .withColumn("day_mask", F.expr("day_mask & ~coalesce(known, 0)"))
+            .where("day_mask != 0")
+        )
+
 
 class UserRegistry:
     """Every user ever seen, with the first and last day of their dated clicks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, REGISTRY_SCHEMA)
+        self.table = StoredTable(spark, path, REGISTRY_SCHEMA, key="uid")
 
-    def merge(self, clicks: DataFrame, delivery: str) -> None:
+    def merge(self, clicks: DataFrame, delivery: str, max_folders: int = MAX_FOLDERS) -> None:
         """Insert the new users among a delivery's clicks and widen the days of known ones."""
-        was_known = (F.col("delivery") != delivery) | (F.col("state") != "new")
-        stored = self.table.read(missing_ok=True).select(
-            "uid", "first_day", "last_day", was_known.alias("was_known"), F.lit(False).alias("came")
-        )
-        delivered = with_day(with_epoch(clicks)).selectExpr("uid", "day", "day", "false", "true")
-        state = (
-            F.when(~F.bool_or("was_known"), "new")
-            .when(F.bool_or("came"), "returning")
-            .otherwise("absent")
-        )
-        merged = (
-            stored.union(delivered)
+        turn = _turn_of(self.table, delivery)
+        delivered = materialize(
+            with_day(with_epoch(clicks))
             .groupBy("uid")
-            .agg(
-                F.min("first_day").alias("first_day"),
-                F.max("last_day").alias("last_day"),
-                state.alias("state"),
-            )
+            .agg(F.min("day").alias("earliest"), F.max("day").alias("latest"))
+        )
+        # Tables of earlier releases have no turns.
+        stored = self.table.read(missing_ok=True).fillna({"first_turn": _EARLIER})
+        merged = delivered.join(stored.join(delivered, "uid", "left_semi"), "uid", "left").select(
+            "uid",
+            F.least("first_day", "earliest").alias("first_day"),
+            F.greatest("last_day", "latest").alias("last_day"),
+            F.coalesce("first_turn", F.lit(turn)).alias("first_turn"),
         )
-        self.table.replace(merged.withColumn("delivery", F.lit(delivery)))
+        self.table.upsert(_in_turn(merged, turn), delivered.select("uid"), turn, delivery)
+        if len(self.table.version().folders) > max_folders:
+            self.table.replace(self.table.read())
 
     def users(self) -> DataFrame:
         """The users, each ``new``, ``returning`` or ``absent`` in the latest delivery."""
-        return self.table.read().drop("delivery")
+        latest = self.table.version().batch_id
+        state = (
+            F.when(F.col("first_turn") == latest, "new")
+            .when(F.col("turn") == latest, "returning")
+            .otherwise("absent")
+        )
+        return self.table.read().select("uid", "first_day", "last_day", state.alias("state"))
+
+
+def _turn_of(table: StoredTable, delivery: str) -> int:
+    """The next turn, unless the delivery is the latest one over again."""
+    version = table.version()
+    return version.batch_id if version.batch_name == delivery else version.batch_id + 1
+
+
+def _in_turn(rows: DataFrame, turn: int) -> DataFrame:
+    return rows.withColumn("turn", F.lit(turn))

@@ -20,12 +20,16 @@ _OWN_CHANGES: set[str] = set()
 
 @dataclass(frozen=True)
 class Version:
-    """The ``folders`` of rows in force, and the folders that list their ``superseded`` rows."""
+    """The ``folders`` of rows in force, and the folders that list their ``superseded`` rows.
+
+    ``batch_id`` and ``batch_name`` say which input the table took in last.
+    """
 
     number: int = 0
     batch_id: int = -1
     folders: list[str] = field(default_factory=list)
     superseded: list[str] = field(default_factory=list)
+    batch_name: str | None = None
 
 
 class StoredTable:
@@ -120,18 +124,22 @@ class StoredTable:
             kept = [name for name in self.version().folders if day_of(name) not in days]
             self.publish(kept + self.write(rows, regroup), batch_id=batch_id)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: DataFrame,
+        batch_id: int | None = None,
+        batch_name: str | None = None,
+    ) -> None:
         """Add ``rows`` in place of the stored rows with one of ``keys``, rewriting no file.
 
         The old rows are only listed as superseded, until a compaction leaves them out.
         """
-        version, name = self.version(), f"superseded={_new_change()}"
+        version = self.version()
         stored = self.scan(version.folders, version.superseded).select(self.key, "folder")
-        with cached(stored.join(keys, self.key, "left_semi").hint("rebalance")) as old_rows:
-            lists = [] if old_rows.isEmpty() else [name]
-            if lists:
-                old_rows.write.parquet(f"{self.path}/data/{name}")
-        self.publish(version.folders + self.write(rows), version.superseded + lists)
+        lists = self.write_superseded(stored.join(keys, self.key, "left_semi"))
+        folders = version.folders + self.write(rows)
+        self.publish(folders, version.superseded + lists, batch_id, batch_name)
 
     def write(self, rows: DataFrame, regroup: bool = True, apart: str | None = None) -> list[str]:
         """Write rows to new folders, which count only once they are published.
@@ -149,14 +157,27 @@ class StoredTable:
         rows.write.partitionBy(levels).parquet(f"{self.path}/data", mode="append")
         return self._folders_of(f"{change}*")
 
+    def write_superseded(self, entries: DataFrame) -> list[str]:
+        """Write a list of superseded rows, unless it is empty. It counts once it is published."""
+        with cached(entries.hint("rebalance")) as listed:
+            if listed.isEmpty():
+                return []
+            name = f"superseded={_new_change()}"
+            listed.write.parquet(f"{self.path}/data/{name}")
+        return [name]
+
     def publish(
-        self, folders: list[str], superseded: list[str] | None = None, batch_id: int | None = None
+        self,
+        folders: list[str],
+        superseded: list[str] | None = None,
+        batch_id: int | None = None,
+        batch_name: str | None = None,
     ) -> None:
         """Make the next version of these folders. What is not given stays as it is."""
         current = self.version()
-        given = {"folders": folders, "superseded": superseded, "batch_id": batch_id}
+        given = {"superseded": superseded, "batch_id": batch_id, "batch_name": batch_name}
         changed = {name: value for name, value in given.items() if value is not None}
-        version = replace(current, number=current.number + 1, **changed)
+        version = replace(current, number=current.number + 1, folders=folders, **changed)
         note = json.dumps(asdict(version), indent=0)
         files.publish_note(self.spark, self._version_path(version.number), note)
 

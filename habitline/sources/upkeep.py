@@ -44,18 +44,28 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
 def erase(table: StoredTable, unwanted: DataFrame, owner: Column, weight: Column) -> int:
     """Rewrite the folders that hold a row, even a superseded one, whose ``owner`` is unwanted.
 
-    ``unwanted`` has one column and any length. Returns the summed ``weight`` of the erased rows.
+    ``unwanted`` has one column and any length. The lists of superseded rows forget those folders
+    too, as a key may itself name the owner. Returns the summed ``weight`` of the erased rows that
+    were in force.
     """
     version, unwanted = table.version(), unwanted.toDF("_owner")
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return rows.withColumn("_owner", owner).join(unwanted, "_owner", how)
 
-    found = matching(table.scan(version.folders), "left_semi").groupBy("folder").agg(F.sum(weight))
-    erased = dict(found.collect())
-    if erased:
-        rest = table.write(matching(table.scan(erased, version.superseded), "left_anti"))
-        table.publish([name for name in version.folders if name not in erased] + rest)
+    def weigh(rows: DataFrame) -> dict[str, int]:
+        return dict(matching(rows, "left_semi").groupBy("folder").agg(F.sum(weight)).collect())
+
+    touched = weigh(table.scan(version.folders))
+    if not touched:
+        return 0
+    in_force, erased, lists = table.scan(touched, version.superseded), touched, []
+    if version.superseded:
+        erased = weigh(in_force)
+        elsewhere = table.listed(version.superseded).where(~F.col("folder").isin(list(touched)))
+        lists = table.write_superseded(elsewhere)
+    rest = table.write(matching(in_force, "left_anti"))
+    table.publish([name for name in version.folders if name not in touched] + rest, lists)
     return sum(erased.values())
 
 

@@ -261,3 +261,49 @@ def test_a_new_user_stays_new_when_the_delivery_is_merged_again(spark, tmp_path)
             ("gone", january(2), january(2), "absent"),
             ("undated", None, None, "new"),
         ]
+
+
+def test_a_merge_writes_only_what_its_delivery_adds(spark, rules, tmp_path):
+    activity = ActivityStore(spark, str(tmp_path / "activity"))
+    registry = UserRegistry(spark, str(tmp_path / "users"))
+    deliveries = {
+        "first": on_days("idle", NEWS, 0) + on_days("same", NEWS, 0) + on_days("back", NEWS, 0),
+        "second": on_days("same", NEWS, 0) + on_days("back", NEWS, 0, 1, 2),
+    }
+    for name, lines in deliveries.items():
+        activity.merge(to_visits(log(spark, lines), rules), name)
+        registry.merge(to_clicks(log(spark, lines)), name)
+    assert uids_on_disk(tmp_path / "activity") == {"idle": 1, "same": 1, "back": 2}
+    # A returning user has an old row, an entry that supersedes it, and a new row.
+    assert uids_on_disk(tmp_path / "users") == {"idle": 1, "same": 3, "back": 3}
+    assert rows(activity.audience()) == [("news", 0, 1)]
+
+    clicks = ClickStore(spark, str(tmp_path / "store"))
+    clicks.ingest(log(spark, deliveries["first"]), rules, "first")
+    stores = UserStores(clicks, activity, registry)
+    erased = stores.erase(spark.createDataFrame([("back",)], "uid STRING"))
+    assert erased == {"clicks": 1, "quarantine": 0, "activity": 3, "users": 1}
+    assert stores.remove_replaced() == []
+    assert set(uids_on_disk(tmp_path)) == {"idle", "same"}
+    states = registry.users().select("uid", "state")
+    assert rows(states) == [("idle", "absent"), ("same", "returning")]
+
+
+def test_folded_states_still_tell_the_latest_delivery_apart(spark, rules, tmp_path):
+    activity = ActivityStore(spark, str(tmp_path / "activity"))
+    registry = UserRegistry(spark, str(tmp_path / "users"))
+    deliveries = [
+        ("odd week", on_days("slow", NEWS, 0) + on_days("gone", NEWS, 0, 1, 2)),
+        ("even week", on_days("slow", NEWS, 7)),
+        ("odd week", on_days("slow", NEWS, 14) + on_days("new", NEWS, 14)),
+    ]
+    for name, lines in deliveries:
+        activity.merge(to_visits(log(spark, lines), rules), name, max_folders=2)
+        registry.merge(to_clicks(log(spark, lines)), name, max_folders=2)
+    assert [len(state.table.version().folders) for state in (activity, registry)] == [1, 1]
+    assert rows(activity.audience()) == [("news", 1, 2)]
+    assert rows(registry.users()) == [
+        ("gone", january(1), january(3), "absent"),
+        ("new", january(15), january(15), "new"),
+        ("slow", january(1), january(15), "returning"),
+    ]
