@@ -30,8 +30,8 @@ from habitline.llm.text import WORD, text_or_empty
 MIN_WORDS = 20
 BLOCK_BYTES = 6 * 2**20
 
-# With more buckets than this, the rows around a block's codes cost more than a detour by relays.
-MAX_DIRECT_BUCKETS = 2**15
+# From about this many buckets on, the rows around a block's codes cost more than a detour does.
+MAX_DIRECT_BUCKETS = 2**16
 
 # Shorter windows repeat by chance too often to rule much out.
 SHORTEST_WINDOW = 5
