@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from habitline.functions.shares import value_in_row
 from habitline.operators.shaping import fan_out
-from habitline.operators.skew import left_join_spread, with_rank_spread
+from habitline.operators.skew import find_hot_keys, join_split, left_join_spread, with_rank_spread
 from habitline.sources.scratch import materialize
 
 PLACES = 10
@@ -62,13 +62,10 @@ class HostRecommender:
     def evaluate(self, recommended: DataFrame, later_visits: DataFrame) -> DataFrame:
         """One row: the known users who later tried a known host new to them, and their hits."""
         pair = ["uid", "host"]
-        tried = materialize(
-            later_visits.select(pair)
-            .distinct()
-            .join(self.visited, pair, "left_anti")
-            .join(self.hosts, "host", "left_semi")
-            .join(self.seen.where(_is_everything()), "uid", "left_semi")
-        )
+        new = materialize(later_visits.select(pair).distinct().join(self.visited, pair, "anti"))
+        on_known_hosts = join_split(new, self.hosts.select("host").distinct(), "host")
+        known = self.seen.where(_is_everything()).select("uid")
+        tried = materialize(join_split(on_known_hosts, known, "uid", find_hot_keys(new, "uid")))
         baseline = self.most_popular(tried.select("uid").distinct())
         users = (
             tried.join(recommended.selectExpr(*pair, "true AS model"), pair, "left")

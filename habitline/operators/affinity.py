@@ -7,7 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitline.operators.skew import with_group_size, with_rank_spread
+from habitline.operators.skew import join_salted, with_group_size, with_rank_spread
 from habitline.sources.scratch import materialize, materialize_measured
 
 # MinHash layout: each band looks at a few places of one shared signature. For a Jaccard index of
@@ -75,7 +75,7 @@ def similar_hosts(clicks: DataFrame) -> DataFrame:
     audience = materialize(clicks.select("host", "uid").distinct())
     candidates = materialize(candidate_pairs(audience))
     shared = (
-        candidates.join(audience.withColumnRenamed("host", "smaller"), "smaller")
+        join_salted(audience.withColumnRenamed("host", "smaller"), candidates, ["smaller"])
         .join(audience.withColumnRenamed("host", "larger"), ["larger", "uid"])
         .groupBy("smaller", "larger", "summed_users")
         .agg(F.count("*").alias("shared_users"))

@@ -13,7 +13,7 @@ from habitline.functions.times import DAY_S, period_number
 from habitline.functions.urls import strict_host
 from habitline.operators.graphs import resolve_roots
 from habitline.operators.shaping import fan_out
-from habitline.operators.skew import left_join_spread
+from habitline.operators.skew import join_salted, left_join_spread
 from habitline.sources.scratch import materialize
 
 # The longest pause, in seconds, that still continues a session, a transition or a trail.
@@ -51,7 +51,7 @@ def browse_sessions(clicks: DataFrame) -> DataFrame:
     session_of_slot = with_session_start(slots).select("uid", "slot", "session_start_s")
     extent = [F.max("end_s").alias("end_s"), F.sum("clicks").alias("clicks")]
     return (
-        spans.join(session_of_slot, ["uid", "slot"])
+        join_salted(spans, session_of_slot, ["uid", "slot"])
         .groupBy("uid", "session_start_s", "host", "category")
         .agg(*extent)
         .groupBy("uid", F.col("session_start_s").alias("start_s"))

@@ -40,6 +40,32 @@ def join_split(
     return hot.union(facts.where(~is_hot).join(lookup, key, how))
 
 
+def join_salted(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join distinct ``facts`` to ``partners``, of which a key may have any number.
+
+    The facts of a hot key are dealt into lanes of about ``MIN_HOT_ROWS``, and each lane gets a copy
+    of the key's partners. ``facts`` is read twice, so it should be a stored table.
+    """
+    keys = list(keys)
+    widths = materialize(
+        facts.groupBy(keys)
+        .agg(F.ceil(F.count("*") / MIN_HOT_ROWS).alias("_lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(HOT_KEYS)
+    )
+    if widths.isEmpty():
+        return facts.join(partners, keys)
+
+    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.join(F.broadcast(widths), keys, "left").withColumn("_lane", lane).drop("_lanes")
+
+    lanes = F.coalesce("_lanes", F.lit(1))
+    dealt = with_lane(facts, F.pmod(F.xxhash64(*facts.columns), lanes))
+    copied = with_lane(partners, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, "_lane"]).drop("_lane")
+
+
 def left_join_spread(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitline.operators.clicks import to_visits
-from habitline.operators.skew import join_split, left_join_spread, with_rank_spread
+from habitline.operators.skew import join_salted, join_split, left_join_spread, with_rank_spread
 from habitline.plans import audience, estimates, inputs, journeys, loyalty, parsing, rules, traffic
 from tests.comparing import rows
 
@@ -80,6 +80,23 @@ def test_hot_keys_do_not_meet_in_one_task(spark, configure, join, third_key):
     assert results.task.value_counts(normalize=True).max() < 0.15
 
 
+def test_a_hot_key_meets_all_its_partners_in_several_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 64)
+    facts = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    partners = spark.createDataFrame([(-1, "a"), (-1, "b"), (4, "c"), (6, "d")], ["key", "name"])
+    joined = join_salted(facts, partners, ["key"])
+    hot = range(0, 900_000, 3)
+    assert rows(joined.groupBy("name").agg(F.count("*"), F.sum("id"))) == [
+        ("a", len(hot), sum(hot)),
+        ("b", len(hot), sum(hot)),
+        ("c", 1, 4),
+    ]
+    loads = dict(rows(joined.groupBy(F.spark_partition_id()).count())).values()
+    assert max(loads) < 0.25 * sum(loads)
+
+
 def test_a_large_group_is_ranked_across_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     chance = random.Random(6)
