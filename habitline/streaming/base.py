@@ -71,11 +71,6 @@ class StreamJob(ABC):
                 running = [query for query in running if not query.awaitTermination(POLL_S)]
 
 
-def file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append a stream to a Parquet folder exactly once."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
 def batch_sink(
     rows: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:

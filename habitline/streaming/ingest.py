@@ -1,5 +1,7 @@
 """Turn a feed that delivers at least once into tables that hold everything exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,13 +10,7 @@ from habitline.operators.classify import RuleBook
 from habitline.operators.clicks import OK, check_lines, to_dated_clicks
 from habitline.sources.scratch import cached
 from habitline.sources.stored_table import StoredTable
-from habitline.streaming.base import (
-    StreamJob,
-    append_batch,
-    batch_sink,
-    file_sink,
-    first_occurrences,
-)
+from habitline.streaming.base import StreamJob, append_batch, batch_sink, first_occurrences
 
 VISIT_SCHEMA = (
     "line_id BIGINT, uid STRING, url STRING, referrer STRING, title STRING, epoch_s BIGINT, "
@@ -55,11 +51,16 @@ class ClickIngest(StreamJob):
 class ClickDedupe(StreamJob):
     """Pass on the first dated click of each ``uid``, ``url`` and ``epoch_s``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.clicks = StoredTable(spark, f"{path}/clicks", CLICK_SCHEMA)
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         identity = ["uid", "url", "epoch_s"]
         clicks = to_dated_clicks(feed).select(*identity, "line_id", "referrer", "title")
-        return {"dedupe": file_sink(first_occurrences(clicks, identity), f"{self.path}/clicks")}
+        firsts = first_occurrences(clicks, identity)
+        return {"dedupe": batch_sink(firsts, partial(append_batch, self.clicks))}
 
     def read(self) -> DataFrame:
         """The clicks passed on so far."""
-        return self.spark.read.schema(CLICK_SCHEMA).parquet(f"{self.path}/clicks")
+        return self.clicks.read(missing_ok=True)

@@ -269,6 +269,14 @@ def test_state_and_files_stop_growing(spark, feed, path, rules, monkeypatch):
     assert rows(state.selectExpr("size(value.groupState.days)")) == [(3,)] * 4
 
 
+def test_the_table_of_first_clicks_is_compacted(spark, feed, path, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 3)
+    job = ClickDedupe(spark, path)
+    assert rows(job.read()) == []
+    passed = feed.run(job, *[log_rows(on_days("loyal", NEWS, n, n + 1)) for n in range(3)])
+    assert (passed.count(), len(passed.inputFiles())) == (4, 1)
+
+
 @pytest.mark.parametrize("damage", damaged_archives())
 def test_a_broken_archive_stops_a_text_stream(spark, feed, path, damage):
     (feed.folder / "log.bz2").write_bytes(damaged_archives()[damage])
