@@ -74,11 +74,22 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The same ids as ``_encode_whole``, but faster: each distinct word is encoded once."""
-    words, first_words = _cut_into_words(texts.cast(pa.large_string()))
-    ids_of_word = _encode_words(tokenizer, words.dictionary)
-    for first, end in zip(first_words, first_words[1:]):
-        yield ids_of_word.take(words.indices[first:end]).flatten().to_numpy()
+    """The same ids as ``_encode_whole``, but faster: each distinct word is encoded once.
+
+    Cutting needs several times the size of the texts, so it takes a few of them at a time.
+    """
+    steps = [
+        _cut_into_words(some) for some in _slices(texts.cast(pa.large_string()), _STRINGS_PER_STEP)
+    ]
+    if not steps:
+        return
+    merged = pa.concat_arrays([words.dictionary for words, _ in steps]).dictionary_encode()
+    ids_of_word, passed = _encode_words(tokenizer, merged.dictionary), 0
+    for words, first_words in steps:
+        numbers = merged.indices[passed:].take(words.indices)
+        passed += len(words.dictionary)
+        for first, end in zip(first_words, first_words[1:]):
+            yield ids_of_word.take(numbers[first:end]).flatten().to_numpy()
 
 
 def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -87,9 +98,10 @@ def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.DictionaryArray, np.
     No token spans a cut: they lie before a space that leads a word, and between an ASCII letter and
     any other ASCII character.
     """
-    text_bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    data = texts.buffers()[2] or pa.py_buffer(b"")
-    content = np.frombuffer(data, np.uint8)[: text_bounds[-1]]
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    text_bounds = offsets - offsets[0]
+    data = (texts.buffers()[2] or pa.py_buffer(b"")).slice(offsets[0], text_bounds[-1])
+    content = np.frombuffer(data, np.uint8)
     is_cut = np.append(content == 0x20, True)
     spaces = np.flatnonzero(is_cut[:-2])
     is_cut[spaces] = _BEGINS_WORD[content[1:][spaces]]
