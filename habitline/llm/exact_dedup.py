@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitline.llm.joins import as_lookup
+from habitline.llm.joins import join_findings
 from habitline.llm.perfect_hash import PerfectHash
 from habitline.llm.text import lower_ascii, text_or_empty
 from habitline.operators.shaping import with_computed
@@ -122,9 +122,10 @@ def _look_up_in_shard(rows: pa.Table, shards: pa.Table) -> pa.Table:
 
 def _with_texts(claims: DataFrame, documents: DataFrame) -> DataFrame:
     """The claims with their texts, each in one of enough lanes to keep a large group apart."""
-    claims = as_lookup(claims.distinct().withColumnRenamed("doc_id", "claimant"))
+    claims = materialize(claims.distinct().withColumnRenamed("doc_id", "claimant"))
     n_lanes = F.ceil(F.col("copies") / COPIES_PER_LANE)
-    named = documents.select("doc_id", "text").join(claims, F.expr("doc_id <=> claimant"))
+    texts = documents.select("doc_id", "text")
+    named = join_findings(texts, claims, F.expr("doc_id <=> claimant"), ids=("doc_id", "claimant"))
     # The digest tells apart rows that share an id. Only the claimed texts are hashed again for it.
     return materialize(
         with_computed(named, "normalised", _normalised())
@@ -136,10 +137,9 @@ def _with_texts(claims: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _compare_bytes(suspects: DataFrame, history: DataFrame) -> DataFrame:
     """Decide once per distinct text, and hand the decision to the lanes of its copies."""
-    winners = as_lookup(suspects.selectExpr("winner AS doc_id").dropna().distinct())
+    winners = materialize(suspects.selectExpr("winner AS doc_id").dropna().distinct())
     originals = (
-        history.select("doc_id", "text")
-        .join(winners, "doc_id", "left_semi")
+        join_findings(history.select("doc_id", "text"), winners, "doc_id", "left_semi")
         .select(F.col("doc_id").alias("original"), _normalised().alias("original_text"))
         .distinct()
     )

@@ -9,15 +9,37 @@ from habitline.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# The sieve is a bitmap of so many 64-bit words. With more findings than bits it holds little back.
+SIEVE_WORDS = 2**19
+MAX_SIEVED_FINDINGS = 64 * SIEVE_WORDS
 
-def as_lookup(findings: DataFrame) -> DataFrame:
-    """Store findings and mark them as the side of a join that is hashed.
 
-    They are broadcast if their measured size allows it, so that the texts stay where they are.
-    Otherwise the texts cross one shuffle, but are not sorted.
+def join_findings(
+    rows: DataFrame,
+    findings: DataFrame,
+    on: Column | list[str] | str,
+    how: str = "inner",
+    ids: tuple[str, str] = ("doc_id", "doc_id"),
+) -> DataFrame:
+    """Join rows with texts to a stored table of findings, moving as few texts as possible.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``ids`` names a column of each
+    side; wherever ``on`` holds, the two must be equal or both null.
+
+    The findings are broadcast if their measured size allows it. Otherwise a bitmap of their hashed
+    ids is, and only the rows that it marks cross a shuffle, unsorted. If the findings would fill
+    that bitmap, all rows do. The result is the same either way.
     """
-    stored = materialize(findings)
-    return stored.hint("broadcast" if fits_broadcast(stored) else "shuffle_hash")
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), on, how)
+    hashed = findings.hint("shuffle_hash")
+    if findings.count() > MAX_SIEVED_FINDINGS:
+        return rows.join(hashed, on, how)
+    marked, unmarked = _sift(rows, findings, *ids)
+    joined = marked.join(hashed, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmarked, allowMissingColumns=True)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -29,3 +51,24 @@ def fits_broadcast(stored: DataFrame) -> bool:
 def wrap_rows(documents: DataFrame, exposed: Sequence[Column | str]) -> DataFrame:
     """The ``exposed`` columns and the whole ``row``, safe from clashes with working columns."""
     return documents.select(*exposed, F.struct("*").alias("row"))
+
+
+def _sift(
+    rows: DataFrame, findings: DataFrame, row_id: str, finding_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a finding, and those that certainly have none."""
+    word, bit = _place_in_sieve(finding_id)
+    sieve = materialize(findings.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = _place_in_sieve(row_id)
+    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return (
+        rows.join(F.broadcast(sieve), is_marked, "left_semi"),
+        rows.join(F.broadcast(sieve), is_marked, "left_anti"),
+    )
+
+
+def _place_in_sieve(name: str) -> tuple[Column, Column]:
+    """An id's word and its bit there. As text, ids of different integer types hash alike."""
+    code = F.xxhash64(F.col(name).cast("string"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS)), bit

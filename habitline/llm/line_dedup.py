@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitline.llm.joins import as_lookup, wrap_rows
+from habitline.llm.joins import join_findings, wrap_rows
 from habitline.llm.text import WHITE_SPACE, let, lower_ascii, text_or_empty
 from habitline.sources.scratch import materialize
 
@@ -135,7 +135,8 @@ def _run_lengths(dropped: Column) -> Column:
 
 
 def _with_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    marked = wrap_rows(documents, ["doc_id", _text_hash()]).join(as_lookup(bitmaps), _ROW, "left")
+    rows = wrap_rows(documents, ["doc_id", _text_hash()])
+    marked = join_findings(rows, materialize(bitmaps), _ROW, "left")
     return marked.withColumn("keep_runs", F.coalesce("keep_runs", F.array().cast("array<int>")))
 
 

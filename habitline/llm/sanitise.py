@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitline.llm.identifiers import KINDS, find_identifiers, find_matches
-from habitline.llm.joins import as_lookup
+from habitline.llm.joins import join_findings
 from habitline.llm.text import excerpt, let, pages_of, running, sorted_contains, text_or_empty
 from habitline.operators.shaping import with_computed
 from habitline.operators.skew import join_split
@@ -73,7 +73,7 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
         .agg(F.sort_array(F.collect_set("clue")).alias("secrets"))
     )
     text = F.col("text")
-    marked = texts.join(as_lookup(secrets), "doc_id", "left")
+    marked = join_findings(texts, materialize(secrets), "doc_id", "left")
     marked = with_computed(marked, "spans", _spans(text, F.col("secrets"), policy))
     return marked.select("doc_id", "spans", _rewrite(text, F.col("spans")).alias("text"))
 

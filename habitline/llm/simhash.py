@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from habitline.llm.joins import as_lookup, wrap_rows
+from habitline.llm.joins import join_findings, wrap_rows
 from habitline.llm.pigeonhole import BITS, link_fingerprints
 from habitline.llm.text import text_or_empty
 from habitline.operators.graphs import connected_components
@@ -80,7 +80,7 @@ def drop_near_duplicates(
     Of rows that share such an id, one with the smallest text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    exceptions = as_lookup(
+    exceptions = materialize(
         groups.where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("bool_or(doc_id = component_id) AS leads"), F.count("*").alias("n_rows"))
@@ -89,9 +89,9 @@ def drop_near_duplicates(
     )
     rows = wrap_rows(documents, ["doc_id", text_or_empty().alias("text")])
     repeated_leaders = (
-        rows.join(exceptions.where("leads"), "doc_id", "left_semi")
+        join_findings(rows, exceptions.where("leads"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min_by("row", "text").alias("row"))
     )
-    others = rows.join(exceptions, "doc_id", "left_anti")
+    others = join_findings(rows, exceptions, "doc_id", "left_anti")
     return others.select("row.*").union(repeated_leaders.select("row.*"))

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitline.llm.joins import as_lookup
+from habitline.llm.joins import join_findings
 from habitline.llm.text import let, text_or_empty
 from habitline.llm.warc_reader import BLANK_LINE, header_field
 from habitline.operators.skew import join_split
@@ -42,11 +42,11 @@ def write_warc(
         text_or_empty("html").alias("payload"),
         F.unhex(F.sha2(text_or_empty("html"), 256)).alias("content"),
     )
-    revisits = as_lookup(_find_revisits(captures, min_revisit_bytes))
+    revisits = materialize(_find_revisits(captures, min_revisit_bytes))
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-    records = captures.join(revisits, ["page_id", "content"], "left").select(
-        _record(moment.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    )
+    keys = ["page_id", "content"]
+    marked = join_findings(captures, revisits, keys, "left", ids=("page_id", "page_id"))
+    records = marked.select(_record(moment.strftime("%Y-%m-%dT%H:%M:%SZ")))
     records.write.text(path, compression=compression, lineSep=BLANK_LINE)
 
 

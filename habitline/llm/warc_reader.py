@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from habitline.llm.joins import as_lookup
+from habitline.llm.joins import join_findings
 from habitline.operators.shaping import with_computed
 from habitline.sources.scratch import materialize, materialize_measured
 
@@ -158,18 +158,22 @@ def _whole_records(fragments: DataFrame, located: DataFrame, records: DataFrame)
         .where("record <= start AND start < stop")
         .select(*_CONTENT, "record", "start")
     )
-    loose = as_lookup(parts.select(_CONTENT).distinct())
+    loose = materialize(parts.select(_CONTENT).distinct())
+
+    def against_loose(rows: DataFrame, how: str) -> DataFrame:
+        return join_findings(rows, loose, _CONTENT, how, ids=("checksum", "checksum"))
+
     # A true record may be identical with one inside a payload, and must still come out.
-    twins = records.where("successor <= end").join(loose, _CONTENT, "left_semi")
+    twins = against_loose(records.where("successor <= end"), "left_semi")
     in_order = F.sort_array(F.collect_list(F.struct("start", "value")))["value"]
     mended = (
-        fragments.join(loose, _CONTENT, "left_semi")
+        against_loose(fragments, "left_semi")
         .dropDuplicates(_CONTENT)
         .join(parts.union(twins.selectExpr(*_CONTENT, "start AS record", "start")), _CONTENT)
         .groupBy("file", "record")
         .agg(F.concat_ws(_DELIMITER, in_order).alias("value"))
     )
-    intact = fragments.join(loose, _CONTENT, "left_anti")
+    intact = against_loose(fragments, "left_anti")
     return intact.select("file", "value").union(mended.select("file", "value"))
 
 

@@ -8,11 +8,13 @@ from habitline.llm import joins
 from habitline.llm.queries import TOKENIZER_FILE
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
+@pytest.fixture(params=["broadcast", "sieve", "shuffle"])
 def either_join(request, monkeypatch):
-    """Run a test with findings that are small enough to broadcast, and with ones that are not."""
-    if request.param == "shuffle":
+    """Run a test with findings few enough to broadcast, few enough to sieve by, and too many."""
+    if request.param != "broadcast":
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    if request.param == "shuffle":
+        monkeypatch.setattr(joins, "MAX_SIEVED_FINDINGS", -1)
 
 
 @pytest.fixture(scope="session")
