@@ -34,7 +34,14 @@ def new_members(visits: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """In update mode, emit ``(category, uid, trigger_day)`` in the batch that completes the days.
 
     The state of a pair is its days so far. It stops at ``min_days``, which marks a member.
+
+    A Python worker holds on to the state of every pair it has seen until its output rows fill an
+    Arrow batch. So a pair with nothing to announce answers with a blank row, dropped afterwards,
+    and a worker holds one Arrow batch of states however many pairs its task has.
     """
+    days = visits.selectExpr("category", "uid", "unix_date(day) AS day")
+    answer = days.withColumn("is_new", F.lit(True)).schema.toNullable()
+    blank = pd.DataFrame([(None, None, 0, False)], columns=answer.names)
 
     def count_days(
         pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState
@@ -44,14 +51,16 @@ def new_members(visits: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
         fresh = sorted(visited.difference(known))[: min_days - len(known)]
         if fresh:
             state.update((known + fresh,))
-            if len(known + fresh) == min_days:
-                yield pd.DataFrame([(*pair, fresh[-1])], columns=["category", "uid", "day"])
+        if fresh and len(known + fresh) == min_days:
+            yield pd.DataFrame([(*pair, fresh[-1], True)], columns=answer.names)
+        else:
+            yield blank
 
-    days = visits.selectExpr("category", "uid", "unix_date(day) AS day")
     return (
         thin_out(days, days.columns)
         .groupBy("category", "uid")
-        .applyInPandasWithState(count_days, days.schema, "days ARRAY<INT>", "update", "NoTimeout")
+        .applyInPandasWithState(count_days, answer, "days ARRAY<INT>", "update", "NoTimeout")
+        .where("is_new")
         .selectExpr("category", "uid", "date_from_unix_date(day) AS trigger_day")
     )
 

@@ -1,14 +1,17 @@
 """Streaming jobs across batches, stops and replays."""
 
 import bz2
+import gc
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from time import monotonic
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from habitline.cli import STATE_STORE_SETTING, main
@@ -43,6 +46,7 @@ from tests.comparing import assert_matches_sql, query, rows
 TABLES = awkward_tables()
 ON_TIME_SQL = "epoch_us(arrived_at) - epoch_s * 1000000 BETWEEN 0 AND 259200000000"
 LATE_SQL = f"({ON_TIME_SQL}) IS NOT TRUE"
+ARROW_ROWS = 100
 
 
 class Feed:
@@ -269,6 +273,39 @@ def test_state_and_files_stop_growing(spark, feed, path, rules, monkeypatch):
     assert rows(state.selectExpr("size(value.groupState.days)")) == [(3,)] * 4
 
 
+@pytest.fixture
+def most_frames_held(tmp_path, configure, monkeypatch):
+    """Count now and then the pandas frames alive in a stateful worker, and tell the most."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+    apply, counts = GroupedData.applyInPandasWithState, tmp_path / "counts"
+    counts.mkdir()
+
+    def apply_and_count(groups, update, *options):
+        def counting(pair, batches, state):
+            if pair[1].endswith("00"):
+                gc.collect()
+                held = sum(type(item) is pd.DataFrame for item in gc.get_objects())
+                (counts / str(held)).touch()
+            yield from update(pair, batches, state)
+
+        return apply(groups, counting, *options)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", apply_and_count)
+    return lambda: max(int(count.name) for count in counts.iterdir())
+
+
+def one_member_among_passers_by():
+    return log_rows([click(n, NEWS) for n in range(2000)] + on_days("loyal", NEWS, 0, 1, 2))
+
+
+def test_announcing_members_does_not_pile_up_other_users_in_a_worker(
+    spark, feed, path, rules, most_frames_held
+):
+    announced = feed.run(MemberFeed(spark, path, rules), one_member_among_passers_by())
+    assert rows(announced) == [("news", "loyal", date(2024, 1, 3))]
+    assert most_frames_held() < 2 * ARROW_ROWS
+
+
 def test_the_table_of_first_clicks_is_compacted(spark, feed, path, monkeypatch):
     monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 3)
     job = ClickDedupe(spark, path)
