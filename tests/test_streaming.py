@@ -306,6 +306,14 @@ def test_announcing_members_does_not_pile_up_other_users_in_a_worker(
     assert most_frames_held() < 2 * ARROW_ROWS
 
 
+def test_the_live_audience_does_not_pile_up_returning_users_in_a_worker(
+    spark, feed, path, rules, most_frames_held
+):
+    log = one_member_among_passers_by()
+    assert rows(feed.run(LiveAudience(spark, path, rules), log, log)) == [("news", 1)]
+    assert most_frames_held() < 2 * ARROW_ROWS
+
+
 def test_the_table_of_first_clicks_is_compacted(spark, feed, path, monkeypatch):
     monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 3)
     job = ClickDedupe(spark, path)
